@@ -52,4 +52,4 @@ def keyed_uniform_sql(seed, tag: str, *key_sql: str) -> str:
     """The same draw written as DuckDB SQL, for oracle queries over the same keys."""
     parts = [f"'{seed}'", f"'{tag}'"] + [f"CAST({k} AS VARCHAR)" for k in key_sql]
     digest = "md5(concat_ws('|', " + ", ".join(parts) + "))"
-    return f"(CAST(('0x' || substr({digest}, 1, 13)) AS BIGINT) / 4503599627370496.0)"
+    return f"(CAST(CAST(('0x' || substr({digest}, 1, 13)) AS BIGINT) AS DOUBLE) / CAST(4503599627370496 AS DOUBLE))"

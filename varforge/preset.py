@@ -73,8 +73,6 @@ SCHEDULE_START_FORMAT = "dd-MM-yyyy HHmmss"
 EPOCH_SECONDS = 86_400
 # A day's drops are final this long after the day ends.
 DAY_CLOSE_DELAY_SECONDS = 48 * 3600
-# Clock skew the streaming jobs tolerate between event time and arrival time.
-STREAM_SKEW_TOLERANCE = "1 day"
 
 # Loot-drop source kinds after trimming and lower-casing.
 DROP_SOURCES = ("creature", "gameobject", "reference", "item")

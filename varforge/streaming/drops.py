@@ -6,11 +6,8 @@ exactly-once across restarts. Jobs with state bound it by a watermark, except
 the deduplication that must remember every event id (its state lives in the
 session's state store, RocksDB on a cluster). No job runs Python per row.
 
-Day-closing jobs put the watermark on the time a day closes (its end plus the
-close delay). A row that arrives before its day closes has an event time at
-most one close delay plus one day behind the newest close time seen, as long as
-clocks are skewed by less than a day; the watermark delay is set to exactly that
-so no such row is dropped, and each day is emitted once it is final.
+Day-closing jobs drive the watermark by arrival time (see :func:`counted_drops`),
+so each day is emitted once arrivals pass its close, and its state is dropped.
 """
 
 from __future__ import annotations
@@ -20,7 +17,7 @@ from pyspark.sql import functions as F
 
 from varforge import preset
 from varforge.functions.draws import keyed_uniform, uniform_int
-from varforge.functions.epochs import arrived_before_close, close_time, epoch_of, whole_lag_seconds
+from varforge.functions.epochs import arrived_before_close, epoch_end_micros, epoch_of, whole_lag_seconds
 from varforge.functions.text import normalise_label
 from varforge.operators.remap import hit_probability, lineage_lookup
 from varforge.sources.store import is_file
@@ -97,24 +94,39 @@ def late_quarantine(drops: DataFrame) -> DataFrame:
 
 
 def counted_drops(drops: DataFrame) -> DataFrame:
-    """Drops that count for their day, with ``epoch`` and the day's ``close_ts``, watermarked."""
+    """Drops that count for their day, deduplicated, with ``epoch``; a watermarked stream.
+
+    A drop counts when it has an epoch and an item and arrived before its day
+    closed. The watermark follows arrival time: every input row also yields a
+    clock row whose event time is its ``ingest_ts``, while a counted drop's
+    event time is the start of its day. With a delay of one day plus the close
+    delay, a day's groups are final exactly when arrivals pass the day's close,
+    and a drop that arrives before the close is never behind the watermark.
+    Clock rows share one NULL event id, so the deduplication keeps one of them
+    at a time; they are removed before counting.
+    """
     rows = drops.withColumn("epoch", epoch_of(F.col("ts")))
-    rows = rows.filter(F.col("epoch").isNotNull() & F.col("item").isNotNull()
-                       & arrived_before_close(F.col("ingest_ts"), F.col("epoch")))
-    return rows.withColumn("close_ts", close_time(F.col("epoch")))
+    counted = rows.filter(F.col("epoch").isNotNull() & F.col("item").isNotNull()
+                          & arrived_before_close(F.col("ingest_ts"), F.col("epoch")))
+    day_start = F.timestamp_micros(epoch_end_micros(F.col("epoch")) - F.lit(preset.EPOCH_SECONDS * 1_000_000))
+    data = counted.withColumn("event_time", day_start).withColumn("_clock", F.lit(False))
+    clock = (drops.select(F.col("ingest_ts").alias("event_time"))
+             .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in data.schema.fields
+                       if f.name not in ("event_time", "_clock")], "event_time", F.lit(True).alias("_clock")))
+    both = data.unionByName(clock).withWatermark("event_time", WATERMARK_DELAY)
+    return both.dropDuplicatesWithinWatermark(["event_id"]).filter(~F.col("_clock")).drop("_clock")
 
 
 def daily_item_counts(drops: DataFrame) -> DataFrame:
     """Per closed day and item: events, units and distinct characters; append mode on a stream.
 
-    Events are deduplicated within the watermark; the distinct count is a
-    second aggregation over (day, item, character), so no group holds a set.
+    The distinct count is a second aggregation over (day, item, character), so
+    no group holds a set of characters.
     """
-    rows = counted_drops(drops).withWatermark("close_ts", WATERMARK_DELAY)
-    rows = rows.dropDuplicates(["event_id", "close_ts"])
-    per_char = rows.groupBy("close_ts", "epoch", "item", "character_guid").agg(
+    rows = counted_drops(drops)
+    per_char = rows.groupBy("event_time", "epoch", "item", "character_guid").agg(
         F.count(F.lit(1)).alias("_drops"), F.sum("item_count").alias("_units"))
-    per_item = per_char.groupBy("close_ts", "epoch", "item").agg(
+    per_item = per_char.groupBy("event_time", "epoch", "item").agg(
         F.sum("_drops").cast("long").alias("drops"), F.sum("_units").cast("long").alias("units"),
         F.count("character_guid").alias("characters"))
     return per_item.select("epoch", "item", "drops", "units", "characters")
@@ -122,9 +134,8 @@ def daily_item_counts(drops: DataFrame) -> DataFrame:
 
 def daily_variant_counts(remapped: DataFrame) -> DataFrame:
     """Per closed day, item and original item: events and units of remapped drops."""
-    rows = counted_drops(remapped).withWatermark("close_ts", WATERMARK_DELAY)
-    rows = rows.dropDuplicates(["event_id", "close_ts"])
-    out = rows.groupBy("close_ts", "epoch", "item", "original_item").agg(
+    rows = counted_drops(remapped)
+    out = rows.groupBy("event_time", "epoch", "item", "original_item").agg(
         F.count(F.lit(1)).alias("drops"), F.sum("item_count").cast("long").alias("units"))
     return out.select("epoch", "item", "original_item", "drops", "units")
 
