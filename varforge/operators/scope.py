@@ -106,3 +106,17 @@ def with_reasons(df: DataFrame, rule: ScopeRule = PRESET_RULE) -> DataFrame:
         "kind_ok": rule.kind_ok(), "level_ok": rule.level_ok(),
         "name_ok": rule.name_ok(), "faction_ok": rule.faction_ok(),
     }).withColumn("eligible", F.col("kind_ok") & F.col("level_ok") & F.col("name_ok") & F.col("faction_ok"))
+
+
+# The preset scope rule in SQL, for oracle queries over the same tables.
+CANDIDATES_SQL = ("SELECT * FROM item_template c WHERE NOT EXISTS "
+                  "(SELECT 1 FROM variable_loot_ref l WHERE l.new_entry = c.entry)")
+KIND_OK_SQL = "COALESCE(class = 4 OR (class = 2 AND dmg_min1 > 5), FALSE)"
+LEVEL_OK_SQL = ("COALESCE(itemlevel > 199 OR ((quality = 4 OR (quality = 3 AND itemlevel = 115)) "
+                "AND bonding = 1 AND requiredlevel = 70), FALSE)")
+NAME_OK_SQL = ("(name IS NOT NULL AND NOT COALESCE(contains(lower(name), 'gladiator'), FALSE) "
+               "AND NOT COALESCE(contains(lower(name), 'high warlord'), FALSE) "
+               "AND NOT COALESCE(contains(lower(name), 'grand marshal'), FALSE) "
+               "AND NOT COALESCE(starts_with(lower(name), 'chancellor''s'), FALSE))")
+FACTION_OK_SQL = "COALESCE(requiredreputationfaction = 0, FALSE)"
+ELIGIBLE_SQL = f"({KIND_OK_SQL} AND {LEVEL_OK_SQL} AND {NAME_OK_SQL} AND {FACTION_OK_SQL})"

@@ -9,7 +9,8 @@ from varforge import preset
 from varforge.functions.numeric import rate_metric
 from varforge.functions.text import normalise_name
 from varforge.operators.checks import failing_rows
-from varforge.operators.scope import PRESET_RULE, ScopeRule, candidates, with_reasons
+from varforge.operators.scope import (CANDIDATES_SQL, ELIGIBLE_SQL, FACTION_OK_SQL, KIND_OK_SQL, LEVEL_OK_SQL,
+                                      NAME_OK_SQL, PRESET_RULE, ScopeRule, candidates, with_reasons)
 
 SLOTS = range(1, preset.EFFECT_SLOTS + 1)
 
@@ -189,3 +190,112 @@ def validate_effect_pool(pool: DataFrame) -> DataFrame:
         ("repeated_name", F.col("_names") > 1),
     ]
     return failing_rows(rows, rules).select("name", "spell_id", "power", "reason")
+
+
+# Oracle SQL (DuckDB, tables registered as views under their names).
+
+_SLOTS_SQL = " UNION ALL ".join(
+    f"SELECT entry, {i} AS slot, spellid_{i} AS spellid, spellppmrate_{i} AS rate FROM item_template"
+    for i in SLOTS)
+
+VALIDATE_CATALOG_SQL = """
+SELECT entry, class, name, reason FROM (
+  SELECT entry, class, name, CASE
+    WHEN name IS NULL THEN 'null_name'
+    WHEN regexp_replace(name, '^\\s+|\\s+$', '', 'g') = '' THEN 'blank_name'
+    WHEN class = 2 AND (dmg_min1 IS NULL OR dmg_max1 IS NULL) THEN 'null_damage'
+    WHEN class = 2 AND (delay IS NULL OR delay = 0) THEN 'zero_delay'
+    WHEN class = 2 AND dmg_min1 > dmg_max1 THEN 'damage_inverted'
+    WHEN socketcolor_1 IS NULL OR socketcolor_2 IS NULL OR socketcolor_3 IS NULL THEN 'null_socket'
+    WHEN COALESCE(spellid_1 <> 0 AND spellppmrate_1 = 99, FALSE) OR COALESCE(spellid_2 <> 0 AND spellppmrate_2 = 99, FALSE)
+      OR COALESCE(spellid_3 <> 0 AND spellppmrate_3 = 99, FALSE) OR COALESCE(spellid_4 <> 0 AND spellppmrate_4 = 99, FALSE)
+      OR COALESCE(spellid_5 <> 0 AND spellppmrate_5 = 99, FALSE) THEN 'marker_rate'
+  END AS reason FROM item_template)
+WHERE reason IS NOT NULL
+"""
+
+ELIGIBLE_ITEMS_SQL = f"""
+SELECT entry, class, subclass, name, quality, itemlevel FROM ({CANDIDATES_SQL}) c WHERE {ELIGIBLE_SQL}
+"""
+
+ELIGIBILITY_REASONS_SQL = f"""
+SELECT entry, {KIND_OK_SQL} AS kind_ok, {LEVEL_OK_SQL} AS level_ok, {NAME_OK_SQL} AS name_ok,
+       {FACTION_OK_SQL} AS faction_ok, {ELIGIBLE_SQL} AS eligible
+FROM ({CANDIDATES_SQL}) c
+"""
+
+NAME_EXCLUDED_ITEMS_SQL = f"""
+SELECT entry, name, CASE
+    WHEN name IS NULL THEN 'null'
+    WHEN contains(lower(name), 'gladiator') THEN 'gladiator'
+    WHEN contains(lower(name), 'high warlord') THEN 'high warlord'
+    WHEN contains(lower(name), 'grand marshal') THEN 'grand marshal'
+    WHEN starts_with(lower(name), 'chancellor''s') THEN 'chancellor_prefix' END AS pattern
+FROM ({CANDIDATES_SQL}) c
+WHERE {KIND_OK_SQL} AND {LEVEL_OK_SQL} AND {FACTION_OK_SQL} AND NOT {NAME_OK_SQL}
+"""
+
+VARIANT_VOLUME_FORECAST_SQL = f"""
+SELECT class, subclass, count(*) AS eligible, 50 * count(*) AS variants
+FROM ({CANDIDATES_SQL}) c WHERE {ELIGIBLE_SQL} GROUP BY class, subclass
+"""
+
+DUPLICATE_ITEM_NAMES_SQL = """
+SELECT norm_name, count(*) AS entries, min(entry) AS first_entry, count(DISTINCT name) AS spellings
+FROM (SELECT entry, name, lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))) AS norm_name
+      FROM item_template WHERE name IS NOT NULL)
+GROUP BY norm_name HAVING count(*) >= 2
+"""
+
+WEAPON_DPS_BY_SUBCLASS_SQL = f"""
+SELECT subclass, count(dps) AS weapons, max(dps) AS max_dps, avg(dps) AS mean_dps,
+       count(*) FILTER (WHERE delay IS NULL OR delay = 0) AS zero_delay
+FROM (SELECT *, CASE WHEN delay > 0 AND dmg_min1 IS NOT NULL AND dmg_max1 IS NOT NULL
+                     THEN ((dmg_min1 + dmg_max1) / 2.0) / CAST(delay AS DOUBLE) * 1000.0 END AS dps
+      FROM ({CANDIDATES_SQL}) c WHERE class = 2)
+GROUP BY subclass
+"""
+
+UNKNOWN_EFFECT_SPELLS_SQL = f"""
+SELECT entry, slot, spellid, rate, rate = 99 AS marker FROM ({_SLOTS_SQL}) s
+WHERE spellid IS NOT NULL AND spellid <> 0 AND spellid NOT IN (SELECT spell_id FROM proc_spell)
+"""
+
+MARKER_RATE_SLOTS_SQL = f"""
+SELECT s.entry, s.slot, s.spellid, p.spell_id IS NOT NULL AS in_pool, p.power
+FROM ({_SLOTS_SQL}) s LEFT JOIN proc_spell p ON p.spell_id = s.spellid
+WHERE s.spellid <> 0 AND s.rate = 99
+"""
+
+VALIDATE_EFFECT_POOL_SQL = """
+SELECT name, spell_id, power, reason FROM (
+  SELECT name, spell_id, power, CASE
+    WHEN name IS NULL OR spell_id IS NULL OR power IS NULL THEN 'null_field'
+    WHEN power NOT BETWEEN 1 AND 5 THEN 'bad_power'
+    WHEN count(*) OVER (PARTITION BY spell_id) > 1 THEN 'repeated_id'
+    WHEN count(*) OVER (PARTITION BY lower(trim(name))) > 1 THEN 'repeated_name' END AS reason
+  FROM proc_spell)
+WHERE reason IS NOT NULL
+"""
+
+VARIANT_DIRECTORY_SQL = """
+SELECT l.new_entry, l.entry, l.value, o.name, o.class, o.subclass,
+       EXISTS (SELECT 1 FROM item_template v WHERE v.entry = l.new_entry) AS in_catalog
+FROM variable_loot_ref l LEFT JOIN item_template o ON o.entry = l.entry
+"""
+
+LINEAGE_COMPLETENESS_SQL = """
+SELECT entry, count(*) AS variants, count(DISTINCT value) AS distinct_values, min(value) AS min_value,
+       max(value) AS max_value,
+       count(*) = 50 AND count(DISTINCT value) = 50 AND min(value) = 0 AND max(value) = 49 AS complete
+FROM variable_loot_ref GROUP BY entry
+"""
+
+ORPHAN_LINEAGE_SQL = """
+SELECT value, new_entry, entry, reason FROM (
+  SELECT value, new_entry, entry, CASE
+    WHEN new_entry NOT IN (SELECT entry FROM item_template) THEN 'missing_variant'
+    WHEN entry NOT IN (SELECT entry FROM item_template) THEN 'missing_original' END AS reason
+  FROM variable_loot_ref)
+WHERE reason IS NOT NULL
+"""

@@ -179,3 +179,88 @@ def top_items_per_day(drops: DataFrame, top: int = 10) -> DataFrame:
                     (F.col("drops") / F.col("_total")).alias("share")))
 
 
+
+
+# Oracle SQL (DuckDB, tables registered as views under their names).
+SCHEDULE_START_US = 1_699_501_500_000_000
+DAY_US = 86_400_000_000
+FIRST_ARRIVALS_SQL = ("SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
+                      "(PARTITION BY event_id ORDER BY ingest_ts) AS rn FROM loot_drops) WHERE rn = 1")
+EPOCH_SQL = (f"CASE WHEN epoch_us(ts) >= {SCHEDULE_START_US} "
+             f"THEN CAST(floor((epoch_us(ts) - {SCHEDULE_START_US}) / {DAY_US}) AS INTEGER) END")
+FIRST_WITH_EPOCH_SQL = f"SELECT *, {EPOCH_SQL} AS epoch FROM ({FIRST_ARRIVALS_SQL})"
+CLOSE_US_SQL = f"({SCHEDULE_START_US} + (CAST(epoch AS BIGINT) + 1) * {DAY_US} + 172800000000)"
+_BASE = "SELECT new_entry, min(entry) AS base FROM variable_loot_ref GROUP BY new_entry"
+
+DEDUP_DROPS_SQL = ("SELECT event_id, ts, ingest_ts, character_guid, map_id, source_type, source_entry, item, "
+                   f"item_count FROM ({FIRST_ARRIVALS_SQL})")
+
+CHARACTER_VARIANT_COLLECTION_SQL = f"""
+SELECT character_guid, count(*) AS drops, count(DISTINCT CASE WHEN b.base IS NOT NULL THEN f.item END) AS variant_items,
+       count(DISTINCT COALESCE(b.base, f.item)) AS base_items
+FROM ({FIRST_ARRIVALS_SQL}) f LEFT JOIN ({_BASE}) b ON b.new_entry = f.item
+WHERE character_guid IS NOT NULL AND f.item IS NOT NULL GROUP BY character_guid
+"""
+
+FIRST_DROP_PER_VARIANT_SQL = """
+WITH l AS (SELECT new_entry, min(entry) AS entry, min(value) AS value FROM variable_loot_ref GROUP BY new_entry),
+     d AS (SELECT * FROM loot_drops WHERE item IN (SELECT new_entry FROM l)),
+     f AS (SELECT item, min({'ts': ts, 'e': event_id, 'c': character_guid}) AS m, count(DISTINCT event_id) AS drops
+           FROM d GROUP BY item)
+SELECT f.item, l.entry, l.value, f.m.ts AS first_ts, f.m.e AS first_event, f.m.c AS first_character, f.drops
+FROM f JOIN l ON l.new_entry = f.item
+"""
+
+UNKNOWN_DROP_ITEMS_SQL = f"""
+SELECT item, count(*) AS drops, min(ts) AS first_ts, max(ts) AS last_ts FROM ({FIRST_ARRIVALS_SQL})
+WHERE item IS NOT NULL AND item NOT IN (SELECT entry FROM item_template) GROUP BY item
+"""
+
+DROPS_PER_MAP_DAY_SQL = f"""
+SELECT epoch, map_id, count(*) AS drops, sum(item_count) AS units, count(DISTINCT character_guid) AS characters
+FROM ({FIRST_WITH_EPOCH_SQL}) WHERE epoch IS NOT NULL GROUP BY epoch, map_id
+"""
+
+ITEM_DROP_TREND_SQL = f"""
+WITH d AS (SELECT item, epoch, count(*) AS n FROM ({FIRST_WITH_EPOCH_SQL})
+           WHERE epoch IS NOT NULL AND item IS NOT NULL GROUP BY item, epoch),
+     g AS (SELECT s.item, CAST(e.epoch AS INTEGER) AS epoch
+           FROM (SELECT item, min(epoch) AS f FROM d GROUP BY item) s,
+                LATERAL (SELECT unnest(range(s.f, (SELECT max(epoch) FROM d) + 1)) AS epoch) e),
+     s AS (SELECT g.item, g.epoch, COALESCE(d.n, 0) AS drops FROM g LEFT JOIN d ON d.item = g.item AND d.epoch = g.epoch)
+SELECT item, epoch, drops,
+       sum(drops) OVER (PARTITION BY item ORDER BY epoch ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) / 7.0 AS mean_7d
+FROM s
+"""
+
+DROP_SOURCE_BREAKDOWN_SQL = f"""
+SELECT epoch, lower(regexp_replace(source_type, '^\\s+|\\s+$', '', 'g')) AS source, count(*) AS drops,
+       sum(item_count) AS units, count(*) FILTER (WHERE source_entry IS NULL) AS null_source_entry
+FROM ({FIRST_WITH_EPOCH_SQL}) WHERE epoch IS NOT NULL GROUP BY ALL
+"""
+
+LATE_DROP_REPORT_SQL = f"""
+SELECT epoch, count(*) AS drops,
+       count(*) FILTER (WHERE epoch_us(ingest_ts) - epoch_us(ts) > 3600000000) AS late_1h,
+       count(*) FILTER (WHERE epoch_us(ingest_ts) >= {CLOSE_US_SQL}) AS late_48h,
+       count(*) FILTER (WHERE epoch_us(ingest_ts) < epoch_us(ts)) AS early,
+       max(CAST(floor((epoch_us(ingest_ts) - epoch_us(ts)) / 1000000) AS BIGINT)) AS max_lag_seconds
+FROM ({FIRST_WITH_EPOCH_SQL}) WHERE epoch IS NOT NULL GROUP BY epoch
+"""
+
+DROPS_PER_BASE_ITEM_SQL = f"""
+SELECT epoch, COALESCE(b.base, f.item) AS base_item, count(*) AS drops,
+       count(*) FILTER (WHERE b.base IS NOT NULL) AS variant_drops,
+       count(DISTINCT CASE WHEN b.base IS NOT NULL THEN f.item END) AS distinct_variants
+FROM ({FIRST_WITH_EPOCH_SQL}) f LEFT JOIN ({_BASE}) b ON b.new_entry = f.item
+WHERE epoch IS NOT NULL AND f.item IS NOT NULL GROUP BY ALL
+"""
+
+TOP_ITEMS_PER_DAY_SQL = f"""
+WITH d AS (SELECT epoch, item, count(*) AS drops FROM ({FIRST_WITH_EPOCH_SQL})
+           WHERE epoch IS NOT NULL AND item IS NOT NULL GROUP BY epoch, item)
+SELECT epoch, CAST(rank AS INTEGER) AS rank, item, drops, share FROM (
+  SELECT epoch, item, drops, row_number() OVER (PARTITION BY epoch ORDER BY drops DESC, item ASC) AS rank,
+         drops / sum(drops) OVER (PARTITION BY epoch) AS share FROM d)
+WHERE rank <= 10
+"""

@@ -96,3 +96,48 @@ def reroll_epoch_diff(two_days: DataFrame) -> DataFrame:
     return two_days.groupBy("loot_table").agg(
         F.count(F.when(F.col("eligible"), 1)).alias("eligible"),
         F.count(F.when(F.col("item_a") != F.col("item_b"), 1)).alias("changed"))
+
+
+# Oracle SQL (DuckDB, tables registered as views under their names).
+_LOOT = ("SELECT 'creature' AS loot_table, * FROM creature_loot_template "
+         "UNION ALL SELECT 'reference' AS loot_table, * FROM reference_loot_template")
+_ALL = "loot_table, entry, item, reference, chance, questrequired, lootmode, groupid, mincount, maxcount, comment"
+
+SNAPSHOT_LOOT_TABLES_SQL = f"SELECT {_ALL} FROM ({_LOOT})"
+RESTORE_LOOT_TABLES_SQL = SNAPSHOT_LOOT_TABLES_SQL
+
+LOOT_ITEMS_WITH_VARIANTS_SQL = f"""
+SELECT {', '.join('l.' + c for c in _ALL.split(', '))}, v.variants
+FROM ({_LOOT}) l JOIN (SELECT entry, count(*) AS variants FROM variable_loot_ref GROUP BY entry) v ON v.entry = l.item
+"""
+
+VALIDATE_LOOT_TABLES_SQL = f"""
+SELECT loot_table, entry, item, reason, copies FROM (
+  SELECT d.*, CASE
+    WHEN d.reference = 0 AND d.item NOT IN (SELECT entry FROM item_template) THEN 'unknown_item'
+    WHEN d.reference <> 0 AND d.reference NOT IN (SELECT entry FROM reference_loot_template) THEN 'unknown_reference'
+    WHEN d.mincount < 1 OR d.maxcount < d.mincount THEN 'bad_counts'
+    WHEN d.chance > 100 OR d.chance < -100 THEN 'bad_chance' END AS reason
+  FROM (SELECT {_ALL}, count(*) AS copies FROM ({_LOOT}) GROUP BY ALL) d)
+WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_LOOT_ROWS_SQL = f"""
+SELECT loot_table, entry, item, count(*) AS copies FROM ({_LOOT}) GROUP BY loot_table, entry, item HAVING count(*) >= 2
+"""
+
+LOOT_ITEM_SKEW_SQL = f"""
+WITH d AS (SELECT DISTINCT {_ALL} FROM ({_LOOT}) WHERE reference = 0),
+     c AS (SELECT item, count(*) AS rows FROM d GROUP BY item)
+SELECT CAST(rank AS INTEGER) AS rank, item, rows, share FROM (
+  SELECT row_number() OVER (ORDER BY rows DESC, item ASC) AS rank, item, rows,
+         rows / (SELECT count(*) FROM d) AS share FROM c)
+WHERE rank <= 20
+"""
+
+CREATURE_LOOT_SUMMARY_SQL = """
+SELECT entry, count(*) AS rows, count(DISTINCT item) FILTER (WHERE reference = 0) AS items,
+       count(*) FILTER (WHERE chance < 0) AS quest_rows, count(*) FILTER (WHERE reference <> 0) AS reference_rows,
+       COALESCE(sum(chance) FILTER (WHERE chance > 0), 0) AS chance_sum
+FROM (SELECT DISTINCT * FROM creature_loot_template) GROUP BY entry
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varforge import preset
-from varforge.operators.remap import literal_passes, reroll
+from varforge.functions.draws import keyed_uniform_sql
+from varforge.operators.remap import hit_probability, literal_passes, reroll
 from varforge.sources.tables import LOOT_COLUMNS
 
 REROLL_COLUMNS = ["loot_table", "entry", "item", "original_item", *[c for c in LOOT_COLUMNS if c not in ("entry", "item")]]
@@ -58,3 +59,82 @@ def iterative_remap_passes(snapshot: DataFrame, lineage: DataFrame, seed, epoch:
     """Repeated literal passes; ``pass_no`` is the pass that remapped a row, NULL if none."""
     out = literal_passes(snapshot, lineage, seed, epoch, passes=passes)
     return out.select("loot_table", "entry", "original_item", "item", "pass_no")
+
+
+# Oracle SQL (DuckDB, tables registered as views under their names), for the
+# default seed and epochs.
+LOOT_SQL = ("SELECT 'creature' AS loot_table, * FROM creature_loot_template "
+            "UNION ALL SELECT 'reference' AS loot_table, * FROM reference_loot_template")
+LOOKUP_SQL = "SELECT entry AS item, value, min(new_entry) AS new_entry FROM variable_loot_ref GROUP BY entry, value"
+
+
+def reroll_sql(seed, epoch_sql: str, passes: int = preset.REROLL_PASSES, source: str = LOOT_SQL) -> str:
+    """SQL of the daily re-roll of ``source`` rows for the epoch expression ``epoch_sql``.
+
+    Adds ``original_item``, ``value`` (the chosen variant number, NULL when not
+    remapped) and ``eligible`` to the loot columns.
+    """
+    key = ("loot_table", "entry", "item", epoch_sql)
+    hit = keyed_uniform_sql(seed, "reroll:hit", *key)
+    val = keyed_uniform_sql(seed, "reroll:value", *key)
+    p = repr(hit_probability(passes))
+    return f"""
+SELECT d.* EXCLUDE (item, v), COALESCE(k.new_entry, d.item) AS item, d.item AS original_item,
+       CASE WHEN k.new_entry IS NOT NULL THEN d.v END AS value,
+       d.item IN (SELECT entry FROM variable_loot_ref) AS eligible
+FROM (SELECT s.*, CASE WHEN {hit} < CAST({p} AS DOUBLE)
+                       THEN CAST(floor({val} * 49) AS INTEGER) + 1 END AS v
+      FROM ({source}) s) d
+LEFT JOIN ({LOOKUP_SQL}) k ON k.item = d.item AND k.value = d.v
+"""
+
+
+_OUT = ", ".join(REROLL_COLUMNS)
+DAILY_REROLL_SQL = f"SELECT {_OUT} FROM ({reroll_sql(preset.DEFAULT_SEED, str(preset.DEFAULT_EPOCH))})"
+
+REROLL_EPOCHS_SQL = f"""
+SELECT CAST(epoch AS INTEGER) AS epoch, {_OUT} FROM (
+  {reroll_sql(preset.DEFAULT_SEED, "epoch",
+              source=f"SELECT l.*, e.epoch FROM ({LOOT_SQL}) l CROSS JOIN range({preset.DEFAULT_EPOCH}, "
+                     f"{preset.DEFAULT_EPOCH + 7}) AS e(epoch)")})
+"""
+
+REMAP_HIT_RATE_SQL = f"""
+SELECT loot_table, count(*) AS rows, count(*) FILTER (WHERE eligible) AS eligible,
+       count(*) FILTER (WHERE item <> original_item) AS remapped,
+       count(*) FILTER (WHERE item <> original_item AND value = 0) AS value_zero
+FROM ({reroll_sql(preset.DEFAULT_SEED, str(preset.DEFAULT_EPOCH))}) GROUP BY loot_table
+"""
+
+VARIANT_CHOICE_UNIFORMITY_SQL = f"""
+SELECT t.loot_table, CAST(v.value AS INTEGER) AS value, count(r.item) AS rows
+FROM (SELECT DISTINCT loot_table FROM ({LOOT_SQL})) t CROSS JOIN range(1, 50) AS v(value)
+LEFT JOIN (SELECT * FROM ({reroll_sql(preset.DEFAULT_SEED, str(preset.DEFAULT_EPOCH))}) WHERE item <> original_item) r
+  ON r.loot_table = t.loot_table AND r.value = v.value
+GROUP BY t.loot_table, v.value
+"""
+
+REROLL_EPOCH_DIFF_SQL = f"""
+WITH a AS ({reroll_sql(preset.DEFAULT_SEED, str(preset.DEFAULT_EPOCH))}),
+     b AS ({reroll_sql(preset.DEFAULT_SEED, str(preset.DEFAULT_EPOCH + 1))}),
+     ka AS (SELECT DISTINCT loot_table, entry, original_item, item, eligible FROM a),
+     kb AS (SELECT DISTINCT loot_table, entry, original_item, item FROM b)
+SELECT s.loot_table, count(*) FILTER (WHERE ka.eligible) AS eligible,
+       count(*) FILTER (WHERE ka.item <> kb.item) AS changed
+FROM ({LOOT_SQL}) s
+JOIN ka ON ka.loot_table = s.loot_table AND ka.entry = s.entry AND ka.original_item = s.item
+JOIN kb ON kb.loot_table = s.loot_table AND kb.entry = s.entry AND kb.original_item = s.item
+GROUP BY s.loot_table
+"""
+
+MERGE_REROLL_INTO_LIVE_SQL = f"""
+WITH a AS ({reroll_sql(preset.DEFAULT_SEED, str(preset.DEFAULT_EPOCH - 1))}),
+     b AS ({reroll_sql(preset.DEFAULT_SEED, str(preset.DEFAULT_EPOCH))}),
+     ka AS (SELECT DISTINCT loot_table, entry, original_item, item FROM a),
+     kb AS (SELECT DISTINCT loot_table, entry, original_item, item FROM b)
+SELECT s.loot_table, s.entry, s.item AS original_item, ka.item AS old_item, kb.item AS new_item
+FROM ({LOOT_SQL}) s
+JOIN ka ON ka.loot_table = s.loot_table AND ka.entry = s.entry AND ka.original_item = s.item
+JOIN kb ON kb.loot_table = s.loot_table AND kb.entry = s.entry AND kb.original_item = s.item
+WHERE ka.item <> kb.item
+"""

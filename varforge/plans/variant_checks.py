@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varforge import preset
-from varforge.plans.variants import VARIANT_KEY, assign_effects, plan_variant_keys
+from varforge.plans.variants import GENERATE_VARIANTS_SQL, VARIANT_KEY, assign_effects, plan_variant_keys
 from varforge.operators.perturb import fill_with_probability, jitter_columns
 
 SLOTS = range(1, preset.EFFECT_SLOTS + 1)
@@ -89,3 +89,27 @@ def inverted_damage_variants(catalog: DataFrame, lineage: DataFrame, seed) -> Da
     rows = rows.filter((F.col("class") == preset.CLASS_WEAPON) & (F.col("dmg_min1") > F.col("dmg_max1")))
     return rows.select("new_entry", "entry", F.col("value").cast("int").alias("value"), "dmg_min1", "dmg_max1",
                        F.col("orig_dmg_min1").alias("orig_min"), F.col("orig_dmg_max1").alias("orig_max"))
+
+
+# Oracle SQL (DuckDB, tables registered as views under their names), for the default seed.
+_ORIG = ", ".join(f"o.{c} AS orig_{c}" for c in (*preset.JITTER_COLUMNS, *preset.SOCKET_FILLS))
+_WITH_ORIGINALS = (f"SELECT g.*, {_ORIG} FROM ({GENERATE_VARIANTS_SQL}) g "
+                   "JOIN item_template o ON o.entry = g.entry")
+
+INVERTED_DAMAGE_VARIANTS_SQL = f"""
+SELECT new_entry, entry, value, dmg_min1, dmg_max1, orig_dmg_min1 AS orig_min, orig_dmg_max1 AS orig_max
+FROM ({_WITH_ORIGINALS}) WHERE class = 2 AND dmg_min1 > dmg_max1
+"""
+
+VARIANT_FACTOR_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n, avg(CAST({c} AS DOUBLE) / orig_{c}) AS mean_ratio, "
+    f"min(CAST({c} AS DOUBLE) / orig_{c}) AS min_ratio, max(CAST({c} AS DOUBLE) / orig_{c}) AS max_ratio "
+    f"FROM ({_WITH_ORIGINALS}) WHERE orig_{c} > 0 HAVING count(*) > 0"
+    for c in preset.JITTER_COLUMNS)
+
+SOCKET_FILL_RATES_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS slot, count(*) FILTER (WHERE orig_{c} IS NULL OR orig_{c} <= 0) AS open, "
+    f"count(*) FILTER (WHERE (orig_{c} IS NULL OR orig_{c} <= 0) AND {c} = {fill}) AS filled, "
+    f"count(*) FILTER (WHERE (orig_{c} IS NULL OR orig_{c} <= 0) AND {c} IS DISTINCT FROM orig_{c} "
+    f"AND {c} IS DISTINCT FROM {fill}) AS other FROM ({_WITH_ORIGINALS})"
+    for i, (c, fill) in enumerate(preset.SOCKET_FILLS.items(), start=1))

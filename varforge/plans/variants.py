@@ -17,7 +17,8 @@ from varforge.operators.effects import (assign_slot_effects, bernoulli_flags, ra
                                         with_dps, with_threshold)
 from varforge.operators.keys import assign_variant_keys, lineage_of, rekey
 from varforge.operators.perturb import fill_with_probability, jitter_columns
-from varforge.operators.scope import PRESET_RULE, ScopeRule, candidates, scope_filter
+from varforge.functions.draws import keyed_uniform_sql
+from varforge.operators.scope import CANDIDATES_SQL, ELIGIBLE_SQL, PRESET_RULE, ScopeRule, candidates, scope_filter
 
 VARIANT_KEY = ("entry", "value")
 
@@ -94,3 +95,42 @@ def publish_variants(catalog: DataFrame, lineage: DataFrame, variants: DataFrame
     return (reset_variants(catalog, lineage).select(*cols)
             .unionByName(variants_as_catalog(others, cols))
             .unionByName(variants_as_catalog(enriched_weapons, cols)))
+
+
+# Oracle SQL (DuckDB, tables registered as views under their names), for the default seed.
+def _u(seed, tag: str) -> str:
+    return keyed_uniform_sql(seed, tag, "entry", "value")
+
+
+def _jitter_sql(seed, col: str, integral: bool) -> str:
+    factor = f"(CAST({preset.JITTER_LO!r} AS DOUBLE) + {_u(seed, 'jitter:' + col)} * CAST({preset.JITTER_WIDTH!r} AS DOUBLE))"
+    prod = f"(CAST({col} AS DOUBLE) * {factor})"
+    return f"CAST(round_even({prod}, 0) AS INTEGER)" if integral else prod
+
+
+def _socket_sql(seed, col: str, fill: int) -> str:
+    return (f"CASE WHEN COALESCE({col} > 0, FALSE) OR {_u(seed, 'fill:' + col)} > CAST({preset.SOCKET_FILL_CHANCE!r} AS DOUBLE) "
+            f"THEN {col} ELSE {fill} END")
+
+
+PLANNED_KEYS_SQL = f"""
+WITH cand AS ({CANDIDATES_SQL}), elig AS (SELECT * FROM cand WHERE {ELIGIBLE_SQL}),
+     ranked AS (SELECT *, row_number() OVER (ORDER BY entry) AS r FROM elig)
+SELECT CAST(it.value AS INTEGER) AS value,
+       (SELECT max(entry) FROM cand) + 1 + it.value * (SELECT count(*) FROM elig) + ranked.r AS new_entry,
+       ranked.* EXCLUDE (r)
+FROM ranked CROSS JOIN range({preset.VARIANTS}) AS it(value)
+"""
+
+PLAN_VARIANT_KEYS_SQL = f"SELECT value, new_entry, entry FROM ({PLANNED_KEYS_SQL})"
+
+
+def generated_variants_sql(seed) -> str:
+    """SQL of :func:`generate_variants` with its generated columns."""
+    cols = ", ".join(
+        [f"{_jitter_sql(seed, c, not c.startswith('dmg_'))} AS {c}" for c in preset.JITTER_COLUMNS]
+        + [f"{_socket_sql(seed, c, fill)} AS {c}" for c, fill in preset.SOCKET_FILLS.items()])
+    return f"SELECT value, new_entry, entry, class, subclass, {cols} FROM ({PLANNED_KEYS_SQL})"
+
+
+GENERATE_VARIANTS_SQL = generated_variants_sql(preset.DEFAULT_SEED)

@@ -20,6 +20,8 @@ from varforge.functions.draws import keyed_uniform, uniform_int
 from varforge.functions.epochs import arrived_before_close, epoch_end_micros, epoch_of, whole_lag_seconds
 from varforge.functions.text import normalise_label
 from varforge.operators.remap import hit_probability, lineage_lookup
+from varforge.plans.drop_reports import CLOSE_US_SQL, DEDUP_DROPS_SQL, EPOCH_SQL, FIRST_WITH_EPOCH_SQL
+from varforge.plans.reroll import LOOKUP_SQL
 from varforge.sources.store import is_file
 from varforge.sources.tables import DROP_COLUMNS, DROPS_SCHEMA
 
@@ -207,3 +209,71 @@ def remap_drops(drops: DataFrame, loot: DataFrame, lineage: DataFrame, seed,
                        F.col("item").alias("original_item")).select(*DROP_COLUMNS, "epoch", "original_item")
 
 
+
+
+# Oracle SQL (DuckDB, tables registered as views under their names): the batch
+# result each stream must end with, for the default seed.
+_COLS = ", ".join(DROP_COLUMNS)
+
+STREAM_DEDUP_DROPS_SQL = DEDUP_DROPS_SQL
+
+STREAM_DROP_ARCHIVE_SQL = f"SELECT {_COLS}, CAST(timezone('UTC', ts) AS DATE) AS drop_date FROM loot_drops"
+
+STREAM_DROP_VALIDATION_SQL = f"""
+SELECT event_id, ts, ingest_ts, character_guid, map_id, src AS source_type, source_entry, item, item_count,
+       reason IS NULL AS valid, reason FROM (
+  SELECT *, lower(regexp_replace(source_type, '^\\s+|\\s+$', '', 'g')) AS src,
+    CASE WHEN item IS NULL THEN 'null_item'
+         WHEN item_count < 1 THEN 'bad_count'
+         WHEN lower(regexp_replace(source_type, '^\\s+|\\s+$', '', 'g'))
+              NOT IN ('creature', 'gameobject', 'reference', 'item') THEN 'bad_source'
+         WHEN ingest_ts < ts THEN 'skewed_clock' END AS reason
+  FROM loot_drops)
+"""
+
+STREAM_LATE_DROP_QUARANTINE_SQL = f"""
+SELECT {_COLS}, epoch, CASE WHEN epoch IS NULL THEN 'before_start' ELSE 'late' END AS reason,
+       CAST(floor((epoch_us(ingest_ts) - epoch_us(ts)) / 1000000) AS BIGINT) AS lag_seconds
+FROM (SELECT *, {EPOCH_SQL} AS epoch FROM loot_drops)
+WHERE epoch IS NULL OR epoch_us(ingest_ts) >= {CLOSE_US_SQL}
+"""
+
+STREAM_DAILY_DROP_COUNTS_SQL = f"""
+SELECT epoch, item, count(*) AS drops, sum(item_count) AS units, count(DISTINCT character_guid) AS characters
+FROM ({FIRST_WITH_EPOCH_SQL})
+WHERE epoch IS NOT NULL AND item IS NOT NULL AND epoch_us(ingest_ts) < {CLOSE_US_SQL}
+GROUP BY epoch, item
+"""
+
+
+def remap_drops_sql(seed, passes: int = preset.REROLL_PASSES) -> str:
+    """SQL of :func:`remap_drops` over the whole drop table."""
+    from varforge.functions.draws import keyed_uniform_sql
+    from varforge.operators.remap import hit_probability as _p
+    key = ("r.tbl", "r.source_entry", "r.item", "r.epoch")
+    hit = keyed_uniform_sql(seed, "reroll:hit", *key)
+    val = keyed_uniform_sql(seed, "reroll:value", *key)
+    label = "lower(regexp_replace(source_type, '^\\s+|\\s+$', '', 'g'))"
+    keys = ("SELECT DISTINCT 'creature' AS tbl, entry, item FROM creature_loot_template UNION "
+            "SELECT DISTINCT 'reference' AS tbl, entry, item FROM reference_loot_template")
+    return f"""
+SELECT event_id, ts, ingest_ts, character_guid, map_id, source_type, source_entry,
+       COALESCE(k.new_entry, d.item) AS item, item_count, epoch, d.item AS original_item
+FROM (SELECT r.*, CASE WHEN lk.tbl IS NOT NULL AND r.epoch IS NOT NULL AND {hit} < CAST({repr(_p(passes))} AS DOUBLE)
+                       THEN CAST(floor({val} * 49) AS INTEGER) + 1 END AS v
+      FROM (SELECT *, {EPOCH_SQL} AS epoch,
+                   CASE WHEN {label} IN ('creature', 'reference') THEN {label} END AS tbl FROM loot_drops) r
+      LEFT JOIN ({keys}) lk ON lk.tbl = r.tbl AND lk.entry = r.source_entry AND lk.item = r.item) d
+LEFT JOIN ({LOOKUP_SQL}) k ON k.item = d.item AND k.value = d.v
+"""
+
+
+REMAP_DROP_STREAM_SQL = remap_drops_sql(preset.DEFAULT_SEED)
+
+STREAM_VARIANT_DROP_COUNTS_SQL = f"""
+SELECT epoch, item, original_item, count(*) AS drops, sum(item_count) AS units FROM (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts) AS rn
+                             FROM ({REMAP_DROP_STREAM_SQL})) WHERE rn = 1)
+WHERE epoch IS NOT NULL AND item IS NOT NULL AND epoch_us(ingest_ts) < {CLOSE_US_SQL}
+GROUP BY epoch, item, original_item
+"""
