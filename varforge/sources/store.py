@@ -67,6 +67,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder to ``dst`` in one file-system rename; ``dst`` must not exist."""
+    fs, jsrc, jvm = _fs(spark, src)
+    jdst = jvm.org.apache.hadoop.fs.Path(dst)
+    parent = jdst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(jsrc, jdst):
+        raise IOError(f"could not move {src} to {dst}")
+
+
 class VersionedTable:
     """A table whose states are immutable folders behind an atomic pointer."""
 

@@ -12,7 +12,7 @@ so each day is emitted once arrivals pass its close, and its state is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varforge import preset
@@ -22,7 +22,7 @@ from varforge.functions.text import normalise_label
 from varforge.operators.remap import hit_probability, lineage_lookup
 from varforge.plans.drop_reports import CLOSE_US_SQL, DEDUP_DROPS_SQL, EPOCH_SQL, FIRST_WITH_EPOCH_SQL
 from varforge.plans.reroll import LOOKUP_SQL
-from varforge.sources.store import is_file
+from varforge.sources.store import exists, is_file, rename
 from varforge.sources.tables import DROP_COLUMNS, DROPS_SCHEMA
 
 WATERMARK_DELAY = f"{(preset.DAY_CLOSE_DELAY_SECONDS + preset.EPOCH_SECONDS) // 3600} hours"
@@ -95,39 +95,46 @@ def late_quarantine(drops: DataFrame) -> DataFrame:
             .select(*DROP_COLUMNS, "epoch", "reason", "lag_seconds"))
 
 
-def counted_drops(drops: DataFrame) -> DataFrame:
-    """Drops that count for their day, deduplicated, with ``epoch``; a watermarked stream.
-
-    A drop counts when it has an epoch and an item and arrived before its day
-    closed. The watermark follows arrival time: every input row also yields a
-    clock row whose event time is its ``ingest_ts``, while a counted drop's
-    event time is the start of its day. With a delay of one day plus the close
-    delay, a day's groups are final exactly when arrivals pass the day's close,
-    and a drop that arrives before the close is never behind the watermark.
-    Clock rows share one NULL event id, so the deduplication keeps one of them
-    at a time; they are removed before counting.
+def counted_drops(first_arrivals: DataFrame) -> DataFrame:
+    """First arrivals that count for their day, plus clock rows; watermarked by arrival time.
+
+    The input holds each event once (see :func:`run_dedup`). A drop counts
+    when it has an epoch and an item and arrived before its day closed; its
+    event time is the start of its day. Every input row also yields a clock row
+    (``_clock`` true) whose event time is its ``ingest_ts`` truncated to the
+    hour, so the watermark follows arrival time. With a delay of one day plus
+    the close delay, a day's groups are final once arrivals pass the day's
+    close (at most an hour later), and a drop that arrives before the close is
+    never behind the watermark. Clock rows form one group per hour, which the
+    watermark evicts; aggregations count only non-clock rows and drop groups
+    without any, a filter on an aggregate that the optimizer keeps above the
+    watermark.
     """
-    rows = drops.withColumn("epoch", epoch_of(F.col("ts")))
+    rows = first_arrivals.withColumn("epoch", epoch_of(F.col("ts")))
     counted = rows.filter(F.col("epoch").isNotNull() & F.col("item").isNotNull()
                           & arrived_before_close(F.col("ingest_ts"), F.col("epoch")))
     day_start = F.timestamp_micros(epoch_end_micros(F.col("epoch")) - F.lit(preset.EPOCH_SECONDS * 1_000_000))
     data = counted.withColumn("event_time", day_start).withColumn("_clock", F.lit(False))
-    clock = (drops.select(F.col("ingest_ts").alias("event_time"))
+    clock = (first_arrivals.select(F.date_trunc("hour", F.col("ingest_ts")).alias("event_time"))
              .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in data.schema.fields
                        if f.name not in ("event_time", "_clock")], "event_time", F.lit(True).alias("_clock")))
-    both = data.unionByName(clock).withWatermark("event_time", WATERMARK_DELAY)
-    return both.dropDuplicatesWithinWatermark(["event_id"]).filter(~F.col("_clock")).drop("_clock")
+    return data.unionByName(clock).withWatermark("event_time", WATERMARK_DELAY)
+
+
+def _real(c: Column) -> Column:
+    return F.when(~F.col("_clock"), c)
 
 
-def daily_item_counts(drops: DataFrame) -> DataFrame:
+def daily_item_counts(first_arrivals: DataFrame) -> DataFrame:
     """Per closed day and item: events, units and distinct characters; append mode on a stream.
 
     The distinct count is a second aggregation over (day, item, character), so
     no group holds a set of characters.
     """
-    rows = counted_drops(drops)
-    per_char = rows.groupBy("event_time", "epoch", "item", "character_guid").agg(
-        F.count(F.lit(1)).alias("_drops"), F.sum("item_count").alias("_units"))
+    rows = counted_drops(first_arrivals)
+    per_char = (rows.groupBy("event_time", "epoch", "item", "character_guid")
+                .agg(F.count(_real(F.lit(1))).alias("_drops"), F.sum(_real(F.col("item_count"))).alias("_units"))
+                .filter(F.col("_drops") > 0))
     per_item = per_char.groupBy("event_time", "epoch", "item").agg(
         F.sum("_drops").cast("long").alias("drops"), F.sum("_units").cast("long").alias("units"),
         F.count("character_guid").alias("characters"))
@@ -135,10 +142,11 @@ def daily_item_counts(drops: DataFrame) -> DataFrame:
 
 
 def daily_variant_counts(remapped: DataFrame) -> DataFrame:
-    """Per closed day, item and original item: events and units of remapped drops."""
+    """Per closed day, item and original item: events and units of remapped first arrivals."""
     rows = counted_drops(remapped)
-    out = rows.groupBy("event_time", "epoch", "item", "original_item").agg(
-        F.count(F.lit(1)).alias("drops"), F.sum("item_count").cast("long").alias("units"))
+    out = (rows.groupBy("event_time", "epoch", "item", "original_item")
+           .agg(F.count(_real(F.lit(1))).alias("drops"), F.sum(_real(F.col("item_count"))).cast("long").alias("units"))
+           .filter(F.col("drops") > 0))
     return out.select("epoch", "item", "original_item", "drops", "units")
 
 
@@ -167,13 +175,22 @@ def new_first_arrivals(updates: DataFrame) -> DataFrame:
 
 
 def run_dedup(drops: DataFrame, sink: str, checkpoint: str):
-    """Emit each event once, on its first arrival, into ``sink`` (one folder per micro-batch).
+    """Emit each event once, on its first arrival, into ``sink``: one folder per micro-batch.
 
-    A replayed micro-batch overwrites its own folder, so restarts neither lose
-    nor double rows.
+    A batch's rows are written to a staging folder and then renamed into
+    ``sink/batch_id=<n>`` in one step, so a downstream stream over
+    :func:`first_arrivals_path` never sees a partial batch. A replayed batch
+    whose folder is already published is skipped; its rows would be the same,
+    because they depend only on the batch's offsets and the checkpointed state.
     """
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        new_first_arrivals(updates).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        spark = updates.sparkSession
+        final = f"{sink}/batch_id={batch_id}"
+        if exists(spark, final):
+            return
+        staging = f"{sink}/_staging/batch_id={batch_id}"
+        new_first_arrivals(updates).write.mode("overwrite").parquet(staging)
+        rename(spark, staging, final)
 
     q = (first_arrival_state(drops).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(write_batch)
@@ -184,6 +201,16 @@ def run_dedup(drops: DataFrame, sink: str, checkpoint: str):
     return q
 
 
+def first_arrivals_path(sink: str) -> str:
+    """Glob of the published batch files of a :func:`run_dedup` sink."""
+    return f"{sink}/batch_id=*/*.parquet"
+
+
+def read_first_arrivals(spark: SparkSession, sink: str) -> DataFrame:
+    """The first arrivals published by :func:`run_dedup`, as a stream."""
+    return spark.readStream.schema(DROPS_SCHEMA).parquet(first_arrivals_path(sink))
+
+
 def remap_drops(drops: DataFrame, loot: DataFrame, lineage: DataFrame, seed,
                 passes: int = preset.REROLL_PASSES) -> DataFrame:
     """Rewrite each drop's item to the variant the day's re-rolled loot table gives its source.
