@@ -110,6 +110,20 @@ def publish(spark: SparkSession, data_dir: str, seed, run: str) -> tuple[DataFra
     return catalog_table.read(spark), lineage_table.read(spark)
 
 
+def publish_variants(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
+    """The new catalog version: last run's variants removed, this run's variants added."""
+    new_catalog, _ = publish(spark, data_dir, seed, new_run_dir(spark, "publish_variants"))
+    return new_catalog
+
+
+def reset_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog without the variants its lineage lists, stored as a new version."""
+    run = new_run_dir(spark, "reset_variants")
+    table = VersionedTable(f"{run}/item_template")
+    table.write(V.reset_variants(T.catalog(spark, data_dir), T.lineage(spark, data_dir)), "reset")
+    return table.read(spark)
+
+
 def catalog_version_diff(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
     """Per class: entries removed, added and changed by publishing a run."""
     run = new_run_dir(spark, "catalog_version_diff")

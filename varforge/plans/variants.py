@@ -134,3 +134,5 @@ def generated_variants_sql(seed) -> str:
 
 
 GENERATE_VARIANTS_SQL = generated_variants_sql(preset.DEFAULT_SEED)
+
+RESET_VARIANTS_SQL = CANDIDATES_SQL
