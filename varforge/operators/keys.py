@@ -8,7 +8,9 @@ only the N base rows are ranked, and they are ranked without a single-partition
 window. The base rows are range-partitioned by key; each range is numbered on
 its own and shifted by the row count of all lower ranges. Every range is a
 contiguous key interval, so the result is the global rank whatever the range
-bounds are, and it does not depend on partitioning.
+bounds are, and it does not depend on partitioning. The ranges also set the
+partitioning of the expanded variants: ``buckets`` partitions, each holding
+50 times its range.
 """
 
 from __future__ import annotations
@@ -22,21 +24,28 @@ from varforge import preset
 def global_rank(df: DataFrame, key: str, rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
     """Add the 1-based rank of unique ``key`` over all rows, computed range by range.
 
-    The only global step is a running sum over one row per range, and the
-    number of ranges is ``buckets`` (default: the shuffle partition count), so
-    it stays small whatever the row count.
+    Rows are range-partitioned by ``key`` into ``buckets`` partitions (default:
+    the shuffle partition count) and sorted within each. The id from
+    ``monotonically_increasing_id`` then holds the range number in its upper
+    bits and the row's position within the range in its lower 33 bits; both
+    are deterministic because the keys are unique and sorted. The only global
+    step is a running sum over one row per range. The range partitioning has
+    an explicit partition count, so adaptive execution keeps it, and later
+    fan-outs inherit ``buckets`` partitions of even size.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key)).withColumn("_range", F.spark_partition_id())
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    ranged = df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key)
+    ident = F.monotonically_increasing_id()
+    numbered = (ranged.withColumn("_id", ident)
+                .withColumn("_range", F.shiftright(F.col("_id"), 33))
+                .withColumn("_local", F.col("_id") - F.shiftleft(F.col("_range"), 33) + F.lit(1)))
+    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_range").orderBy(key)
-    numbered = ranged.withColumn("_local", F.row_number().over(within))
     return (numbered.join(F.broadcast(offsets), "_range")
             .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_range", "_offset", "_local"))
+            .drop("_range", "_offset", "_local", "_id"))
 
 
 def iteration_series(spark, n: int = preset.VARIANTS) -> DataFrame:
