@@ -32,6 +32,7 @@ CASES = {
     "plan_variant_keys": (variants.plan_variant_keys, V.PLAN_VARIANT_KEYS_SQL),
     "generate_variants": (variants.generate_variants, V.GENERATE_VARIANTS_SQL),
     "reset_variants": (variants.reset_variants, V.RESET_VARIANTS_SQL),
+    "assign_effects": (variants.assign_effects, V.ASSIGN_EFFECTS_SQL),
     "inverted_damage_variants": (variants.inverted_damage_variants, VC.INVERTED_DAMAGE_VARIANTS_SQL),
     "variant_factor_summary": (variants.variant_factor_summary, VC.VARIANT_FACTOR_SUMMARY_SQL),
     "socket_fill_rates": (variants.socket_fill_rates, VC.SOCKET_FILL_RATES_SQL),

@@ -136,3 +136,52 @@ def generated_variants_sql(seed) -> str:
 GENERATE_VARIANTS_SQL = generated_variants_sql(preset.DEFAULT_SEED)
 
 RESET_VARIANTS_SQL = CANDIDATES_SQL
+
+
+def generated_rows_sql(seed) -> str:
+    """SQL of :func:`generate_variants` with every catalog column."""
+    repl = ", ".join(
+        [f"{_jitter_sql(seed, c, not c.startswith('dmg_'))} AS {c}" for c in preset.JITTER_COLUMNS]
+        + [f"{_socket_sql(seed, c, fill)} AS {c}" for c, fill in preset.SOCKET_FILLS.items()])
+    return f"SELECT * REPLACE ({repl}) FROM ({PLANNED_KEYS_SQL})"
+
+
+def effects_sql(seed) -> str:
+    """SQL of :func:`assign_effects` projected by :func:`effects_table`."""
+    slots = range(1, preset.EFFECT_SLOTS + 1)
+    flags = ", ".join(
+        f"CASE WHEN {_u(seed, f'flag:{i}')} > CAST(threshold AS DOUBLE) THEN 1 ELSE 0 END AS flag_{i}" for i in slots)
+    picks = ", ".join(
+        f"CAST(floor({_u(seed, f'pick:{i}')} * (SELECT count(*) FROM proc_spell)) AS INTEGER) AS pick_{i}" for i in slots)
+    new = {i: f"(spellid_{i} = 0 AND flag_{i} = 1)" for i in slots}
+    filled = ", ".join(
+        f"CASE WHEN {new[i]} THEN p{i}.spell_id ELSE spellid_{i} END AS spellid_{i}, "
+        f"CASE WHEN {new[i]} THEN 2 ELSE spelltrigger_{i} END AS spelltrigger_{i}, "
+        f"CASE WHEN {new[i]} THEN 99.0 ELSE spellppmrate_{i} END AS spellppmrate_{i}, "
+        f"CASE WHEN {new[i]} THEN 100 ELSE spellcooldown_{i} END AS spellcooldown_{i}" for i in slots)
+    pool_joins = " ".join(f"LEFT JOIN pool p{i} ON p{i}.pick = f.pick_{i}" for i in slots)
+    rates = ", ".join(
+        f"CASE WHEN spellppmrate_{i} = 99 THEN (CAST(1.0 AS DOUBLE) + {_u(seed, f'rate:{i}')} * CAST(3.0 AS DOUBLE)) "
+        f"/ CAST(q{i}.power AS DOUBLE) ELSE spellppmrate_{i} END AS spellppmrate_{i}" for i in slots)
+    power_joins = " ".join(f"LEFT JOIN proc_spell q{i} ON q{i}.spell_id = s.spellid_{i}" for i in slots)
+    slot_cols = ", ".join(c for c in preset.ALL_SLOT_COLUMNS if not c.startswith("spellppmrate_"))
+    return f"""
+WITH v AS ({generated_rows_sql(seed)}),
+d AS (SELECT *, ((dmg_min1 + dmg_max1) / 2.0) / NULLIF(CAST(delay AS DOUBLE), 0) * 1000.0 AS dps FROM v),
+gm AS (SELECT subclass, max(dps) AS gmax FROM d GROUP BY subclass),
+raw AS (SELECT d.*, 1.075 - (dps / NULLIF(gm.gmax * 0.7, 0)) * 0.15 AS t FROM d JOIN gm USING (subclass) WHERE class = 2),
+th AS (SELECT *, CAST(round(CASE WHEN t > 0.9999 THEN 0.9999 WHEN t < -0.9999 THEN -0.9999 ELSE t END, 4)
+                       AS DECIMAL(4,4)) AS t4 FROM raw),
+cap AS (SELECT *, CASE WHEN t4 > 0.975 THEN CAST(0.975 AS DECIMAL(4,4)) ELSE t4 END AS threshold FROM th),
+fl AS (SELECT *, {flags} FROM cap),
+pool AS (SELECT row_number() OVER (ORDER BY spell_id) - 1 AS pick, spell_id, power FROM proc_spell),
+f AS (SELECT *, {picks} FROM fl),
+s AS (SELECT f.new_entry, f.entry, f.value, f.subclass, f.threshold,
+             {", ".join(f"f.flag_{i}" for i in slots)}, {filled} FROM f {pool_joins})
+SELECT s.new_entry AS entry, s.subclass, s.threshold, {", ".join(f"s.flag_{i}" for i in slots)},
+       {slot_cols}, {rates}
+FROM s {power_joins}
+"""
+
+
+ASSIGN_EFFECTS_SQL = effects_sql(preset.DEFAULT_SEED)
