@@ -72,7 +72,11 @@ def approx_top_dropped_items(drops: DataFrame, min_share: float = 0.01) -> DataF
 
 
 def _base_items(rows: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Attach ``base_item`` (the original of a variant, else the item) and ``is_variant``."""
+    """Attach ``base_item`` (the original of a variant, else the item) and ``is_variant``.
+
+    Callers aggregate ``rows`` first, so the join sees one row per item (and
+    day or character), however many drops a popular item has.
+    """
     look = lineage.groupBy(F.col("new_entry").alias("item")).agg(F.min("entry").alias("_base"))
     return (rows.join(look, "item", "left")
             .withColumn("is_variant", F.col("_base").isNotNull())
@@ -83,21 +87,27 @@ def character_variant_collection(drops: DataFrame, lineage: DataFrame) -> DataFr
     """Per character: events, distinct variant items and distinct base items."""
     rows = _firsts(drops, ["character_guid", "item"]).filter(
         F.col("character_guid").isNotNull() & F.col("item").isNotNull())
-    rows = _base_items(rows, lineage)
-    return rows.groupBy("character_guid").agg(
-        F.count(F.lit(1)).alias("drops"),
-        F.countDistinct(F.when(F.col("is_variant"), F.col("item"))).alias("variant_items"),
+    per_item = rows.groupBy("character_guid", "item").agg(F.count(F.lit(1)).alias("_n"))
+    per_item = _base_items(per_item, lineage)
+    return per_item.groupBy("character_guid").agg(
+        F.sum("_n").cast("long").alias("drops"),
+        F.count(F.when(F.col("is_variant"), 1)).alias("variant_items"),
         F.countDistinct("base_item").alias("base_items"))
 
 
 def first_drop_per_variant(drops: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Per variant that dropped: its first drop time, event and character, and its event count."""
+    """Per variant that dropped: its first drop time, event and character, and its event count.
+
+    Drops are aggregated per item before the lineage join, so no item's rows
+    are shuffled to one task.
+    """
     look = lineage.groupBy(F.col("new_entry").alias("item")).agg(
-        F.min_by(F.struct("entry", "value"), F.struct("entry", "value")).alias("_l"))
-    rows = drops.filter(F.col("item").isNotNull()).join(look, "item", "inner")
+        F.min(F.struct("entry", "value")).alias("_l"))
+    variant_items = look.select("item")
+    rows = drops.filter(F.col("item").isNotNull()).join(variant_items, "item", "left_semi")
     first = F.min(F.struct("ts", "event_id", "character_guid"))
-    out = rows.groupBy("item").agg(first.alias("_f"), F.countDistinct("event_id").alias("drops"),
-                                   F.first("_l").alias("_l"))
+    per_item = rows.groupBy("item").agg(first.alias("_f"), F.countDistinct("event_id").alias("drops"))
+    out = per_item.join(look, "item", "inner")
     return out.select("item", F.col("_l.entry").alias("entry"), F.col("_l.value").alias("value"),
                       F.col("_f.ts").alias("first_ts"), F.col("_f.event_id").alias("first_event"),
                       F.col("_f.character_guid").alias("first_character"), "drops")
@@ -106,9 +116,9 @@ def first_drop_per_variant(drops: DataFrame, lineage: DataFrame) -> DataFrame:
 def unknown_drop_items(drops: DataFrame, catalog: DataFrame) -> DataFrame:
     """Dropped items that no catalog row describes, with counts and first and last times."""
     rows = _firsts(drops, ["ts", "item"]).filter(F.col("item").isNotNull())
-    rows = rows.join(catalog.select(F.col("entry").alias("item")), "item", "left_anti")
-    return rows.groupBy("item").agg(F.count(F.lit(1)).alias("drops"), F.min("ts").alias("first_ts"),
-                                    F.max("ts").alias("last_ts"))
+    per_item = rows.groupBy("item").agg(F.count(F.lit(1)).alias("drops"), F.min("ts").alias("first_ts"),
+                                        F.max("ts").alias("last_ts"))
+    return per_item.join(catalog.select(F.col("entry").alias("item")), "item", "left_anti")
 
 
 def drops_per_map_day(drops: DataFrame) -> DataFrame:
@@ -160,11 +170,11 @@ def late_drop_report(drops: DataFrame) -> DataFrame:
 def drops_per_base_item(drops: DataFrame, lineage: DataFrame) -> DataFrame:
     """Per epoch and original item: events, events of its variants and distinct variants seen."""
     rows = with_epoch(_firsts(drops, ["ts", "item"])).filter(F.col("epoch").isNotNull() & F.col("item").isNotNull())
-    rows = _base_items(rows, lineage)
-    return rows.groupBy("epoch", "base_item").agg(
-        F.count(F.lit(1)).alias("drops"),
-        F.count(F.when(F.col("is_variant"), 1)).alias("variant_drops"),
-        F.countDistinct(F.when(F.col("is_variant"), F.col("item"))).alias("distinct_variants"))
+    per_item = _base_items(rows.groupBy("epoch", "item").agg(F.count(F.lit(1)).alias("_n")), lineage)
+    return per_item.groupBy("epoch", "base_item").agg(
+        F.sum("_n").cast("long").alias("drops"),
+        F.coalesce(F.sum(F.when(F.col("is_variant"), F.col("_n"))), F.lit(0)).cast("long").alias("variant_drops"),
+        F.count(F.when(F.col("is_variant"), 1)).alias("distinct_variants"))
 
 
 def top_items_per_day(drops: DataFrame, top: int = 10) -> DataFrame:
