@@ -165,3 +165,13 @@ def test_update_from_matched_null_overwrites(spark):
     changes = spark.createDataFrame([(1, None), (2, 21)], "k INT, v INT")
     got = sorted(tuple(r) for r in update_from(target, changes, "k", ["v"]).collect())
     assert got == [(1, None), (2, 21), (3, 30)]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from varforge.operators.joins import salted_join
+    big = spark.createDataFrame([(i, 5 if i % 3 else i % 7) for i in range(3000)], "id INT, k INT")
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(6)], "k INT, v STRING")
+    for how in ("left", "inner"):
+        a = sorted(tuple(r) for r in salted_join(big, small, "k", how).select("id", "k", "v").collect())
+        b = sorted(tuple(r) for r in big.join(small, "k", how).select("id", "k", "v").collect())
+        assert a == b

@@ -19,7 +19,9 @@ inside the row with higher-order functions, so the passes add no shuffle
 either; only the first pass that matches is evaluated further.
 
 All draws are keyed by (seed, loot table, entry, item, epoch), so rows equal
-in (entry, item) get the same result in one table and epoch.
+in (entry, item) get the same result in one table and epoch. The eligibility
+test (is the item an original in the lineage?) is a salted join, because one
+item can appear in a large share of all loot rows.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from varforge import preset
 from varforge.functions.draws import keyed_uniform, uniform_int
+from varforge.operators.joins import salted_join
 
 ROW_KEY = ("loot_table", "entry", "item")
 
@@ -81,7 +84,8 @@ def reroll(loot: DataFrame, lineage: DataFrame, seed, epoch, passes: int = prese
         out = out.withColumn("value", F.when(F.col("_new").isNotNull(), F.col("_value")))
         out = out.withColumn("_orig", F.col("original_item"))
         elig = lineage_entries(lineage).withColumnRenamed("item", "_orig")
-        out = out.join(elig, "_orig", "left").withColumn("eligible", F.coalesce(F.col("_eligible"), F.lit(False)))
+        out = salted_join(out, elig, "_orig", "left", salt_from=["loot_table", "entry"])
+        out = out.withColumn("eligible", F.coalesce(F.col("_eligible"), F.lit(False)))
         out = out.drop("_orig", "_eligible")
     return out.drop("_value", "_new")
 
@@ -112,8 +116,9 @@ def literal_passes(loot: DataFrame, lineage: DataFrame, seed, epoch, passes: int
     if "original_item" not in loot.columns:
         loot = loot.withColumn("original_item", F.col("item"))
     elig = lineage_entries(lineage).withColumnRenamed("item", "_orig")
-    rows = (loot.withColumn("_orig", F.col("original_item")).join(elig, "_orig", "left")
-            .withColumn("eligible", F.coalesce(F.col("_eligible"), F.lit(False))).drop("_orig", "_eligible"))
+    rows = salted_join(loot.withColumn("_orig", F.col("original_item")), elig, "_orig", "left",
+                       salt_from=["loot_table", "entry"])
+    rows = rows.withColumn("eligible", F.coalesce(F.col("_eligible"), F.lit(False))).drop("_orig", "_eligible")
     if "pass_no" not in rows.columns:
         rows = rows.withColumn("pass_no", F.lit(None).cast("int"))
     key = [F.col("loot_table"), F.col("entry"), F.col("original_item"), e]

@@ -46,8 +46,12 @@ def approx_distinct_characters_per_item(drops: DataFrame, rsd: float = 0.01, exa
             .select("item", F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("characters_est")))
 
 
-def approx_daily_active_characters(drops: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct looting characters per epoch."""
+def approx_daily_active_characters(drops: DataFrame, rsd: float = 0.007) -> DataFrame:
+    """Estimated distinct looting characters per epoch.
+
+    ``rsd`` 0.007 gives 2**15 registers per day: a standard error near 0.6%
+    for large counts and less under linear counting for small ones.
+    """
     rows = with_epoch(drops).filter(F.col("epoch").isNotNull() & F.col("character_guid").isNotNull())
     return rows.groupBy("epoch").agg(F.approx_count_distinct("character_guid", rsd).cast("long").alias("characters_est"))
 

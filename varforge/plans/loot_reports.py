@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from varforge import preset
 from varforge.operators.checks import failing_rows
+from varforge.operators.joins import salted_join
 from varforge.sources.tables import LOOT_COLUMNS
 
 
 def loot_items_with_variants(loot: DataFrame, lineage: DataFrame) -> DataFrame:
     """Loot rows whose item has variants, with the number of lineage rows for it."""
     counts = lineage.groupBy(F.col("entry").alias("item")).agg(F.count(F.lit(1)).alias("variants"))
-    return loot.join(counts, "item", "inner").select("loot_table", *LOOT_COLUMNS, "variants")
+    joined = salted_join(loot, counts, "item", "inner", salt_from=["loot_table", "entry"])
+    return joined.select("loot_table", *LOOT_COLUMNS, "variants")
 
 
 def distinct_rows(loot: DataFrame) -> DataFrame:
