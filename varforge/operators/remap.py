@@ -49,6 +49,17 @@ def lineage_lookup(lineage: DataFrame) -> DataFrame:
             .agg(F.min("new_entry").alias("_new")))
 
 
+def lookup_value(value, salt_from, buckets: int = 16):
+    """Join value for the lineage lookup: the drawn variant number, or a spread non-match.
+
+    Rows that need no lookup get a negative value (never a variant number)
+    derived from a hash of ``salt_from``, so they do not all hash to the
+    partition of their item, however popular the item is.
+    """
+    spread = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(buckets)).cast("int")
+    return F.coalesce(value, spread)
+
+
 def lineage_entries(lineage: DataFrame) -> DataFrame:
     """Distinct originals of the lineage, as ``item`` with a marker column ``_eligible``."""
     return lineage.select(F.col("entry").alias("item")).distinct().withColumn("_eligible", F.lit(True))
@@ -77,7 +88,7 @@ def reroll(loot: DataFrame, lineage: DataFrame, seed, epoch, passes: int = prese
     p = hit_probability(passes, lo, hi)
     hit = keyed_uniform(seed, "reroll:hit", *key) < F.lit(p)
     value = uniform_int(keyed_uniform(seed, "reroll:value", *key), lo, hi)
-    drawn = loot.withColumn("_value", F.when(hit, value))
+    drawn = loot.withColumn("_value", lookup_value(F.when(hit, value), ["loot_table", "entry"]))
     out = drawn.join(lineage_lookup(lineage), ["item", "_value"], "left")
     out = out.withColumn("original_item", F.col("item")).withColumn("item", F.coalesce(F.col("_new"), F.col("item")))
     if with_detail:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from varforge.functions.epochs import arrived_before_close, epoch_of, lag_seconds, whole_lag_seconds
 from varforge.functions.text import normalise_label
 from varforge.operators.arrivals import first_arrivals
+from varforge.operators.joins import salted_join
 from varforge.sources.tables import DROP_COLUMNS
 
 
@@ -82,7 +83,7 @@ def _base_items(rows: DataFrame, lineage: DataFrame) -> DataFrame:
     day or character), however many drops a popular item has.
     """
     look = lineage.groupBy(F.col("new_entry").alias("item")).agg(F.min("entry").alias("_base"))
-    return (rows.join(look, "item", "left")
+    return (salted_join(rows, look, "item", "left")
             .withColumn("is_variant", F.col("_base").isNotNull())
             .withColumn("base_item", F.coalesce(F.col("_base"), F.col("item"))).drop("_base"))
 

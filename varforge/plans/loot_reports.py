@@ -24,11 +24,20 @@ def distinct_rows(loot: DataFrame) -> DataFrame:
 
 
 def validate_loot_tables(loot: DataFrame, catalog: DataFrame, references: DataFrame) -> DataFrame:
-    """Distinct failing loot rows with the first broken rule and their copy count."""
+    """Distinct failing loot rows with the first broken rule and their copy count.
+
+    Item and reference checks are first resolved once per distinct value, then
+    attached with salted joins: most rows share reference 0, and one item can
+    fill a large share of the table.
+    """
     rows = distinct_rows(loot)
-    items = catalog.select(F.col("entry").alias("item"), F.lit(True).alias("_known_item"))
-    refs = references.select(F.col("entry").alias("reference")).distinct().withColumn("_known_ref", F.lit(True))
-    rows = rows.join(items, "item", "left").join(refs, "reference", "left")
+    known = catalog.select(F.col("entry").alias("item"), F.lit(True).alias("_known_item"))
+    items = rows.select("item").distinct().join(known, "item", "left")
+    targets = references.select(F.col("entry").alias("reference")).distinct().withColumn("_known_ref", F.lit(True))
+    refs = rows.select("reference").distinct().join(targets, "reference", "left")
+    salt = ["loot_table", "entry", "item"]
+    rows = salted_join(salted_join(rows, items, "item", "left", salt_from=salt), refs, "reference", "left",
+                       salt_from=salt)
     rules = [
         ("unknown_item", (F.col("reference") == 0) & F.col("_known_item").isNull()),
         ("unknown_reference", (F.col("reference") != 0) & F.col("_known_ref").isNull()),
