@@ -175,3 +175,9 @@ def test_salted_join_equals_plain_join(spark):
         a = sorted(tuple(r) for r in salted_join(big, small, "k", how).select("id", "k", "v").collect())
         b = sorted(tuple(r) for r in big.join(small, "k", how).select("id", "k", "v").collect())
         assert a == b
+
+
+def test_pool_with_bad_power_stops_effects(spark):
+    pool = spark.createDataFrame([("a", 11, 1), ("b", 12, 9)], "name STRING, spell_id INT, power INT")
+    with pytest.raises(PoolError):
+        V.assign_effects(_weapons(spark, [_weapon_row(1, 0, 100.0, 2000)]), pool, 1)

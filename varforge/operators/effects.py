@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from varforge import preset
 from varforge.functions.draws import keyed_uniform, uniform_between
 from varforge.functions.numeric import cap_value, chance_threshold, clamp_decimal, rate_metric
+from varforge.operators.checks import failing_rows
 from varforge.sources.pool_file import PoolError, require_unique_ids
 
 
@@ -55,13 +56,44 @@ def bernoulli_flags(df: DataFrame, seed, keys, threshold: str = "threshold",
     })
 
 
+def pool_failures(pool: DataFrame) -> DataFrame:
+    """Pool rows that fail a check, with the first failure as ``reason``.
+
+    Checks in order: a NULL field, a power outside 1..5, a spell id held by
+    another row, a name (trimmed, ignoring case) held by another row.
+    """
+    by_id = pool.groupBy(F.col("spell_id").alias("_sid")).agg(F.count(F.lit(1)).alias("_ids"))
+    norm = F.lower(F.trim(F.col("name")))
+    by_name = pool.groupBy(norm.alias("_norm")).agg(F.count(F.lit(1)).alias("_names"))
+    rows = (pool.join(by_id, pool["spell_id"].eqNullSafe(by_id["_sid"]), "left").drop("_sid")
+            .withColumn("_norm", norm).join(by_name, "_norm", "left"))
+    rules = [
+        ("null_field", F.col("name").isNull() | F.col("spell_id").isNull() | F.col("power").isNull()),
+        ("bad_power", ~F.col("power").between(1, 5)),
+        ("repeated_id", F.col("_ids") > 1),
+        ("repeated_name", F.col("_names") > 1),
+    ]
+    return failing_rows(rows, rules).select("name", "spell_id", "power", "reason")
+
+
+def require_usable_pool(pool: DataFrame) -> None:
+    """Stop with :class:`PoolError` when any pool row fails :func:`pool_failures`."""
+    bad = pool_failures(pool).limit(1).collect()
+    if bad:
+        row = bad[0]
+        raise PoolError(f"effect pool row {row['name']!r} ({row['spell_id']}) fails: {row['reason']}")
+
+
 def indexed_pool(pool: DataFrame, max_rows: int = preset.MAX_POOL_ROWS) -> tuple[DataFrame, int]:
     """Validate the pool and number it 0..K-1 by spell id.
 
-    Returns the numbered pool and K. The pool must have unique ids and at most
-    ``max_rows`` rows, which bounds what every task receives by broadcast.
+    Returns the numbered pool and K. Any failing pool row stops the job (a
+    repeated id would make the rate lookup ambiguous), and the pool may hold
+    at most ``max_rows`` rows, which bounds what every task receives by
+    broadcast.
     """
     require_unique_ids(pool)
+    require_usable_pool(pool)
     size = pool.limit(max_rows + 1).count()
     if size > max_rows:
         raise PoolError(f"effect pool has more than {max_rows} rows; it is broadcast to every task")

@@ -9,6 +9,7 @@ from varforge import preset
 from varforge.functions.numeric import rate_metric
 from varforge.functions.text import normalise_name
 from varforge.operators.checks import failing_rows
+from varforge.operators.effects import pool_failures
 from varforge.operators.scope import (CANDIDATES_SQL, ELIGIBLE_SQL, FACTION_OK_SQL, KIND_OK_SQL, LEVEL_OK_SQL,
                                       NAME_OK_SQL, PRESET_RULE, ScopeRule, candidates, with_reasons)
 
@@ -170,26 +171,9 @@ def catalog_version_diff(old: DataFrame, new: DataFrame) -> DataFrame:
                        & ~F.col("_a").eqNullSafe(F.col("_b")), 1)).alias("changed")))
 
 
-def pool_rules(pool: DataFrame) -> DataFrame:
-    """The pool with the counts its uniqueness rules need (``_ids``, ``_names``)."""
-    by_id = pool.groupBy("spell_id").agg(F.count(F.lit(1)).alias("_ids"))
-    norm = F.lower(F.trim(F.col("name")))
-    by_name = pool.groupBy(norm.alias("_norm")).agg(F.count(F.lit(1)).alias("_names"))
-    return (pool.join(by_id, pool["spell_id"].eqNullSafe(by_id["spell_id"]), "left").drop(by_id["spell_id"])
-            .withColumn("_norm", norm)
-            .join(by_name, "_norm", "left"))
-
-
 def validate_effect_pool(pool: DataFrame) -> DataFrame:
     """Pool rows that fail a check, with the first failure; empty means the pool is usable."""
-    rows = pool_rules(pool)
-    rules = [
-        ("null_field", F.col("name").isNull() | F.col("spell_id").isNull() | F.col("power").isNull()),
-        ("bad_power", ~F.col("power").between(1, 5)),
-        ("repeated_id", F.col("_ids") > 1),
-        ("repeated_name", F.col("_names") > 1),
-    ]
-    return failing_rows(rows, rules).select("name", "spell_id", "power", "reason")
+    return pool_failures(pool)
 
 
 # Oracle SQL (DuckDB, tables registered as views under their names).
