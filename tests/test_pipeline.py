@@ -119,3 +119,38 @@ def test_reroll_epochs_rerun_fills_missing_days(spark, sf001, tmp_path):
     b = loot.reroll_epochs(spark, sf001, 10, 13, out_dir=out)
     assert a.exceptAll(b.filter(F.col("epoch") <= 11)).count() == 0
     assert sorted(r.epoch for r in b.select("epoch").distinct().collect()) == [10, 11, 12, 13]
+
+
+def test_reroll_consistency_finds_unpublished_variant(spark):
+    from varforge.plans.loot_reports import reroll_catalog_consistency
+    from varforge.plans.reroll import daily_reroll
+    loot_rows = spark.createDataFrame(
+        [("creature", e, 5, 0, 10.0, 0, 1, 0, 1, 1, None) for e in range(200)],
+        "loot_table STRING, entry BIGINT, item BIGINT, reference BIGINT, chance DOUBLE, questrequired INT, "
+        "lootmode INT, groupid INT, mincount INT, maxcount INT, comment STRING")
+    lineage = spark.createDataFrame([(v, 500 + v, 5) for v in range(50)], "value INT, new_entry BIGINT, entry BIGINT")
+    catalog = spark.createDataFrame([(5,)] + [(500 + v,) for v in range(50) if v != 7], "entry BIGINT")
+    out = reroll_catalog_consistency(daily_reroll(loot_rows, lineage, 42, 30), catalog).collect()
+    assert out and all(r.item == 507 and r.original_item == 5 for r in out)
+    full = spark.createDataFrame([(5,)] + [(500 + v,) for v in range(50)], "entry BIGINT")
+    assert reroll_catalog_consistency(daily_reroll(loot_rows, lineage, 42, 30), full).count() == 0
+
+
+def test_weapon_effect_summary_matches_rows(spark, sf001):
+    from varforge.plans.variant_checks import weapon_effect_summary
+    enriched = V.assign_effects(V.generate_variants(T.catalog(spark, sf001), T.lineage(spark, sf001), 42),
+                                T.effect_pool(spark, sf001), 42)
+    rows = enriched.collect()
+    slots = {}
+    for r in rows:
+        for i in range(1, 6):
+            sid = getattr(r, f"spellid_{i}")
+            if sid:
+                slots.setdefault((r.subclass, sid), []).append((r.new_entry, getattr(r, f"spellppmrate_{i}")))
+    got = {(r.subclass, r.spell_id): r for r in weapon_effect_summary(enriched).collect()}
+    assert set(got) == set(slots)
+    for k, items in slots.items():
+        rates = [x for _, x in items if x is not None]
+        assert got[k].slots == len(items) and got[k].weapons == len({e for e, _ in items})
+        if rates:
+            assert abs(got[k].mean_rate - sum(rates) / len(rates)) < 1e-9

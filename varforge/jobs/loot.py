@@ -216,3 +216,9 @@ def loot_item_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def creature_loot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, quest drops, references and chance total of each creature's loot list."""
     return LR.creature_loot_summary(T.loot_table(spark, data_dir, "creature"))
+
+
+def reroll_catalog_consistency(spark: SparkSession, data_dir: str, seed=SEED, epoch=EPOCH) -> DataFrame:
+    """Loot rows a day's re-roll points at items missing from the catalog; empty when consistent."""
+    rerolled = RR.daily_reroll(T.loot_tables(spark, data_dir), T.lineage(spark, data_dir), seed, epoch)
+    return LR.reroll_catalog_consistency(rerolled, T.catalog(spark, data_dir))

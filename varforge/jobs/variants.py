@@ -74,6 +74,12 @@ def effect_pick_uniformity(spark: SparkSession, data_dir: str, seed=SEED) -> Dat
                                      T.effect_pool(spark, data_dir))
 
 
+def weapon_effect_summary(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
+    """Effects carried by a run's weapon variants, per subclass and spell, with mean rates."""
+    run = new_run_dir(spark, "weapon_effect_summary")
+    return VC.weapon_effect_summary(_enriched(spark, data_dir, seed, run))
+
+
 def variant_factor_summary(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
     """Perturbation factors of generated variants per column."""
     return VC.variant_factor_summary(T.catalog(spark, data_dir), T.lineage(spark, data_dir), seed)

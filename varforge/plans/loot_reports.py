@@ -152,3 +152,22 @@ SELECT entry, count(*) AS rows, count(DISTINCT item) FILTER (WHERE reference = 0
        COALESCE(sum(chance) FILTER (WHERE chance > 0), 0) AS chance_sum
 FROM (SELECT DISTINCT * FROM creature_loot_template) GROUP BY entry
 """
+
+
+def reroll_catalog_consistency(rerolled: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Re-rolled loot rows pointing at an item the catalog lacks, when their original item is in it.
+
+    Such rows mean the lineage and the catalog disagree (a variant listed in
+    the lineage was never published, or was removed). The check is resolved
+    once per distinct item and attached with a salted join.
+    """
+    known = catalog.select(F.col("entry").alias("item"), F.lit(True).alias("_known"))
+    items = (rerolled.select("item").union(rerolled.select(F.col("original_item").alias("item"))).distinct()
+             .join(known, "item", "left"))
+    flagged = salted_join(rerolled, items, "item", "left", salt_from=["loot_table", "entry"])
+    orig = items.select(F.col("item").alias("original_item"), F.col("_known").alias("_orig_known"))
+    flagged = salted_join(flagged, orig, "original_item", "left", salt_from=["loot_table", "entry"])
+    bad = flagged.filter(F.col("_known").isNull() & F.col("_orig_known").isNotNull())
+    return bad.groupBy("loot_table", "entry", "original_item", "item").agg(F.count(F.lit(1)).alias("copies"))
+
+

@@ -113,3 +113,18 @@ SOCKET_FILL_RATES_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE (orig_{c} IS NULL OR orig_{c} <= 0) AND {c} IS DISTINCT FROM orig_{c} "
     f"AND {c} IS DISTINCT FROM {fill}) AS other FROM ({_WITH_ORIGINALS})"
     for i, (c, fill) in enumerate(preset.SOCKET_FILLS.items(), start=1))
+
+
+def weapon_effect_summary(enriched: DataFrame) -> DataFrame:
+    """Per subclass and effect spell: weapon variants carrying it, slots holding it and its mean rate.
+
+    Counts cover all five slots of the enriched weapon variants, old effects
+    included; slots without an effect (spell id 0) are skipped.
+    """
+    pairs = F.array(*[F.struct(F.col(f"spellid_{i}").alias("spell_id"), F.col(f"spellppmrate_{i}").alias("rate"))
+                      for i in SLOTS])
+    slots = enriched.select("subclass", "new_entry", F.inline(pairs)).filter(
+        F.col("spell_id").isNotNull() & (F.col("spell_id") != 0))
+    return slots.groupBy("subclass", "spell_id").agg(
+        F.countDistinct("new_entry").alias("weapons"), F.count(F.lit(1)).alias("slots"),
+        F.avg("rate").alias("mean_rate"))
