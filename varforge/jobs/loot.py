@@ -87,18 +87,17 @@ def reroll_epochs(spark: SparkSession, data_dir: str, first_epoch=EPOCH, last_ep
                   out_dir: str | None = None) -> DataFrame:
     """Re-rolled loot tables for a range of days, each from the snapshot, stored by day.
 
-    Output is partitioned by epoch with dynamic partition overwrite, so
-    rewriting a day leaves other days untouched. Days already stored are
-    skipped, so a rerun after a stop completes only the missing ones, with
-    identical results because every draw is keyed by its day.
+    Output is partitioned by epoch. Only days not yet stored are written, in one
+    appending job, so stored days are never touched, and a rerun after a stop
+    completes the missing days with the results they would have had, because
+    every draw is keyed by its day.
     """
     path = out_dir or f"{new_run_dir(spark, 'reroll_epochs')}/loot_by_epoch"
     wanted = list(range(int(first_epoch), int(last_epoch) + 1))
     missing = [e for e in wanted if e not in _existing_epochs(spark, path)]
     if missing:
         rows = RR.reroll_epochs(T.loot_tables(spark, data_dir), T.lineage(spark, data_dir), seed, missing)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(path))
+        rows.write.mode("append").partitionBy("epoch").parquet(path)
     out = spark.read.parquet(path).filter(F.col("epoch").between(int(first_epoch), int(last_epoch)))
     return out.select(F.col("epoch").cast("int").alias("epoch"), *RR.REROLL_COLUMNS)
 

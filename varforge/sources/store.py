@@ -2,14 +2,15 @@
 
 Parquet folders cannot be updated in place, and a table that is truncated and
 refilled is briefly empty to its readers. A :class:`VersionedTable` therefore
-writes every new state of a table to a new folder ``<base>/v=<version>`` and
-only then replaces a small pointer file ``<base>/_CURRENT`` by an atomic rename.
-Readers follow the pointer and always see a complete version. Rewriting a
-version that failed half-way is safe, because no reader points at it yet.
+writes every new state of a table to a new folder and only then publishes it
+by creating a small pointer file with an atomic rename. Readers follow the
+newest pointer and always see a complete version. Nothing in this module
+deletes or replaces existing files.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,21 +35,33 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file so that readers see the old or the new content, never a part."""
+def create_text_atomic(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all; ``path`` must not exist.
+
+    The text goes to a hidden temporary file beside ``path``, which is then
+    renamed to ``path``. Nothing is deleted or replaced.
+    """
     fs, jpath, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex[:8]}")
-    out = fs.create(tmp, True)
+    parent = jpath.getParent()
+    tmp = jvm.org.apache.hadoop.fs.Path(parent, f".tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
     if not fs.rename(tmp, jpath):
         raise IOError(f"could not publish {path}")
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (none when it does not exist), hidden ones excluded."""
+    fs, jpath, _ = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath)
+                  if not str(st.getPath().getName()).startswith("."))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Content of a small text file, or None when it does not exist."""
     fs, jpath, jvm = _fs(spark, path)
@@ -79,49 +92,67 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 class VersionedTable:
-    """A table whose states are immutable folders behind an atomic pointer."""
+    """A table whose states are immutable folders, published through append-only pointers.
+
+    Every write goes to a new folder ``v=<version>-<attempt>`` and is then
+    published by creating a new pointer file under ``_pointers`` (an atomic
+    rename to a fresh name). Readers take the newest pointer. Nothing is ever
+    deleted or overwritten, so a failed attempt leaves an unpublished folder
+    behind and readers keep seeing the previous complete state.
+    """
 
-    POINTER = "_CURRENT"
+    POINTERS = "_pointers"
 
     def __init__(self, base: str):
         self.base = base.rstrip("/")
 
-    def version_path(self, version: str) -> str:
-        return f"{self.base}/v={version}"
+    def _pointers(self, spark: SparkSession) -> list[tuple[str, str]]:
+        out = []
+        for name in list_names(spark, f"{self.base}/{self.POINTERS}"):
+            text = read_text(spark, f"{self.base}/{self.POINTERS}/{name}") or ""
+            version, _, folder = text.strip().partition("\t")
+            out.append((version, folder))
+        return out
 
     def current_version(self, spark: SparkSession) -> str | None:
-        text = read_text(spark, f"{self.base}/{self.POINTER}")
-        return text.strip() if text else None
+        pointers = self._pointers(spark)
+        return pointers[-1][0] if pointers else None
 
     def write(self, df: DataFrame, version: str, partition_by=None) -> str:
-        """Write ``df`` as ``version`` and make it the current state."""
+        """Write ``df`` as ``version`` and make it the current state; returns its folder."""
         spark = df.sparkSession
-        path = self.version_path(version)
-        writer = df.write.mode("overwrite")
+        folder = f"v={version}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.base}/{folder}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        write_text_atomic(spark, f"{self.base}/{self.POINTER}", version)
+        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+        create_text_atomic(spark, f"{self.base}/{self.POINTERS}/{stamp}", f"{version}\t{folder}")
         return path
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current state; an error when no version was published yet."""
-        version = self.current_version(spark)
-        if version is None:
+        pointers = self._pointers(spark)
+        if not pointers:
             raise FileNotFoundError(f"no published version under {self.base}")
-        return spark.read.parquet(self.version_path(version))
+        return spark.read.parquet(f"{self.base}/{pointers[-1][1]}")
 
     def read_version(self, spark: SparkSession, version: str) -> DataFrame:
-        return spark.read.parquet(self.version_path(version))
+        """The newest published state named ``version``."""
+        for v, folder in reversed(self._pointers(spark)):
+            if v == version:
+                return spark.read.parquet(f"{self.base}/{folder}")
+        raise FileNotFoundError(f"version {version} was never published under {self.base}")
 
 
 def materialize(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Store a query result at ``path`` and return it read back.
+    """Store a query result at a new ``path`` and return it read back.
 
     Reading the stored copy cuts the lineage, so later stages and retried tasks
-    do not recompute the query.
+    do not recompute the query. An existing ``path`` is an error, never replaced.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

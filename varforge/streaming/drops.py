@@ -12,6 +12,8 @@ so each day is emitted once arrivals pass its close, and its state is dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,19 +180,20 @@ def new_first_arrivals(updates: DataFrame) -> DataFrame:
 def run_dedup(drops: DataFrame, sink: str, checkpoint: str):
     """Emit each event once, on its first arrival, into ``sink``: one folder per micro-batch.
 
-    A batch's rows are written to a staging folder and then renamed into
+    A batch's rows are written to a fresh staging folder and then renamed into
     ``sink/batch_id=<n>`` in one step, so a downstream stream over
     :func:`first_arrivals_path` never sees a partial batch. A replayed batch
     whose folder is already published is skipped; its rows would be the same,
     because they depend only on the batch's offsets and the checkpointed state.
+    An attempt that failed before its rename leaves its staging folder unused.
     """
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         final = f"{sink}/batch_id={batch_id}"
         if exists(spark, final):
             return
-        staging = f"{sink}/_staging/batch_id={batch_id}"
-        new_first_arrivals(updates).write.mode("overwrite").parquet(staging)
+        staging = f"{sink}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
+        new_first_arrivals(updates).write.mode("errorifexists").parquet(staging)
         rename(spark, staging, final)
 
     q = (first_arrival_state(drops).writeStream.outputMode("update")
