@@ -105,6 +105,47 @@ def indexed_pool(pool: DataFrame, max_rows: int = preset.MAX_POOL_ROWS) -> tuple
     return numbered, size
 
 
+def random_pick(df: DataFrame, numbered_pool: DataFrame, size: int, seed, keys, tag: str,
+                out: str) -> DataFrame:
+    """Pick a pool spell per row, uniformly and with replacement, into column ``out``.
+
+    The keyed draw is mapped to a pool index 0..size-1 and looked up in the
+    numbered pool by a broadcast join (the pool is bounded by
+    :func:`indexed_pool`).
+    """
+    pick_col = f"_{out}_pick"
+    picked = F.broadcast(numbered_pool.select(F.col("pick").alias(pick_col), F.col("spell_id").alias(out)))
+    drawn = df.withColumn(pick_col, F.floor(keyed_uniform(seed, tag, *keys) * F.lit(size)).cast("int"))
+    return drawn.join(picked, pick_col, "left").drop(pick_col)
+
+
+def fill_empty_slots(df: DataFrame, slot: int, new_col: str, spell_col: str) -> DataFrame:
+    """Where ``new_col`` is true, set the slot's id, trigger 2, marker rate 99 and cooldown 100 together."""
+    sid, trig, rate, cool = preset.slot_columns(slot)
+    new = F.col(new_col)
+    return df.withColumns({
+        sid: F.when(new, F.col(spell_col)).otherwise(F.col(sid)),
+        trig: F.when(new, F.lit(preset.NEW_EFFECT_TRIGGER)).otherwise(F.col(trig)),
+        rate: F.when(new, F.lit(preset.RATE_MARKER)).otherwise(F.col(rate)),
+        cool: F.when(new, F.lit(preset.NEW_EFFECT_COOLDOWN)).otherwise(F.col(cool)),
+    })
+
+
+def resolve_rates(df: DataFrame, numbered_pool: DataFrame, slot: int, seed, keys) -> DataFrame:
+    """Replace a marker rate 99 by u / power of the slot's spell, u uniform on [1, 4).
+
+    The power is a scalar lookup by spell id (unique in the pool, so at most
+    one match); a spell missing from the pool gives NULL.
+    """
+    sid, _, rate, _ = preset.slot_columns(slot)
+    powers = F.broadcast(numbered_pool.select(F.col("spell_id").alias(sid), F.col("power").alias("_power")))
+    u = uniform_between(keyed_uniform(seed, f"rate:{slot}", *keys), preset.RATE_LO, preset.RATE_WIDTH)
+    looked = df.join(powers, sid, "left")
+    return looked.withColumn(
+        rate, F.when(F.col(rate) == F.lit(preset.RATE_MARKER), F.try_divide(u, F.col("_power").cast("double")))
+        .otherwise(F.col(rate))).drop("_power")
+
+
 def assign_slot_effects(weapons: DataFrame, pool: DataFrame, seed, keys,
                         n: int = preset.EFFECT_SLOTS) -> DataFrame:
     """Fill flagged empty slots with random pool effects and resolve marker rates.
@@ -115,30 +156,14 @@ def assign_slot_effects(weapons: DataFrame, pool: DataFrame, seed, keys,
     becomes u / power of its spell, NULL when the spell is not in the pool.
     """
     numbered, size = indexed_pool(pool)
-    by_pick = F.broadcast(numbered)
-    by_id = F.broadcast(numbered.select("spell_id", "power"))
     out = weapons
     for i in range(1, n + 1):
-        sid, trig, rate, cool = preset.slot_columns(i)
-        new_slot = (F.col(sid) == 0) & (F.col(f"flag_{i}") == 1)
-        pick = F.floor(keyed_uniform(seed, f"pick:{i}", *keys) * F.lit(size)).cast("int")
-        out = out.withColumn(f"_new_{i}", F.coalesce(new_slot, F.lit(False))).withColumn(f"_pick_{i}", pick)
-        picked = by_pick.select(F.col("pick").alias(f"_pick_{i}"), F.col("spell_id").alias(f"_pid_{i}"))
-        out = out.join(picked, f"_pick_{i}", "left")
-        out = out.withColumns({
-            sid: F.when(F.col(f"_new_{i}"), F.col(f"_pid_{i}")).otherwise(F.col(sid)),
-            trig: F.when(F.col(f"_new_{i}"), F.lit(preset.NEW_EFFECT_TRIGGER)).otherwise(F.col(trig)),
-            rate: F.when(F.col(f"_new_{i}"), F.lit(preset.RATE_MARKER)).otherwise(F.col(rate)),
-            cool: F.when(F.col(f"_new_{i}"), F.lit(preset.NEW_EFFECT_COOLDOWN)).otherwise(F.col(cool)),
-        })
-        powers = by_id.select(F.col("spell_id").alias(sid), F.col("power").alias(f"_pow_{i}"))
-        out = out.join(powers, sid, "left")
-        u = uniform_between(keyed_uniform(seed, f"rate:{i}", *keys), preset.RATE_LO, preset.RATE_WIDTH)
-        out = out.withColumn(
-            rate,
-            F.when(F.col(rate) == F.lit(preset.RATE_MARKER), F.try_divide(u, F.col(f"_pow_{i}").cast("double")))
-            .otherwise(F.col(rate)))
-        out = out.drop(f"_new_{i}", f"_pick_{i}", f"_pid_{i}", f"_pow_{i}")
+        sid = f"spellid_{i}"
+        out = out.withColumn(f"_new_{i}", F.coalesce((F.col(sid) == 0) & (F.col(f"flag_{i}") == 1), F.lit(False)))
+        out = random_pick(out, numbered, size, seed, keys, f"pick:{i}", f"_pid_{i}")
+        out = fill_empty_slots(out, i, f"_new_{i}", f"_pid_{i}")
+        out = resolve_rates(out, numbered, i, seed, keys)
+        out = out.drop(f"_new_{i}", f"_pid_{i}")
     return out
 
 

@@ -45,3 +45,9 @@ def update_where(df: DataFrame, assignments: dict, cond=None) -> DataFrame:
     if cond is None:
         return df.withColumns(assignments)
     return df.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in assignments.items()})
+
+
+def split_by(df: DataFrame, cond) -> tuple[DataFrame, DataFrame]:
+    """Rows where ``cond`` holds, and all other rows (including those where it is NULL)."""
+    hit = F.coalesce(cond, F.lit(False))
+    return df.filter(hit), df.filter(~hit)

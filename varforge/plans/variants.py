@@ -16,7 +16,7 @@ from varforge import preset
 from varforge.operators.effects import (assign_slot_effects, bernoulli_flags, ratio_to_group_max,
                                         with_dps, with_threshold)
 from varforge.operators.keys import assign_variant_keys, lineage_of, rekey
-from varforge.operators.perturb import fill_with_probability, jitter_columns
+from varforge.operators.perturb import fill_with_probability, jitter_columns, split_by
 from varforge.functions.draws import keyed_uniform_sql
 from varforge.operators.scope import CANDIDATES_SQL, ELIGIBLE_SQL, PRESET_RULE, ScopeRule, candidates, scope_filter
 
@@ -91,7 +91,7 @@ def publish_variants(catalog: DataFrame, lineage: DataFrame, variants: DataFrame
                      enriched_weapons: DataFrame) -> DataFrame:
     """New catalog version: the reset catalog plus all variants, weapons with their effects."""
     cols = catalog.columns
-    others = variants.filter(~F.coalesce(F.col("class") == preset.CLASS_WEAPON, F.lit(False)))
+    _, others = split_by(variants, F.col("class") == preset.CLASS_WEAPON)
     return (reset_variants(catalog, lineage).select(*cols)
             .unionByName(variants_as_catalog(others, cols))
             .unionByName(variants_as_catalog(enriched_weapons, cols)))
