@@ -22,3 +22,20 @@ def salted_join(big: DataFrame, small: DataFrame, on, how: str = "left", buckets
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
     salted_small = salted_small.select(*keys, "_salt", *[c for c in small.columns if c not in keys])
     return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
+
+
+def bounded_rows(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; counts no further than ``limit + 1``."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_or_salted_join(big: DataFrame, small: DataFrame, on, how: str = "left", limit: int = 2_000_000,
+                             buckets: int = 16, salt_from=None) -> DataFrame:
+    """Broadcast ``small`` when a bounded count shows at most ``limit`` rows, else use :func:`salted_join`.
+
+    For joins that adaptive execution cannot re-plan, such as stream-static
+    joins inside a micro-batch.
+    """
+    if bounded_rows(small, limit):
+        return big.join(F.broadcast(small), on, how)
+    return salted_join(big, small, on, how, buckets, salt_from)

@@ -21,7 +21,7 @@ from varforge import preset
 from varforge.functions.draws import keyed_uniform, uniform_int
 from varforge.functions.epochs import arrived_before_close, epoch_end_micros, epoch_of, whole_lag_seconds
 from varforge.functions.text import normalise_label
-from varforge.operators.joins import salted_join
+from varforge.operators.joins import broadcast_or_salted_join
 from varforge.operators.remap import hit_probability, lineage_lookup, lookup_value
 from varforge.plans.drop_reports import CLOSE_US_SQL, DEDUP_DROPS_SQL, EPOCH_SQL, FIRST_WITH_EPOCH_SQL
 from varforge.plans.reroll import LOOKUP_SQL
@@ -222,15 +222,17 @@ def remap_drops(drops: DataFrame, loot: DataFrame, lineage: DataFrame, seed,
     Works on a stream or a batch with the same result. The draw of a drop is
     the re-roll's draw of its loot row (table, source entry, item, epoch), so
     no state is kept; the loot keys and the lineage are static join sides. The
-    loot-key join is salted and drops that need no lookup get a spread
-    non-matching key, so a popular source or item does not load one task.
+    loot keys are broadcast when a bounded count shows they are small, and
+    joined with salt otherwise; drops that need no lookup get a spread
+    non-matching key. A popular source or item therefore never loads one task.
     """
     label = normalise_label(F.col("source_type"))
     table = F.when(label.isin(*preset.LOOT_TABLES), label)
     rows = drops.withColumn("epoch", epoch_of(F.col("ts"))).withColumn("_table", table)
     keys = (loot.select(F.col("loot_table").alias("_table"), F.col("entry").alias("source_entry"), "item")
             .distinct().withColumn("_has_row", F.lit(True)))
-    rows = salted_join(rows, keys, ["_table", "source_entry", "item"], "left", salt_from=["event_id", "ingest_ts"])
+    rows = broadcast_or_salted_join(rows, keys, ["_table", "source_entry", "item"], "left",
+                                    salt_from=["event_id", "ingest_ts"])
     key = [F.col("_table"), F.col("source_entry"), F.col("item"), F.col("epoch")]
     hit = keyed_uniform(seed, "reroll:hit", *key) < F.lit(hit_probability(passes))
     value = uniform_int(keyed_uniform(seed, "reroll:value", *key), preset.REROLL_VALUE_LO, preset.REROLL_VALUE_HI)
