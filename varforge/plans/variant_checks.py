@@ -25,16 +25,24 @@ def variants_with_originals(catalog: DataFrame, lineage: DataFrame, seed, cols)
 
 
 def variant_factor_summary(catalog: DataFrame, lineage: DataFrame, seed) -> DataFrame:
-    """Per jittered column: variants with an original above 0, and the variant/original ratios."""
+    """Per jittered column: variants with an original above 0, and the variant/original ratios.
+
+    Every jittered column has a row; one with no positive original has n 0 and
+    NULL ratios.
+    """
     rows = variants_with_originals(catalog, lineage, seed, preset.JITTER_COLUMNS)
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                F.col(c).cast("double").alias("v"),
                                F.col(f"orig_{c}").cast("double").alias("o")) for c in preset.JITTER_COLUMNS])
     long = rows.select(F.inline(pairs)).filter(F.col("o").isNotNull() & (F.col("o") > 0))
     ratio = F.col("v") / F.col("o")
-    return long.groupBy("column_name").agg(
+    stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.avg(ratio).alias("mean_ratio"),
         F.min(ratio).alias("min_ratio"), F.max(ratio).alias("max_ratio"))
+    names = catalog.sparkSession.createDataFrame([(c,) for c in preset.JITTER_COLUMNS], "column_name STRING")
+    return (names.join(F.broadcast(stats), "column_name", "left")
+            .select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+                    "mean_ratio", "min_ratio", "max_ratio"))
 
 
 def socket_fill_rates(catalog: DataFrame, lineage: DataFrame, seed) -> DataFrame:
@@ -47,10 +55,13 @@ def socket_fill_rates(catalog: DataFrame, lineage: DataFrame, seed) -> DataFrame
     long = rows.select(F.inline(pairs))
     is_open = F.col("o").isNull() | (F.col("o") <= 0)
     same = F.col("v").eqNullSafe(F.col("o"))
-    return long.groupBy(F.col("slot").cast("int").alias("slot")).agg(
+    stats = long.groupBy(F.col("slot").cast("int").alias("slot")).agg(
         F.count(F.when(is_open, 1)).alias("open"),
         F.count(F.when(is_open & (F.col("v") == F.col("fill")), 1)).alias("filled"),
         F.count(F.when(is_open & ~same & ~F.coalesce(F.col("v") == F.col("fill"), F.lit(False)), 1)).alias("other"))
+    slots = catalog.sparkSession.range(1, len(cols) + 1).select(F.col("id").cast("int").alias("slot"))
+    return slots.join(F.broadcast(stats), "slot", "left").select(
+        "slot", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("open", "filled", "other")])
 
 
 def enriched_with_original_slots(variants: DataFrame, pool: DataFrame, seed) -> DataFrame:
@@ -104,7 +115,7 @@ FROM ({_WITH_ORIGINALS}) WHERE class = 2 AND dmg_min1 > dmg_max1
 VARIANT_FACTOR_SUMMARY_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) AS n, avg(CAST({c} AS DOUBLE) / orig_{c}) AS mean_ratio, "
     f"min(CAST({c} AS DOUBLE) / orig_{c}) AS min_ratio, max(CAST({c} AS DOUBLE) / orig_{c}) AS max_ratio "
-    f"FROM ({_WITH_ORIGINALS}) WHERE orig_{c} > 0 HAVING count(*) > 0"
+    f"FROM ({_WITH_ORIGINALS}) WHERE orig_{c} > 0"
     for c in preset.JITTER_COLUMNS)
 
 SOCKET_FILL_RATES_SQL = " UNION ALL ".join(
