@@ -78,3 +78,16 @@ def test_remap_stream_equals_batch(spark, sf0001):
     out = streams.remap_drop_stream(spark, sf0001)
     batch = remap_drops(drops(spark, sf0001), loot_tables(spark, sf0001), lineage(spark, sf0001), 42)
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_validation_resumes_exactly_once(spark, sf0001):
+    staging, files = _split_source(spark, sf0001, parts=3)
+    landing = os.path.join(staging, "landing")
+    run = os.path.join(staging, "run")
+    _land(files[:1], landing)
+    streams.stream_drop_validation(spark, sf0001, run_dir=run, source=landing)
+    _land(files[1:], landing)
+    out = streams.stream_drop_validation(spark, sf0001, run_dir=run, source=landing, max_files_per_trigger=1)
+    assert out.count() == drops(spark, sf0001).count()
+    assert out.select("event_id", "ingest_ts").distinct().count() == \
+        drops(spark, sf0001).select("event_id", "ingest_ts").distinct().count()

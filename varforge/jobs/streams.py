@@ -37,13 +37,16 @@ def stream_drop_archive(spark: SparkSession, data_dir: str, run_dir: str | None
 
 def stream_drop_validation(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                            source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Clean drops with a normalised source type, and invalid drops with a reason, in two tables."""
+    """Clean drops with a normalised source type, and invalid drops with a reason, in two tables.
+
+    The stream is read once; each micro-batch is split into both tables.
+    """
     run = _run(spark, "stream_drop_validation", run_dir)
     checked = S.validate_drops(S.read_drop_stream(spark, source or _source(data_dir), max_files_per_trigger))
-    S.run_available(checked.filter("valid"), f"{run}/clean", f"{run}/_checkpoints/clean")
-    S.run_available(checked.filter(~F.col("valid")), f"{run}/quarantine", f"{run}/_checkpoints/quarantine")
-    clean = spark.read.schema(checked.schema).parquet(f"{run}/clean")
-    bad = spark.read.schema(checked.schema).parquet(f"{run}/quarantine")
+    S.run_split(checked, {f"{run}/clean": F.col("valid"), f"{run}/quarantine": ~F.col("valid")},
+                f"{run}/_checkpoints/validation")
+    clean = spark.read.schema(checked.schema).parquet(S.batch_files(f"{run}/clean"))
+    bad = spark.read.schema(checked.schema).parquet(S.batch_files(f"{run}/quarantine"))
     return clean.unionByName(bad)
 
 

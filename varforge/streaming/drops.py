@@ -188,13 +188,7 @@ def run_dedup(drops: DataFrame, sink: str, checkpoint: str):
     An attempt that failed before its rename leaves its staging folder unused.
     """
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        final = f"{sink}/batch_id={batch_id}"
-        if exists(spark, final):
-            return
-        staging = f"{sink}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
-        new_first_arrivals(updates).write.mode("errorifexists").parquet(staging)
-        rename(spark, staging, final)
+        publish_batch(new_first_arrivals(updates), sink, batch_id)
 
     q = (first_arrival_state(drops).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(write_batch)
@@ -205,6 +199,44 @@ def run_dedup(drops: DataFrame, sink: str, checkpoint: str):
     return q
 
 
+def publish_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``sink/batch_id=<n>`` once: staged, then renamed in one step.
+
+    A replayed batch whose folder is already published is skipped.
+    """
+    spark = df.sparkSession
+    final = f"{sink}/batch_id={batch_id}"
+    if exists(spark, final):
+        return
+    staging = f"{sink}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(staging)
+    rename(spark, staging, final)
+
+
+def run_split(df: DataFrame, sinks: dict, checkpoint: str):
+    """Process everything available now, writing each micro-batch to several sinks by filter.
+
+    ``sinks`` maps a sink folder to a boolean Column. The stream is read once;
+    each sink gets its rows of every batch through :func:`publish_batch`, so a
+    restart neither loses nor doubles rows in any sink.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        for sink, cond in sinks.items():
+            publish_batch(batch.filter(cond), sink, batch_id)
+
+    q = (df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return q
+
+
+def batch_files(sink: str) -> str:
+    """Glob of the published batch files of a sink written by :func:`publish_batch`."""
+    return f"{sink}/batch_id=*/*.parquet"
+
+
 def first_arrivals_path(sink: str) -> str:
     """Glob of the published batch files of a :func:`run_dedup` sink."""
     return f"{sink}/batch_id=*/*.parquet"
