@@ -58,9 +58,14 @@ def fan_out(df: DataFrame, n: int = preset.VARIANTS, value_col: str = "value") -
     return df.withColumn(value_col, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
 
 
+def max_key(df: DataFrame, key: str = "entry") -> DataFrame:
+    """One row: the largest ``key`` (NULL for no rows), for use as a broadcast scalar."""
+    return df.agg(F.max(key).alias("max_key"))
+
+
 def key_stats(candidate_rows: DataFrame, eligible: DataFrame, key: str = "entry") -> DataFrame:
     """One row: ``max_key`` over candidates and ``base_count`` of eligible rows."""
-    m = candidate_rows.agg(F.max(key).alias("max_key"))
+    m = max_key(candidate_rows, key)
     c = eligible.agg(F.count(F.lit(1)).alias("base_count"))
     return m.crossJoin(c)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from varforge import preset
 from varforge.functions.text import contains_ci, starts_with_ci
+from varforge.operators.joins import delete_matching
 
 
 def _true(c: Column) -> Column:
@@ -79,7 +80,7 @@ PRESET_RULE = ScopeRule()
 def candidates(catalog: DataFrame, lineage: DataFrame) -> DataFrame:
     """Catalog rows that are not variants of an earlier run (anti join on the lineage keys)."""
     old = lineage.select(F.col("new_entry").alias("entry"))
-    return catalog.join(old, "entry", "left_anti")
+    return delete_matching(catalog, old, "entry")
 
 
 def scope_filter(df: DataFrame, rule: ScopeRule = PRESET_RULE) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from varforge import preset
 from varforge.operators.effects import (assign_slot_effects, bernoulli_flags, ratio_to_group_max,
                                         with_dps, with_threshold)
+from varforge.operators.joins import delete_matching
 from varforge.operators.keys import assign_variant_keys, lineage_of, rekey
 from varforge.operators.perturb import fill_with_probability, jitter_columns, split_by
 from varforge.functions.draws import keyed_uniform_sql
@@ -84,7 +85,7 @@ def effects_table(enriched: DataFrame) -> DataFrame:
 
 def reset_variants(catalog: DataFrame, lineage: DataFrame) -> DataFrame:
     """The catalog without any row listed as a variant in ``lineage``."""
-    return catalog.join(lineage.select(F.col("new_entry").alias("entry")), "entry", "left_anti")
+    return delete_matching(catalog, lineage.select(F.col("new_entry").alias("entry")), "entry")
 
 
 def publish_variants(catalog: DataFrame, lineage: DataFrame, variants: DataFrame,
