@@ -154,3 +154,20 @@ def test_weapon_effect_summary_matches_rows(spark, sf001):
         assert got[k].slots == len(items) and got[k].weapons == len({e for e, _ in items})
         if rates:
             assert abs(got[k].mean_rate - sum(rates) / len(rates)) < 1e-9
+
+
+def test_variant_stat_drift_matches_rows(spark, sf001):
+    from varforge.plans.variant_checks import variant_stat_drift, variants_with_originals
+    rows = variants_with_originals(T.catalog(spark, sf001), T.lineage(spark, sf001), 42, preset.JITTER_COLUMNS).collect()
+    expect = {}
+    for r in rows:
+        for c in preset.JITTER_COLUMNS:
+            o = getattr(r, f"orig_{c}")
+            if o is not None and o > 0:
+                expect.setdefault((r.entry, c), []).append(getattr(r, c) / o)
+    got = {(r.entry, r.column_name): r for r in variant_stat_drift(T.catalog(spark, sf001), T.lineage(spark, sf001), 42).collect()}
+    assert set(got) == set(expect)
+    for k, ratios in expect.items():
+        assert got[k].variants == len(ratios) == 50
+        assert abs(got[k].mean_ratio - sum(ratios) / len(ratios)) < 1e-9
+        assert abs(got[k].drift - (got[k].mean_ratio - 1.05)) < 1e-12

@@ -85,6 +85,11 @@ def variant_factor_summary(spark: SparkSession, data_dir: str, seed=SEED) -> Dat
     return VC.variant_factor_summary(T.catalog(spark, data_dir), T.lineage(spark, data_dir), seed)
 
 
+def variant_stat_drift(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
+    """Per original and jittered column, how far its variants' mean ratio drifts from 1.05."""
+    return VC.variant_stat_drift(T.catalog(spark, data_dir), T.lineage(spark, data_dir), seed)
+
+
 def socket_fill_rates(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
     """Fill rates of empty sockets per slot."""
     return VC.socket_fill_rates(T.catalog(spark, data_dir), T.lineage(spark, data_dir), seed)

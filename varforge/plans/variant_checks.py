@@ -139,3 +139,21 @@ def weapon_effect_summary(enriched: DataFrame) -> DataFrame:
     return slots.groupBy("subclass", "spell_id").agg(
         F.countDistinct("new_entry").alias("weapons"), F.count(F.lit(1)).alias("slots"),
         F.avg("rate").alias("mean_rate"))
+
+
+def variant_stat_drift(catalog: DataFrame, lineage: DataFrame, seed) -> DataFrame:
+    """Per original and jittered column: mean variant/original ratio over its variants, and its drift from 1.05.
+
+    Rounding to whole numbers moves the mean ratio of small integer stats away
+    from the factor's mean 1.05; ``drift`` shows by how much. Only originals
+    whose value is above 0 are reported.
+    """
+    rows = variants_with_originals(catalog, lineage, seed, preset.JITTER_COLUMNS)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"),
+                               F.col(f"orig_{c}").cast("double").alias("o")) for c in preset.JITTER_COLUMNS])
+    long = rows.select("entry", F.inline(pairs)).filter(F.col("o").isNotNull() & (F.col("o") > 0))
+    mean_factor = preset.JITTER_LO + preset.JITTER_WIDTH / 2
+    return (long.groupBy("entry", "column_name")
+            .agg(F.first("o").alias("original"), F.count(F.lit(1)).alias("variants"),
+                 F.avg(F.col("v") / F.col("o")).alias("mean_ratio"))
+            .withColumn("drift", F.col("mean_ratio") - F.lit(mean_factor)))
