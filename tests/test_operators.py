@@ -191,3 +191,12 @@ def test_scalar_lookup_null_and_error(spark):
     assert got == [(1, 10), (2, None)]
     with pytest.raises(ValueError):
         scalar_lookup(df, spark.createDataFrame([(1, 10), (1, 11)], "k INT, p INT"), "k", "p")
+
+
+def test_global_rank_when_range_bounds_are_sampled(spark):
+    keys = spark.range(0, 400_000).select(((F.col("id") * 7919) % 1_000_003).alias("entry")).repartition(7)
+    ranked = global_rank(keys, "entry", buckets=16)
+    check = ranked.withColumn("ok", F.col("rank") == F.row_number().over(
+        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("entry")))
+    assert check.filter(~F.col("ok")).count() == 0
+    assert ranked.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank")).first() == (400_000, 1, 400_000)

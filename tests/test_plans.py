@@ -26,7 +26,7 @@ def test_variant_expansion_is_narrow(spark, sf001):
     plan = _plan(V.generate_variants(T.catalog(spark, sf001), T.lineage(spark, sf001), 1))
     head = plan.split("Generate")[0]
     assert "Exchange" not in head
-    assert "rangepartitioning(entry" in plan
+    assert "Scan ExistingRDD" in plan
     assert "Window [row_number()" not in plan
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varforge import preset
+from varforge.session import ensure_checkpoint_dir
 
 
 def global_rank(df: DataFrame, key: str, rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
@@ -28,9 +29,13 @@ def global_rank(df: DataFrame, key: str, rank_col: str = "rank", buckets: int |
     the shuffle partition count) and sorted within each. The id from
     ``monotonically_increasing_id`` then holds the range number in its upper
     bits and the row's position within the range in its lower 33 bits; both
-    are deterministic because the keys are unique and sorted. The only global
-    step is a running sum over one row per range. The range partitioning has
-    an explicit partition count, so adaptive execution keeps it, and later
+    are deterministic because the keys are unique and sorted. The numbered
+    rows are checkpointed to the shared checkpoint folder: range bounds come
+    from a sample, and the range sizes must describe the same ranges the rows
+    were numbered in, which two separate exchanges would not guarantee. The
+    checkpoint also cuts the lineage for retried tasks. The only global step
+    is a running sum over one row per range. The range partitioning has an
+    explicit partition count, so adaptive execution keeps it, and later
     fan-outs inherit ``buckets`` partitions of even size.
     """
     spark = df.sparkSession
@@ -40,6 +45,8 @@ def global_rank(df: DataFrame, key: str, rank_col: str = "rank", buckets: int |
     numbered = (ranged.withColumn("_id", ident)
                 .withColumn("_range", F.shiftright(F.col("_id"), 33))
                 .withColumn("_local", F.col("_id") - F.shiftleft(F.col("_range"), 33) + F.lit(1)))
+    ensure_checkpoint_dir(spark)
+    numbered = numbered.checkpoint(eager=True)
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
