@@ -200,3 +200,11 @@ def test_global_rank_when_range_bounds_are_sampled(spark):
         __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("entry")))
     assert check.filter(~F.col("ok")).count() == 0
     assert ranked.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank")).first() == (400_000, 1, 400_000)
+
+
+def test_variant_partition_sizing():
+    from varforge.operators.keys import variant_partitions
+    assert variant_partitions(20, 50, 200) == 20
+    assert variant_partitions(0, 50, 200) == 1
+    assert variant_partitions(10_000_000, 50, 2000) == 2000
+    assert variant_partitions(100_000_000, 50, 2000) == 5000

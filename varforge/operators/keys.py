@@ -77,14 +77,30 @@ def key_stats(candidate_rows: DataFrame, eligible: DataFrame, key: str = "entry"
     return m.crossJoin(c)
 
 
+def variant_partitions(base_rows: int, n: int, default: int, rows_per_partition: int = 1_000_000) -> int:
+    """Ranges for ranking ``base_rows`` rows that each fan out to ``n`` variants.
+
+    Enough ranges that a range's variants stay near ``rows_per_partition``
+    rows, at least the shuffle default, and never more ranges than base rows.
+    """
+    needed = -(-base_rows * n // rows_per_partition)
+    return max(1, needed, min(default, base_rows))
+
+
 def assign_variant_keys(eligible: DataFrame, candidate_rows: DataFrame, n: int = preset.VARIANTS,
                         key: str = "entry", new_key: str = "new_entry",
-                        buckets: int | None = None) -> DataFrame:
+                        buckets: int | None = None, rows_per_partition: int = 1_000_000) -> DataFrame:
     """Fan eligible rows out to ``n`` variants and give each a dense new key.
 
     ``stats`` is a single aggregated row, so its broadcast has a fixed size.
+    Unless ``buckets`` is given, the eligible rows are counted first and the
+    ranking ranges are sized by :func:`variant_partitions`, because each range
+    becomes one partition of the expanded variants.
     """
     stats = key_stats(candidate_rows, eligible, key)
+    if buckets is None:
+        default = int(eligible.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = variant_partitions(eligible.count(), n, default, rows_per_partition)
     ranked = global_rank(eligible, key, "_rank", buckets)
     expanded = fan_out(ranked.crossJoin(F.broadcast(stats)), n)
     return (expanded
