@@ -36,12 +36,14 @@ def approx_distinct_characters_per_item(drops: DataFrame, rsd: float = 0.01, exa
 
     A HyperLogLog estimate is computed per item with partial aggregation. Items
     whose estimate is below ``exact_below`` are then counted exactly, over their
-    own rows only, so small counts carry no estimation error.
+    own rows only, so small counts carry no estimation error. The selection of
+    those rows is a salted semi join, so a popular item is not shuffled to one
+    task only to be dropped there.
     """
     rows = drops.filter(F.col("item").isNotNull() & F.col("character_guid").isNotNull()).select("item", "character_guid")
     est = rows.groupBy("item").agg(F.approx_count_distinct("character_guid", rsd).alias("_est"))
     small = est.filter(F.col("_est") < exact_below).select("item")
-    exact = (rows.join(small, "item", "left_semi").distinct()
+    exact = (salted_join(rows, small, "item", "left_semi").distinct()
              .groupBy("item").agg(F.count(F.lit(1)).alias("_exact")))
     return (est.join(exact, "item", "left")
             .select("item", F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("characters_est")))
