@@ -105,13 +105,14 @@ def character_variant_collection(drops: DataFrame, lineage: DataFrame) -> DataFr
 def first_drop_per_variant(drops: DataFrame, lineage: DataFrame) -> DataFrame:
     """Per variant that dropped: its first drop time, event and character, and its event count.
 
-    Drops are aggregated per item before the lineage join, so no item's rows
-    are shuffled to one task.
+    Drops of variants are selected with a salted semi join and aggregated per
+    item before the lineage join, so no item's rows are shuffled to one task.
     """
     look = lineage.groupBy(F.col("new_entry").alias("item")).agg(
         F.min(F.struct("entry", "value")).alias("_l"))
     variant_items = look.select("item")
-    rows = drops.filter(F.col("item").isNotNull()).join(variant_items, "item", "left_semi")
+    rows = salted_join(drops.filter(F.col("item").isNotNull()), variant_items, "item", "left_semi",
+                       salt_from=["event_id", "ingest_ts"])
     first = F.min(F.struct("ts", "event_id", "character_guid"))
     per_item = rows.groupBy("item").agg(first.alias("_f"), F.countDistinct("event_id").alias("drops"))
     out = per_item.join(look, "item", "inner")
