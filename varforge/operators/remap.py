@@ -151,6 +151,7 @@ def literal_passes(loot: DataFrame, lineage: DataFrame, seed, epoch, passes: int
     rows = rows.withColumn("_value", F.element_at(F.col("_trail"), -1))
     rows = rows.withColumn("_found_pass", F.when(F.col("_value").isNotNull(),
                                                  F.size("_trail") + F.lit(first_pass - 1)))
+    rows = rows.withColumn("_value", lookup_value(F.col("_value"), ["loot_table", "entry"]))
     look = lineage_lookup(lineage).withColumnRenamed("item", "_orig")
     rows = rows.withColumn("_orig", F.col("original_item")).join(look, ["_orig", "_value"], "left")
     done = F.col("_new").isNotNull()
