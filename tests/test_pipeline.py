@@ -171,3 +171,14 @@ def test_variant_stat_drift_matches_rows(spark, sf001):
         assert got[k].variants == len(ratios) == 50
         assert abs(got[k].mean_ratio - sum(ratios) / len(ratios)) < 1e-9
         assert abs(got[k].drift - (got[k].mean_ratio - 1.05)) < 1e-12
+
+
+def test_full_refresh_rerun_into_same_folder(spark, sf0001, tmp_path):
+    from varforge.sources.store import VersionedTable
+    run = str(tmp_path / "refresh")
+    first = sorted(tuple(r) for r in variants.full_refresh_run(spark, sf0001, run_dir=run).collect())
+    catalog_a = VersionedTable(f"{run}/item_template").read(spark)
+    again = sorted(tuple(r) for r in variants.full_refresh_run(spark, sf0001, run_dir=run).collect())
+    catalog_b = VersionedTable(f"{run}/item_template").read(spark)
+    assert first == again
+    assert catalog_a.exceptAll(catalog_b).count() == 0 and catalog_b.exceptAll(catalog_a).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def _run_version(seed, epoch=None) -> str:
     return f"seed{seed}" if epoch is None else f"seed{seed}-epoch{epoch}"
 
 
+def _work(run: str, name: str) -> str:
+    """A new work-table path inside ``run``; every attempt gets its own."""
+    return f"{run}/work/{name}-{uuid.uuid4().hex[:8]}"
+
+
 def generate_variants(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
     """Fifty perturbed copies of every eligible item with dense keys and lineage.
 
@@ -31,7 +38,7 @@ def generate_variants(spark: SparkSession, data_dir: str, seed=SEED) -> DataFram
     """
     run = new_run_dir(spark, "generate_variants")
     catalog = T.catalog(spark, data_dir)
-    wide = materialize(V.generate_variants(catalog, T.lineage(spark, data_dir), seed), f"{run}/work/variants")
+    wide = materialize(V.generate_variants(catalog, T.lineage(spark, data_dir), seed), _work(run, "variants"))
     VersionedTable(f"{run}/variable_loot_ref").write(V.variant_lineage(wide), _run_version(seed))
     VersionedTable(f"{run}/variants").write(V.variants_as_catalog(wide, catalog.columns), _run_version(seed))
     return wide.select(*V.GENERATED_COLUMNS)
@@ -48,7 +55,7 @@ def plan_variant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _enriched(spark: SparkSession, data_dir: str, seed, run: str, keep_slots: bool = False) -> DataFrame:
     variants = materialize(V.generate_variants(T.catalog(spark, data_dir), T.lineage(spark, data_dir), seed),
-                           f"{run}/work/variants")
+                           _work(run, "variants"))
     pool = T.effect_pool(spark, data_dir)
     if keep_slots:
         return VC.enriched_with_original_slots(variants, pool, seed)
@@ -112,7 +119,7 @@ def publish(spark: SparkSession, data_dir: str, seed, run: str) -> tuple[DataFra
     old_lineage = T.lineage(spark, data_dir)
     pool = T.effect_pool(spark, data_dir)
     indexed_pool(pool)
-    variants = materialize(V.generate_variants(catalog, old_lineage, seed), f"{run}/work/variants")
+    variants = materialize(V.generate_variants(catalog, old_lineage, seed), _work(run, "variants"))
     lineage_table = VersionedTable(f"{run}/variable_loot_ref")
     lineage_table.write(V.variant_lineage(variants), _run_version(seed))
     enriched = V.assign_effects(variants, pool, seed)
@@ -152,13 +159,17 @@ def reset_roundtrip_check(spark: SparkSession, data_dir: str, seed=SEED) -> Data
     return CR.row_differences(a, b.select(*a.columns))
 
 
-def full_refresh_run(spark: SparkSession, data_dir: str, seed=SEED, epoch=EPOCH) -> DataFrame:
+def full_refresh_run(spark: SparkSession, data_dir: str, seed=SEED, epoch=EPOCH,
+                     run_dir: str | None = None) -> DataFrame:
     """Reset, generate, assign effects, publish and re-roll; rows written per table.
 
     The loot tables are re-rolled against the new lineage, each from its
-    snapshot (the given loot tables), and stored as the epoch's version.
+    snapshot (the given loot tables), and stored as the epoch's version. The
+    inputs are never modified, so after a failure the job can be run again,
+    also into the same ``run_dir``: it resets from the same inputs and
+    publishes new versions with identical content.
     """
-    run = new_run_dir(spark, "full_refresh_run")
+    run = run_dir or new_run_dir(spark, "full_refresh_run")
     new_catalog, new_lineage = publish(spark, data_dir, seed, run)
     snapshot = T.loot_tables(spark, data_dir)
     counts = [("item_template", new_catalog.count()), ("variable_loot_ref", new_lineage.count())]
