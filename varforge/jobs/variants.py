@@ -118,11 +118,11 @@ def publish(spark: SparkSession, data_dir: str, seed, run: str) -> tuple[DataFra
     catalog = T.catalog(spark, data_dir)
     old_lineage = T.lineage(spark, data_dir)
     pool = T.effect_pool(spark, data_dir)
-    indexed_pool(pool)
+    checked = indexed_pool(pool)
     variants = materialize(V.generate_variants(catalog, old_lineage, seed), _work(run, "variants"))
     lineage_table = VersionedTable(f"{run}/variable_loot_ref")
     lineage_table.write(V.variant_lineage(variants), _run_version(seed))
-    enriched = V.assign_effects(variants, pool, seed)
+    enriched = V.assign_effects(variants, pool, seed, indexed=checked)
     catalog_table = VersionedTable(f"{run}/item_template")
     catalog_table.write(V.publish_variants(catalog, old_lineage, variants, enriched), _run_version(seed))
     return catalog_table.read(spark), lineage_table.read(spark)

@@ -146,15 +146,17 @@ def resolve_rates(df: DataFrame, numbered_pool: DataFrame, slot: int, seed, keys
 
 
 def assign_slot_effects(weapons: DataFrame, pool: DataFrame, seed, keys,
-                        n: int = preset.EFFECT_SLOTS) -> DataFrame:
+                        n: int = preset.EFFECT_SLOTS, indexed: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Fill flagged empty slots with random pool effects and resolve marker rates.
 
     A slot whose id is 0 and whose flag is 1 gets a uniformly drawn pool effect,
     trigger 2, cooldown 100 and rate u / power with u uniform on [1, 4). Any
     other slot keeps its four fields, except that a rate equal to the marker 99
     becomes u / power of its spell, NULL when the spell is not in the pool.
+    ``indexed`` passes the result of :func:`indexed_pool` when the pool was
+    already checked.
     """
-    numbered, size = indexed_pool(pool)
+    numbered, size = indexed or indexed_pool(pool)
     out = weapons
     for i in range(1, n + 1):
         sid = f"spellid_{i}"

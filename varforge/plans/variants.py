@@ -64,18 +64,19 @@ def variants_as_catalog(variants: DataFrame, catalog_columns) -> DataFrame:
     return rekey(variants).select(*catalog_columns)
 
 
-def assign_effects(variants: DataFrame, pool: DataFrame, seed) -> DataFrame:
+def assign_effects(variants: DataFrame, pool: DataFrame, seed, indexed=None) -> DataFrame:
     """Weapon variants with thresholds, flags and effect slots; catalog columns kept.
 
     ``variants`` is the output of :func:`generate_variants`. The subclass
     maximum covers all variants given, of any class; only weapons are returned.
     The slot fields are set on each weapon's own row, keyed by its entry, so no
-    self-join is needed to merge them.
+    self-join is needed to merge them. ``indexed`` is an already checked and
+    numbered pool (see :func:`varforge.operators.effects.indexed_pool`).
     """
     scored = ratio_to_group_max(with_dps(variants), "subclass", "dps", "group_max")
     weapons = scored.filter(F.col("class") == preset.CLASS_WEAPON)
     flagged = bernoulli_flags(with_threshold(weapons), seed, VARIANT_KEY)
-    return assign_slot_effects(flagged, pool, seed, VARIANT_KEY).drop("dps", "group_max")
+    return assign_slot_effects(flagged, pool, seed, VARIANT_KEY, indexed=indexed).drop("dps", "group_max")
 
 
 def effects_table(enriched: DataFrame) -> DataFrame:
