@@ -39,6 +39,8 @@ CASES = {
     "snapshot_loot_tables": (loot.snapshot_loot_tables, LR.SNAPSHOT_LOOT_TABLES_SQL),
     "restore_loot_tables": (loot.restore_loot_tables, LR.RESTORE_LOOT_TABLES_SQL),
     "daily_reroll": (loot.daily_reroll, RR.DAILY_REROLL_SQL),
+    "single_remap_pass": (loot.single_remap_pass, RR.SINGLE_REMAP_PASS_SQL),
+    "iterative_remap_passes": (loot.iterative_remap_passes, RR.ITERATIVE_REMAP_PASSES_SQL),
     "reroll_epochs": (loot.reroll_epochs, RR.REROLL_EPOCHS_SQL),
     "remap_hit_rate": (loot.remap_hit_rate, RR.REMAP_HIT_RATE_SQL),
     "variant_choice_uniformity": (loot.variant_choice_uniformity, RR.VARIANT_CHOICE_UNIFORMITY_SQL),

@@ -138,3 +138,37 @@ JOIN ka ON ka.loot_table = s.loot_table AND ka.entry = s.entry AND ka.original_i
 JOIN kb ON kb.loot_table = s.loot_table AND kb.entry = s.entry AND kb.original_item = s.item
 WHERE ka.item <> kb.item
 """
+
+
+def literal_passes_sql(seed, epoch: int, passes: int) -> str:
+    """SQL of :func:`literal_passes` over both loot tables: per-pair draws, first matching pass."""
+    key = ("loot_table", "entry", "original_item", str(epoch))
+    choices = []
+    for j in range(1, passes + 1):
+        pair = keyed_uniform_sql(seed, "pass:pair", *key, str(j), "v")
+        matches = f"list_filter(range(1, 50), lambda v: CAST(floor({pair} * 49) AS INTEGER) + 1 = v)"
+        pick = keyed_uniform_sql(seed, "pass:choice", *key, str(j))
+        choices.append(f"list_extract({matches}, CAST(floor({pick} * len({matches})) AS INTEGER) + 1)")
+    first_pass = "COALESCE(" + ", ".join(f"CASE WHEN c{j} IS NOT NULL THEN {j} END" for j in range(1, passes + 1)) + ")"
+    chosen = "COALESCE(" + ", ".join(f"c{j}" for j in range(1, passes + 1)) + ")"
+    cols = ", ".join(f"{c} AS c{j}" for j, c in enumerate(choices, start=1))
+    return f"""
+WITH base AS (SELECT loot_table, entry, item AS original_item FROM ({LOOT_SQL})),
+     elig AS (SELECT *, original_item IN (SELECT entry FROM variable_loot_ref) AS eligible FROM base),
+     drawn AS (SELECT *, {cols} FROM elig WHERE eligible),
+     firsts AS (SELECT loot_table, entry, original_item, {first_pass} AS p, {chosen} AS v FROM drawn),
+     picked AS (SELECT DISTINCT f.*, k.new_entry FROM firsts f
+                LEFT JOIN ({LOOKUP_SQL}) k ON k.item = f.original_item AND k.value = f.v)
+SELECT b.loot_table, b.entry, b.original_item, COALESCE(p.new_entry, b.original_item) AS item,
+       CAST(CASE WHEN p.new_entry IS NOT NULL THEN p.p END AS INTEGER) AS pass_no
+FROM base b LEFT JOIN picked p
+  ON p.loot_table = b.loot_table AND p.entry = b.entry AND p.original_item = b.original_item
+"""
+
+
+ITERATIVE_REMAP_PASSES_SQL = literal_passes_sql(preset.DEFAULT_SEED, preset.DEFAULT_EPOCH, preset.REROLL_PASSES)
+
+SINGLE_REMAP_PASS_SQL = f"""
+SELECT loot_table, entry, original_item, item, pass_no IS NOT NULL AS matched
+FROM ({literal_passes_sql(preset.DEFAULT_SEED, preset.DEFAULT_EPOCH, 1)})
+"""
