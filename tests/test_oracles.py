@@ -41,6 +41,7 @@ CASES = {
     "daily_reroll": (loot.daily_reroll, RR.DAILY_REROLL_SQL),
     "single_remap_pass": (loot.single_remap_pass, RR.SINGLE_REMAP_PASS_SQL),
     "iterative_remap_passes": (loot.iterative_remap_passes, RR.ITERATIVE_REMAP_PASSES_SQL),
+    "remap_until_settled": (loot.remap_until_settled, RR.REMAP_UNTIL_SETTLED_SQL),
     "reroll_epochs": (loot.reroll_epochs, RR.REROLL_EPOCHS_SQL),
     "remap_hit_rate": (loot.remap_hit_rate, RR.REMAP_HIT_RATE_SQL),
     "variant_choice_uniformity": (loot.variant_choice_uniformity, RR.VARIANT_CHOICE_UNIFORMITY_SQL),

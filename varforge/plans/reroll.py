@@ -172,3 +172,6 @@ SINGLE_REMAP_PASS_SQL = f"""
 SELECT loot_table, entry, original_item, item, pass_no IS NOT NULL AS matched
 FROM ({literal_passes_sql(preset.DEFAULT_SEED, preset.DEFAULT_EPOCH, 1)})
 """
+
+# A row still unmatched after 64 passes has probability 0.3642 ** 64, below 1e-28.
+REMAP_UNTIL_SETTLED_SQL = literal_passes_sql(preset.DEFAULT_SEED, preset.DEFAULT_EPOCH, 64)
