@@ -33,6 +33,12 @@ CASES = {
     "generate_variants": (variants.generate_variants, V.GENERATE_VARIANTS_SQL),
     "reset_variants": (variants.reset_variants, V.RESET_VARIANTS_SQL),
     "assign_effects": (variants.assign_effects, V.ASSIGN_EFFECTS_SQL),
+    "effect_flag_rates": (variants.effect_flag_rates, VC.EFFECT_FLAG_RATES_SQL),
+    "weapon_effect_summary": (variants.weapon_effect_summary, VC.WEAPON_EFFECT_SUMMARY_SQL),
+    "variant_stat_drift": (variants.variant_stat_drift, VC.VARIANT_STAT_DRIFT_SQL),
+    "full_refresh_run": (variants.full_refresh_run, V.FULL_REFRESH_RUN_SQL),
+    "reset_roundtrip_check": (variants.reset_roundtrip_check, V.RESET_ROUNDTRIP_CHECK_SQL),
+    "reroll_catalog_consistency": (loot.reroll_catalog_consistency, RR.REROLL_CATALOG_CONSISTENCY_SQL),
     "inverted_damage_variants": (variants.inverted_damage_variants, VC.INVERTED_DAMAGE_VARIANTS_SQL),
     "variant_factor_summary": (variants.variant_factor_summary, VC.VARIANT_FACTOR_SUMMARY_SQL),
     "socket_fill_rates": (variants.socket_fill_rates, VC.SOCKET_FILL_RATES_SQL),

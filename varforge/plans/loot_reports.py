@@ -171,3 +171,4 @@ def reroll_catalog_consistency(rerolled: DataFrame, catalog: DataFrame) -> DataF
     return bad.groupBy("loot_table", "entry", "original_item", "item").agg(F.count(F.lit(1)).alias("copies"))
 
 
+

@@ -175,3 +175,9 @@ FROM ({literal_passes_sql(preset.DEFAULT_SEED, preset.DEFAULT_EPOCH, 1)})
 
 # A row still unmatched after 64 passes has probability 0.3642 ** 64, below 1e-28.
 REMAP_UNTIL_SETTLED_SQL = literal_passes_sql(preset.DEFAULT_SEED, preset.DEFAULT_EPOCH, 64)
+
+REROLL_CATALOG_CONSISTENCY_SQL = f"""
+SELECT loot_table, entry, original_item, item, count(*) AS copies FROM ({DAILY_REROLL_SQL}) r
+WHERE item NOT IN (SELECT entry FROM item_template) AND original_item IN (SELECT entry FROM item_template)
+GROUP BY loot_table, entry, original_item, item
+"""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varforge import preset
-from varforge.plans.variants import GENERATE_VARIANTS_SQL, VARIANT_KEY, assign_effects, plan_variant_keys
+from varforge.plans.variants import (ASSIGN_EFFECTS_SQL, GENERATE_VARIANTS_SQL, VARIANT_KEY, assign_effects,
+                                     plan_variant_keys)
 from varforge.operators.perturb import fill_with_probability, jitter_columns
 
 SLOTS = range(1, preset.EFFECT_SLOTS + 1)
@@ -157,3 +158,23 @@ def variant_stat_drift(catalog: DataFrame, lineage: DataFrame, seed) -> DataFram
             .agg(F.first("o").alias("original"), F.count(F.lit(1)).alias("variants"),
                  F.avg(F.col("v") / F.col("o")).alias("mean_ratio"))
             .withColumn("drift", F.col("mean_ratio") - F.lit(mean_factor)))
+
+EFFECT_FLAG_RATES_SQL = f"""
+SELECT subclass, count(*) AS weapons, count(*) FILTER (WHERE threshold IS NULL) AS null_threshold,
+       COALESCE(sum((1.0 - CAST(threshold AS DOUBLE)) * 5), 0.0) AS expected,
+       sum(flag_1 + flag_2 + flag_3 + flag_4 + flag_5) AS flags
+FROM ({ASSIGN_EFFECTS_SQL}) GROUP BY subclass
+"""
+
+WEAPON_EFFECT_SUMMARY_SQL = f"""
+SELECT subclass, spell_id, count(DISTINCT entry) AS weapons, count(*) AS slots, avg(rate) AS mean_rate FROM (
+  {" UNION ALL ".join(f"SELECT subclass, entry, spellid_{i} AS spell_id, spellppmrate_{i} AS rate FROM ({ASSIGN_EFFECTS_SQL})"
+                      for i in SLOTS)})
+WHERE spell_id IS NOT NULL AND spell_id <> 0 GROUP BY subclass, spell_id
+"""
+
+VARIANT_STAT_DRIFT_SQL = " UNION ALL ".join(
+    f"SELECT entry, '{c}' AS column_name, min(orig_{c}) AS original, count(*) AS variants, "
+    f"avg(CAST({c} AS DOUBLE) / orig_{c}) AS mean_ratio, avg(CAST({c} AS DOUBLE) / orig_{c}) - 1.05 AS drift "
+    f"FROM ({_WITH_ORIGINALS}) WHERE orig_{c} > 0 GROUP BY entry"
+    for c in preset.JITTER_COLUMNS)

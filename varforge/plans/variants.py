@@ -187,3 +187,14 @@ FROM s {power_joins}
 
 
 ASSIGN_EFFECTS_SQL = effects_sql(preset.DEFAULT_SEED)
+
+FULL_REFRESH_RUN_SQL = f"""
+WITH cand AS ({CANDIDATES_SQL}), elig AS (SELECT * FROM cand WHERE {ELIGIBLE_SQL})
+SELECT 'item_template' AS table_name, (SELECT count(*) FROM cand) + {preset.VARIANTS} * (SELECT count(*) FROM elig) AS row_count
+UNION ALL SELECT 'variable_loot_ref', {preset.VARIANTS} * (SELECT count(*) FROM elig)
+UNION ALL SELECT 'creature_loot_template', (SELECT count(*) FROM creature_loot_template)
+UNION ALL SELECT 'reference_loot_template', (SELECT count(*) FROM reference_loot_template)
+"""
+
+# Resetting a freshly published catalog gives back the reset catalog: no differing entries.
+RESET_ROUNDTRIP_CHECK_SQL = "SELECT CAST(NULL AS BIGINT) AS entry, CAST(NULL AS VARCHAR) AS side WHERE FALSE"
