@@ -34,6 +34,9 @@ CASES = {
     "reset_variants": (variants.reset_variants, V.RESET_VARIANTS_SQL),
     "assign_effects": (variants.assign_effects, V.ASSIGN_EFFECTS_SQL),
     "effect_flag_rates": (variants.effect_flag_rates, VC.EFFECT_FLAG_RATES_SQL),
+    "effect_pick_uniformity": (variants.effect_pick_uniformity, VC.EFFECT_PICK_UNIFORMITY_SQL),
+    "publish_variants": (variants.publish_variants, V.PUBLISH_VARIANTS_SQL),
+    "catalog_version_diff": (variants.catalog_version_diff, V.CATALOG_VERSION_DIFF_SQL),
     "weapon_effect_summary": (variants.weapon_effect_summary, VC.WEAPON_EFFECT_SUMMARY_SQL),
     "variant_stat_drift": (variants.variant_stat_drift, VC.VARIANT_STAT_DRIFT_SQL),
     "full_refresh_run": (variants.full_refresh_run, V.FULL_REFRESH_RUN_SQL),

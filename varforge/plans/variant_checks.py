@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varforge import preset
-from varforge.plans.variants import (ASSIGN_EFFECTS_SQL, GENERATE_VARIANTS_SQL, VARIANT_KEY, assign_effects,
-                                     plan_variant_keys)
+from varforge.plans.variants import (ASSIGN_EFFECTS_SQL, GENERATE_VARIANTS_SQL, PLANNED_KEYS_SQL, VARIANT_KEY,
+                                     assign_effects, plan_variant_keys)
 from varforge.operators.perturb import fill_with_probability, jitter_columns
 
 SLOTS = range(1, preset.EFFECT_SLOTS + 1)
@@ -178,3 +178,14 @@ VARIANT_STAT_DRIFT_SQL = " UNION ALL ".join(
     f"avg(CAST({c} AS DOUBLE) / orig_{c}) AS mean_ratio, avg(CAST({c} AS DOUBLE) / orig_{c}) - 1.05 AS drift "
     f"FROM ({_WITH_ORIGINALS}) WHERE orig_{c} > 0 GROUP BY entry"
     for c in preset.JITTER_COLUMNS)
+
+EFFECT_PICK_UNIFORMITY_SQL = f"""
+WITH e AS ({ASSIGN_EFFECTS_SQL}),
+     o AS (SELECT new_entry, {", ".join(f"spellid_{i} AS o{i}" for i in SLOTS)} FROM ({PLANNED_KEYS_SQL})),
+     j AS (SELECT e.*, {", ".join(f"o.o{i}" for i in SLOTS)} FROM e JOIN o ON o.new_entry = e.entry),
+     s AS ({" UNION ALL ".join(f"SELECT spellid_{i} AS spell_id, spellppmrate_{i} AS rate FROM j WHERE o{i} = 0 AND flag_{i} = 1"
+                               for i in SLOTS)}),
+     c AS (SELECT spell_id, count(*) AS picks, min(rate) AS min_rate, max(rate) AS max_rate FROM s GROUP BY spell_id)
+SELECT p.spell_id, p.power, COALESCE(c.picks, 0) AS picks, c.min_rate, c.max_rate
+FROM proc_spell p LEFT JOIN c ON c.spell_id = p.spell_id
+"""

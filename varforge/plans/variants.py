@@ -198,3 +198,32 @@ UNION ALL SELECT 'reference_loot_template', (SELECT count(*) FROM reference_loot
 
 # Resetting a freshly published catalog gives back the reset catalog: no differing entries.
 RESET_ROUNDTRIP_CHECK_SQL = "SELECT CAST(NULL AS BIGINT) AS entry, CAST(NULL AS VARCHAR) AS side WHERE FALSE"
+
+
+def published_catalog_sql(seed) -> str:
+    """SQL of :func:`publish_variants`: the reset catalog plus all variants in catalog shape."""
+    slot_cols = ", ".join(preset.ALL_SLOT_COLUMNS)
+    return f"""
+WITH g AS ({generated_rows_sql(seed)}), e AS ({effects_sql(seed)})
+SELECT * FROM ({CANDIDATES_SQL})
+UNION ALL BY NAME
+SELECT * EXCLUDE (value, entry, new_entry), new_entry AS entry FROM g WHERE NOT COALESCE(class = 2, FALSE)
+UNION ALL BY NAME
+SELECT g.* EXCLUDE (value, entry, new_entry, {slot_cols}), g.new_entry AS entry,
+       {", ".join("e." + c for c in preset.ALL_SLOT_COLUMNS)}
+FROM g JOIN e ON e.entry = g.new_entry WHERE g.class = 2
+"""
+
+
+PUBLISH_VARIANTS_SQL = published_catalog_sql(preset.DEFAULT_SEED)
+
+CATALOG_VERSION_DIFF_SQL = f"""
+WITH o AS (SELECT entry, class, t AS r FROM item_template t),
+     n AS (SELECT entry, class, t AS r FROM ({PUBLISH_VARIANTS_SQL}) t)
+SELECT COALESCE(o.class, n.class) AS class,
+       count(*) FILTER (WHERE n.entry IS NULL) AS removed,
+       count(*) FILTER (WHERE o.entry IS NULL) AS added,
+       count(*) FILTER (WHERE o.entry IS NOT NULL AND n.entry IS NOT NULL AND o.r IS DISTINCT FROM n.r) AS changed
+FROM o FULL OUTER JOIN n ON o.entry = n.entry
+GROUP BY 1
+"""
