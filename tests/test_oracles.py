@@ -35,6 +35,7 @@ CASES = {
     "assign_effects": (variants.assign_effects, V.ASSIGN_EFFECTS_SQL),
     "effect_flag_rates": (variants.effect_flag_rates, VC.EFFECT_FLAG_RATES_SQL),
     "effect_pick_uniformity": (variants.effect_pick_uniformity, VC.EFFECT_PICK_UNIFORMITY_SQL),
+    "effect_chance_calibration": (variants.effect_chance_calibration, VC.EFFECT_CHANCE_CALIBRATION_SQL),
     "publish_variants": (variants.publish_variants, V.PUBLISH_VARIANTS_SQL),
     "catalog_version_diff": (variants.catalog_version_diff, V.CATALOG_VERSION_DIFF_SQL),
     "weapon_effect_summary": (variants.weapon_effect_summary, VC.WEAPON_EFFECT_SUMMARY_SQL),

@@ -74,6 +74,12 @@ def effect_flag_rates(spark: SparkSession, data_dir: str, seed=SEED) -> DataFram
     return VC.effect_flag_rates(_enriched(spark, data_dir, seed, run))
 
 
+def effect_chance_calibration(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
+    """Effect flags per subclass and chance bin against the chance the thresholds imply."""
+    run = new_run_dir(spark, "effect_chance_calibration")
+    return VC.effect_chance_calibration(_enriched(spark, data_dir, seed, run))
+
+
 def effect_pick_uniformity(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
     """How evenly newly assigned effects spread over the pool."""
     run = new_run_dir(spark, "effect_pick_uniformity")

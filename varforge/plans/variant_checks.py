@@ -189,3 +189,27 @@ WITH e AS ({ASSIGN_EFFECTS_SQL}),
 SELECT p.spell_id, p.power, COALESCE(c.picks, 0) AS picks, c.min_rate, c.max_rate
 FROM proc_spell p LEFT JOIN c ON c.spell_id = p.spell_id
 """
+
+
+def effect_chance_calibration(enriched: DataFrame) -> DataFrame:
+    """Per subclass and 1% bin of the per-slot chance: weapons, expected and observed effect flags.
+
+    The per-slot chance is 1 - threshold; weapons without a threshold are left
+    out. Comparing ``flags`` with ``expected`` bin by bin checks the shape of
+    the chance curve, including its floor of 2.5%.
+    """
+    chance = F.lit(1.0) - F.col("threshold").cast("double")
+    flags = sum((F.col(f"flag_{i}") for i in SLOTS), F.lit(0))
+    rows = enriched.filter(F.col("threshold").isNotNull()).withColumn("_chance", chance)
+    binned = rows.withColumn("chance_bin", (F.floor(F.col("_chance") * 100) / 100.0))
+    return binned.groupBy("subclass", "chance_bin").agg(
+        F.count(F.lit(1)).alias("weapons"),
+        F.sum(F.col("_chance") * F.lit(float(preset.EFFECT_SLOTS))).alias("expected"),
+        F.sum(flags).cast("long").alias("flags"))
+
+
+EFFECT_CHANCE_CALIBRATION_SQL = f"""
+SELECT subclass, floor((1.0 - CAST(threshold AS DOUBLE)) * 100) / 100.0 AS chance_bin, count(*) AS weapons,
+       sum((1.0 - CAST(threshold AS DOUBLE)) * 5.0) AS expected, sum(flag_1 + flag_2 + flag_3 + flag_4 + flag_5) AS flags
+FROM ({ASSIGN_EFFECTS_SQL}) WHERE threshold IS NOT NULL GROUP BY 1, 2
+"""
