@@ -91,3 +91,12 @@ def test_validation_resumes_exactly_once(spark, sf0001):
     assert out.count() == drops(spark, sf0001).count()
     assert out.select("event_id", "ingest_ts").distinct().count() == \
         drops(spark, sf0001).select("event_id", "ingest_ts").distinct().count()
+
+
+def test_remap_same_with_broadcast_or_salt(spark, sf0001):
+    from varforge.sources.tables import lineage, loot_tables
+    from varforge.streaming.drops import remap_drops
+    args = (drops(spark, sf0001), loot_tables(spark, sf0001), lineage(spark, sf0001), 42)
+    small = sorted(tuple(r) for r in remap_drops(*args).collect())
+    salted = sorted(tuple(r) for r in remap_drops(*args, broadcast_limit=0).collect())
+    assert small == salted

@@ -248,7 +248,7 @@ def read_first_arrivals(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def remap_drops(drops: DataFrame, loot: DataFrame, lineage: DataFrame, seed,
-                passes: int = preset.REROLL_PASSES) -> DataFrame:
+                passes: int = preset.REROLL_PASSES, broadcast_limit: int = 2_000_000) -> DataFrame:
     """Rewrite each drop's item to the variant the day's re-rolled loot table gives its source.
 
     Works on a stream or a batch with the same result. The draw of a drop is
@@ -264,7 +264,7 @@ def remap_drops(drops: DataFrame, loot: DataFrame, lineage: DataFrame, seed,
     keys = (loot.select(F.col("loot_table").alias("_table"), F.col("entry").alias("source_entry"), "item")
             .distinct().withColumn("_has_row", F.lit(True)))
     rows = broadcast_or_salted_join(rows, keys, ["_table", "source_entry", "item"], "left",
-                                    salt_from=["event_id", "ingest_ts"])
+                                    limit=broadcast_limit, salt_from=["event_id", "ingest_ts"])
     key = [F.col("_table"), F.col("source_entry"), F.col("item"), F.col("epoch")]
     hit = keyed_uniform(seed, "reroll:hit", *key) < F.lit(hit_probability(passes))
     value = uniform_int(keyed_uniform(seed, "reroll:value", *key), preset.REROLL_VALUE_LO, preset.REROLL_VALUE_HI)
