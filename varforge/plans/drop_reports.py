@@ -185,20 +185,27 @@ def drops_per_base_item(drops: DataFrame, lineage: DataFrame) -> DataFrame:
         F.count(F.when(F.col("is_variant"), 1)).alias("distinct_variants"))
 
 
-def top_items_per_day(drops: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` most dropped items of each epoch, with their share of the epoch's events."""
+def top_items_per_day(drops: DataFrame, top: int = 10, shards: int = 64) -> DataFrame:
+    """The ``top`` most dropped items of each epoch, with their share of the epoch's events.
+
+    The ranking is an exact two-phase top-k: first within hash shards of each
+    epoch's items, then over the at most ``shards * top`` survivors, so no
+    task sorts all items of a day.
+    """
     rows = with_epoch(_firsts(drops, ["ts", "item"])).filter(F.col("epoch").isNotNull() & F.col("item").isNotNull())
     daily = rows.groupBy("epoch", "item").agg(F.count(F.lit(1)).alias("drops"))
     totals = daily.groupBy("epoch").agg(F.sum("drops").alias("_total"))
-    w = Window.partitionBy("epoch").orderBy(F.col("drops").desc(), F.col("item").asc())
-    ranked = daily.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+    order = [F.col("drops").desc(), F.col("item").asc()]
+    sharded = daily.withColumn("_shard", F.pmod(F.xxhash64("item"), F.lit(shards)))
+    local = (sharded.withColumn("_r", F.row_number().over(Window.partitionBy("epoch", "_shard").orderBy(*order)))
+             .filter(F.col("_r") <= top).drop("_r", "_shard"))
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("epoch").orderBy(*order)))
+    ranked = ranked.filter(F.col("rank") <= top)
     return (ranked.join(totals, "epoch")
             .select("epoch", F.col("rank").cast("int").alias("rank"), "item", "drops",
                     (F.col("drops") / F.col("_total")).alias("share")))
 
 
-
-
 # Oracle SQL (DuckDB, tables registered as views under their names).
 SCHEDULE_START_US = 1_699_501_500_000_000
 DAY_US = 86_400_000_000
