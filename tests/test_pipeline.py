@@ -182,3 +182,12 @@ def test_full_refresh_rerun_into_same_folder(spark, sf0001, tmp_path):
     catalog_b = VersionedTable(f"{run}/item_template").read(spark)
     assert first == again
     assert catalog_a.exceptAll(catalog_b).count() == 0 and catalog_b.exceptAll(catalog_a).count() == 0
+
+
+def test_top_items_with_few_shards_equals_sql(spark, sf001):
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck
+    from varforge.plans.drop_reports import TOP_ITEMS_PER_DAY_SQL, top_items_per_day
+    got = top_items_per_day(T.drops(spark, sf001), top=10, shards=2)
+    expected = duck(sf001).execute(f"SELECT {', '.join(got.columns)} FROM ({TOP_ITEMS_PER_DAY_SQL})").fetchall()
+    assert_same_rows(got.collect(), expected, "top items with 2 shards")
