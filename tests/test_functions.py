@@ -79,3 +79,22 @@ def test_store_as_rounds_half_even_and_clamps(spark):
     df = spark.createDataFrame([(2.5,), (3.5,), (-2.5,), (1e12,), (None,)], "x DOUBLE")
     got = [r.y for r in df.select(store_as(F.col("x"), "int").alias("y")).collect()]
     assert got == [2, 4, -2, 2 ** 31 - 1, None]
+
+
+def test_configure_applies_recommended_settings():
+    from pyspark.sql import SparkSession
+
+    from varforge.session import RECOMMENDED_CONF, configure
+
+    class Recorder:
+        def __init__(self):
+            self.seen = {}
+
+        def config(self, key, value):
+            self.seen[key] = value
+            return self
+
+    rec = configure(Recorder(), {"spark.sql.shuffle.partitions": "64"})
+    assert rec.seen["spark.sql.shuffle.partitions"] == "64"
+    assert all(rec.seen[k] == v for k, v in RECOMMENDED_CONF.items())
+    assert SparkSession.Builder is not None

@@ -68,3 +68,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register a checkpoint folder for ``DataFrame.checkpoint`` when none is set."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd-checkpoints")
+
+
+def configure(builder: SparkSession.Builder, overrides: dict | None = None) -> SparkSession.Builder:
+    """Apply :data:`RECOMMENDED_CONF` (and ``overrides``) to a session builder."""
+    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder
