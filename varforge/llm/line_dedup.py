@@ -15,45 +15,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varforge.llm.texts import narrow
+from varforge.session import ensure_checkpoint_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Stands for a null id: the lowest 64-bit integer.
 NO_ID = -(1 << 63)
 
 
-def line_key(line: Column) -> Column:
-    """The line without outer white space, with ASCII capitals in lower case."""
-    return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), ascii_uppercase, ascii_lowercase)
+def fold(line: Column) -> Column:
+    """The line with ASCII capitals in lower case. For pure ASCII, lower() does that in half the time."""
+    return (F.when(F.octet_length(line) == F.char_length(line), F.lower(line))
+            .otherwise(F.translate(line, ascii_uppercase, ascii_lowercase)))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, text, n_lines, n_dropped)``, one row per document, without widely repeated lines.
 
-    A line's key is :func:`line_key`. Keys of at least ``min_chars`` characters found in
+    A line's key is the line without outer white space, with ASCII capitals in lower case. Keys of at least ``min_chars`` characters found in
     at least ``min_docs`` documents lose all their lines, except in the document with
     the largest id that holds them. Other lines stay in their order. A null or empty
     text is one empty line; a text that loses all its lines becomes empty. Rows that
     share an id count as one document. Ids are integers; a null id counts as the lowest.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = narrow(docs, id_col, text_col)
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("owner"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("mark", F.xxhash64("text"))  # tells rows with the same id apart
     lines = (docs.select("owner", "mark", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-             .where(F.char_length("line") >= min_chars)
-             .select("owner", "mark", "pos", line_key(F.col("line")).alias("key"))
-             .where(F.char_length("key") >= min_chars)
-             .select("owner", "mark", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
+             .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where(F.char_length("line") >= min_chars)
+             .select("owner", "mark", "pos", fold(F.col("line")).alias("key"))
+             .select("owner", "mark", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+             .checkpoint())
     common = (lines.groupBy("h1", "h2", "owner").agg(F.lit(1).alias("one"))
               .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("owner").alias("keeper"))
               .where(F.col("n_docs") >= min_docs).select("h1", "h2", "keeper"))
     dropped = (lines.join(common, ["h1", "h2"]).where("owner != keeper")
                .groupBy("owner", "mark").agg(F.collect_set("pos").alias("dropped")))
-    parts = F.split("text", "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("dropped"))
-    return docs.join(dropped, ["owner", "mark"], "left").select(
+    # The texts cross the join as lines, so that they are split once and not for each line that stays.
+    parts = docs.select("doc_id", "owner", "mark", F.split("text", "\n").alias("lines"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
+    return parts.join(dropped, ["owner", "mark"], "left").select(
         "doc_id",
-        F.when(F.col("dropped").isNull(), F.col("text"))
-        .otherwise(F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n")).alias("text"),
-        F.size(parts).cast("long").alias("n_lines"),
+        F.array_join(F.when(F.col("dropped").isNull(), F.col("lines"))
+                     .otherwise(F.transform(stay, lambda i: F.get("lines", i))), "\n").alias("text"),
+        F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
