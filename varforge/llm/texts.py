@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -34,20 +34,21 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch,
             yield part, [t or "" for t in part.column(column).to_pylist()]
 
 
-def narrow(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
-    """The id and text columns as ``doc_id`` and ``text``, and ``more`` under their own names."""
+def narrow(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    """The id and text columns as ``doc_id`` and ``text``, then ``more``."""
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *more)
 
 
 def map_texts(docs: DataFrame, schema: StructType, start: Callable[[], Work],
-              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id`` and the columns of ``schema`` that ``start()`` computes.
+              id_col: str = "doc_id", text_col: str = "text", carry: tuple[Column, ...] = ()) -> DataFrame:
+    """One row per document: ``doc_id``, the columns ``carry``, and those of ``schema``, which ``start()`` computes.
 
     ``start`` runs once per task and returns a function from a list of texts to a
     dict of equally long columns.
     """
-    source = narrow(docs, id_col, text_col)
-    full = StructType([StructField("doc_id", source.schema["doc_id"].dataType), *schema.fields])
+    source = narrow(docs, id_col, text_col, *carry)
+    passed = [StructField(f.name, f.dataType) for f in source.schema if f.name != "text"]
+    full = StructType([*passed, *schema.fields])
     arrow = to_arrow_schema(full)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,8 +57,8 @@ def map_texts(docs: DataFrame, schema: StructType, start: Callable[[], Work],
             for part, texts in slices(batch, "text"):
                 made = work(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(arrow.field(0).type),
-                     *(pa.array(made[f.name], type=f.type) for f in list(arrow)[1:])], schema=arrow)
+                    [*(part.column(f.name).cast(arrow.field(f.name).type) for f in passed),
+                     *(pa.array(made[f.name], type=arrow.field(f.name).type) for f in schema)], schema=arrow)
 
     return source.mapInArrow(run, full)
 
