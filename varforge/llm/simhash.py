@@ -153,11 +153,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
+    return marked.join(_groups(marked, radius), "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _groups(marked: DataFrame, radius: int) -> DataFrame:
+    """``(fp, component_id)`` for each fingerprint of ``marked (doc_id, fp)``."""
     prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
     roots = component_roots(_links(prints.select("fp"), radius))
     rooted = (prints.join(roots, prints.fp == roots.node, "left")
               .select("fp", "first", F.coalesce("root", "fp").alias("root")))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fp", "component_id")
-    return marked.join(groups, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return rooted.join(smallest, "root").select("fp", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The whole rows of ``docs`` whose id is the ``component_id`` that :func:`near_duplicates` gives them.
+
+    Rows that repeat both an id and a near copy of a text all stay; ids are meant to be unique.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    marked = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
+    copies = marked.join(_groups(marked, radius), "fp").where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(copies, docs[id_col] == copies["doc_id"], "left_anti")
