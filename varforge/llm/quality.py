@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from varforge.llm.labels import labelled_sample
+from varforge.llm.labels import label_share, labelled_sample
 from varforge.llm.texts import map_texts
 
 BUCKETS = 1 << 16
@@ -112,10 +112,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", use:
     found = map_texts(sample, schema, lambda: lambda texts: {"found": [histogram(t).tobytes() for t in texts]},
                       carry=(F.col("label"),))
     kind = histogram("").dtype
-    known = labels.where(F.lit(True) if use is None else use).where(F.col(label).isin(0, 1))
-    prior = known.agg(F.avg(F.col(label).cast("double"))).first()[0]
     return train([(np.frombuffer(r["found"], kind), r["label"]) for r in found.orderBy("doc_id").collect()],
-                 min(0.95, max(0.05, 0.5 if prior is None else prior)))
+                 label_share(labels, label, use))
 
 
 def score(text: str, model: np.ndarray) -> float:

@@ -1,7 +1,7 @@
 """Toxicity scores by gradient-boosted trees over dense features, calibrated by isotonic regression.
 
 Features are rates, so they do not depend on a text's length: words of a stated list of
-insults and of a list learned from the labelled sample, insults close to a second-person
+insults, words with stems learned from the labelled sample, insults close to a second-person
 word, capitals, exclamation and question marks, and words in which digits or symbols
 stand for letters.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from varforge.llm.labels import labelled_sample
+from varforge.llm.labels import label_share, labelled_sample
 from varforge.llm.texts import map_texts
 
 # Common English insults.
@@ -29,20 +29,24 @@ NEAR = 5
 _DISGUISED = bytes.maketrans(b"013457@$!|", b"oieastasii")
 _PUNCTUATION = bytes(32 if b in b"\t\n\x0b\x0c\r.,;:?\"()[]{}<>/\\-_=+~`#%^&*|" else b for b in range(256))
 _MIXED = b"0123456789@$!"
-# Labelled documents of either class that the model is fitted on; learned words at most.
+# Labelled documents of either class that the model is fitted on.
 TRAIN_DOCS = 1_500
-LEARNED_WORDS = 200
+# Learned stems at most, and their lengths. Stems find inflected forms that the sample lacks.
+LEARNED_STEMS = 400
+PURITY = 30
+STEM_CHARS = (4, 8)
 TREES, DEPTH, RATE = 40, 3, 0.3
 
 
-def describe(text: str, learned: frozenset[bytes]) -> list[float]:
-    """The dense features of a text."""
+def describe(text: str, learned: tuple[bytes, ...]) -> list[float]:
+    """The dense features of a text; ``learned`` holds stems."""
+    heads = {s[:STEM_CHARS[0]] for s in learned}  # in bytes, so never longer than a stem
     raw = text.encode()
     words = raw.lower().translate(_PUNCTUATION).split()
     n = max(1, len(words))
     hits = [i for i, w in enumerate(words) if w in INSULTS]
     close = sum(any(w in YOU for w in words[max(0, i - NEAR):i + NEAR + 1]) for i in hits)
-    own = sum(w in learned for w in words)
+    own = sum(w[:STEM_CHARS[0]] in heads and w.startswith(learned) for w in words)
     mixed = [w for w in set(words) if not w.isalpha() and w.strip(_MIXED) and w.translate(None, _MIXED) != w]
     disguised = sum(w.translate(_DISGUISED) in INSULTS or w.rstrip(b"!").translate(_DISGUISED) in INSULTS for w in mixed)
     capitals = len(raw) - len(raw.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
@@ -54,7 +58,7 @@ def describe(text: str, learned: frozenset[bytes]) -> list[float]:
 class Model:
     """Trees as ``(feature, threshold)`` per inner node and a value per leaf, and the steps of the calibration."""
 
-    learned: frozenset[bytes] = frozenset()
+    learned: tuple[bytes, ...] = ()
     trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
     bias: float = 0.0
     steps: tuple[np.ndarray, np.ndarray] = (np.zeros(1), np.zeros(1))
@@ -95,11 +99,12 @@ def grow(x: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[np.ndarra
     return features, thresholds, -RATE * next(sums) / (next(sums) + 1)
 
 
-def isotonic(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rising steps ``(margin, probability)``: neighbours that fall are pooled until none does."""
+def isotonic(margins: np.ndarray, labels: np.ndarray, weight: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Rising steps ``(margin, probability)``: neighbours that fall are pooled until none does. A row with label 0
+    counts ``weight`` times."""
     pools: list[list[float]] = []
     for margin, label in sorted(zip(margins.tolist(), labels.tolist())):
-        pools.append([label, 1, margin, margin])
+        pools.append([label, 1 if label else weight, margin, margin])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             total, count, _, last = pools.pop()
             pools[-1][0] += total
@@ -109,8 +114,8 @@ def isotonic(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.array([m for m, _ in points]), np.array([p for _, p in points])
 
 
-def train(x: np.ndarray, y: np.ndarray, learned: frozenset[bytes]) -> Model:
-    """Boost on four fifths of the rows and calibrate on the rest. Without both labels, all scores are the share
+def train(x: np.ndarray, y: np.ndarray, learned: tuple[bytes, ...], prior: float = 0.5) -> Model:
+    """Boost on four fifths of the rows and calibrate on the rest, for a share ``prior`` of label 1. Without both labels, all scores are the share
     of label 1, or 0 without rows."""
     model = Model(learned)
     if len(set(y.tolist())) < 2:
@@ -124,7 +129,9 @@ def train(x: np.ndarray, y: np.ndarray, learned: frozenset[bytes]) -> Model:
         tree = grow(own, chance - aim, chance * (1 - chance))
         model.trees.append(tree)
         margins = model.margins(own)
-    model.steps = isotonic(model.margins(x[held]), y[held]) if held.any() else isotonic(margins, aim)
+    if held.any():
+        margins, aim = model.margins(x[held]), y[held]
+    model.steps = isotonic(margins, aim, (1 - prior) / prior * aim.sum() / max(1, (1 - aim).sum()))
     return model
 
 
@@ -132,23 +139,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", use:
                  rows: int = TRAIN_DOCS) -> Model:
     """Train on at most ``rows`` documents of either label. ``use`` restricts the rows of ``labels``.
 
-    Learned words stand in at least five toxic documents of the sample, and in ten times
-    as large a share of them as of the others.
+    Learned stems begin words of at least five toxic documents of the sample, and of
+    :data:`PURITY` times as large a share of them as of the others.
     """
     sample = labelled_sample(docs, labels, label, rows, use)
     plain = F.translate(F.lower("text"), ".,;:!?\"()[]", " " * 11)
-    words = sample.select("label", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word")).where("word != ''")
+    low, high = STEM_CHARS
+    stems = F.transform(F.array_distinct(F.split(plain, r"\s+")), lambda w: F.transform(
+        F.sequence(F.lit(low), F.greatest(F.lit(low), F.least(F.lit(high), F.char_length(w)))), lambda n: F.left(w, n)))
+    words = (sample.select("label", F.explode(F.array_distinct(F.flatten(stems))).alias("stem"))
+             .where(F.char_length("stem") >= low))
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, other = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
-    ranked = (words.groupBy("word").agg(toxic.alias("toxic"), other.alias("other"))
+    ranked = (words.groupBy("stem").agg(toxic.alias("toxic"), other.alias("other"))
               .where((F.col("toxic") >= 5)
-                     & (F.col("toxic") * sizes.get(0, 0) > (F.col("other") + 1) * 10 * sizes.get(1, 0)))
-              .orderBy(F.desc("toxic"), "word").limit(LEARNED_WORDS))
-    learned = frozenset(r["word"].encode() for r in ranked.collect())
+                     & (F.col("toxic") * sizes.get(0, 0) > (F.col("other") + 1) * PURITY * sizes.get(1, 0)))
+              .orderBy(F.desc("toxic"), "stem").limit(LEARNED_STEMS))
+    learned = tuple(r["stem"].encode() for r in ranked.collect())
     schema = StructType([StructField("x", ArrayType(DoubleType()))])
     found = map_texts(sample, schema, lambda: lambda texts: {"x": [describe(t, learned) for t in texts]}, carry=(F.col("label"),))
     found = found.orderBy(F.xxhash64("doc_id"), "doc_id").collect()
-    return train(np.array([r["x"] for r in found]).reshape(len(found), -1), np.array([r["label"] for r in found], float), learned)
+    return train(np.array([r["x"] for r in found]).reshape(len(found), -1), np.array([r["label"] for r in found], float), learned,
+                 label_share(labels, label, use))
 
 
 def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
