@@ -159,7 +159,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", use:
     schema = StructType([StructField("x", ArrayType(DoubleType()))])
     found = map_texts(sample, schema, lambda: lambda texts: {"x": [describe(t, learned) for t in texts]}, carry=(F.col("label"),))
     found = found.orderBy(F.xxhash64("doc_id"), "doc_id").collect()
-    return train(np.array([r["x"] for r in found]).reshape(len(found), -1), np.array([r["label"] for r in found], float), learned,
+    return train(np.array([r["x"] for r in found], float).reshape(len(found), len(describe("", learned))), np.array([r["label"] for r in found], float), learned,
                  label_share(labels, label, use))
 
 
