@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from varforge import preset
@@ -121,6 +122,52 @@ def test_reroll_epochs_rerun_fills_missing_days(spark, sf001, tmp_path):
     assert sorted(r.epoch for r in b.select("epoch").distinct().collect()) == [10, 11, 12, 13]
 
 
+def test_reroll_epochs_keep_seeds_and_stopped_days_apart(spark, sf0001, tmp_path):
+    out = str(tmp_path / "by_epoch")
+    first = loot.reroll_epochs(spark, sf0001, 10, 11, seed=1, out_dir=out)
+    other = loot.reroll_epochs(spark, sf0001, 10, 11, seed=2, out_dir=out)
+    assert first.exceptAll(other).count() > 0
+    # A stopped write leaves a folder that no version names.
+    (tmp_path / "by_epoch" / "seed=1" / "v=epoch12-half").mkdir()
+    more = loot.reroll_epochs(spark, sf0001, 10, 12, seed=1, out_dir=out)
+    assert more.filter("epoch = 12").count() == more.filter("epoch = 11").count() > 0
+    again = loot.reroll_epochs(spark, sf0001, 11, 11, seed=1, out_dir=out, rewrite=True)
+    assert again.exceptAll(first).count() == 0 and again.count() == first.filter("epoch = 11").count()
+
+
+def test_second_backup_to_the_same_place_fails(spark, sf0001, tmp_path):
+    loot.snapshot_loot_tables(spark, sf0001, str(tmp_path / "backup"))
+    with pytest.raises(Exception, match="exists"):
+        loot.snapshot_loot_tables(spark, sf0001, str(tmp_path / "backup"))
+
+
+def test_items_that_never_settle_are_an_error(spark, sf0001, tmp_path):
+    rows = loot.T.loot_table(spark, sf0001, "creature")
+    item = rows.filter("reference = 0").first()["item"]
+    for label in ("creature", "reference"):
+        loot.T.loot_table(spark, sf0001, label).write.parquet(loot.T.table_path(str(tmp_path), f"{label}_loot_template"))
+    spark.createDataFrame([(0, 1, item)], "value INT, new_entry BIGINT, entry BIGINT").write.parquet(
+        loot.T.table_path(str(tmp_path), "variable_loot_ref"))
+    with pytest.raises(ValueError, match="never settles"):
+        loot.remap_until_settled(spark, str(tmp_path))
+
+
+def test_first_run_needs_no_lineage(spark, sf0001, tmp_path):
+    for name in ("item_template", "proc_spell"):
+        T.read_table(spark, sf0001, name).write.parquet(T.table_path(str(tmp_path), name))
+    assert T.lineage(spark, str(tmp_path)).count() == 0
+    from varforge.jobs import variants
+    assert variants.generate_variants(spark, str(tmp_path)).count() > 0
+
+
+def test_large_pool_gives_the_same_effects(spark, sf0001, monkeypatch):
+    from varforge import preset
+    from varforge.jobs import variants
+    small = variants.assign_effects(spark, sf0001).collect()
+    monkeypatch.setattr(preset, "BROADCAST_POOL_ROWS", 10)
+    assert sorted(map(str, small)) == sorted(map(str, variants.assign_effects(spark, sf0001).collect()))
+
+
 def test_reroll_consistency_finds_unpublished_variant(spark):
     from varforge.plans.loot_reports import reroll_catalog_consistency
     from varforge.plans.reroll import daily_reroll

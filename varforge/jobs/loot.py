@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from varforge.plans import loot_reports as LR
 from varforge.plans import reroll as RR
 from varforge.session import ensure_checkpoint_dir, new_run_dir
 from varforge.sources import tables as T
-from varforge.sources.store import VersionedTable, exists, materialize, restore, snapshot
+from varforge.sources.store import VersionedTable, materialize, restore, snapshot
 
 SEED = preset.DEFAULT_SEED
 EPOCH = preset.DEFAULT_EPOCH
@@ -32,9 +34,9 @@ def _write_tables(spark: SparkSession, run: str, rows: DataFrame, version: str)
     return parts[0].unionByName(parts[1])
 
 
-def snapshot_loot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-time backups of both loot tables; taking a backup that exists fails."""
-    run = new_run_dir(spark, "snapshot_loot_tables")
+def snapshot_loot_tables(spark: SparkSession, data_dir: str, backup_dir: str | None = None) -> DataFrame:
+    """One-time backups of both loot tables in ``backup_dir``; taking a backup that exists fails."""
+    run = backup_dir or new_run_dir(spark, "snapshot_loot_tables")
     parts = []
     for label, name in preset.LOOT_TABLES.items():
         backup = snapshot(T.loot_table(spark, data_dir, label), f"{run}/{name}_backup")
@@ -70,36 +72,24 @@ def daily_reroll(spark: SparkSession, data_dir: str, seed=SEED, epoch=EPOCH) ->
     return parts[0].unionByName(parts[1]).select(*RR.REROLL_COLUMNS)
 
 
-def _existing_epochs(spark: SparkSession, path: str) -> set[int]:
-    if not exists(spark, path):
-        return set()
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = set()
-    for status in fs.listStatus(fs_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("epoch="):
-            found.add(int(name.split("=", 1)[1]))
-    return found
-
-
 def reroll_epochs(spark: SparkSession, data_dir: str, first_epoch=EPOCH, last_epoch=EPOCH + 6, seed=SEED,
-                  out_dir: str | None = None) -> DataFrame:
-    """Re-rolled loot tables for a range of days, each from the snapshot, stored by day.
+                  out_dir: str | None = None, rewrite: bool = False) -> DataFrame:
+    """Re-rolled loot tables for a range of days, each from the snapshot, stored by seed and day.
 
-    Output is partitioned by epoch. Only days not yet stored are written, in one
-    appending job, so stored days are never touched, and a rerun after a stop
-    completes the missing days with the results they would have had, because
-    every draw is keyed by its day.
+    A day counts as stored once its version is published, which happens after all
+    its rows are written. A rerun after a stop therefore completes the missing days,
+    with the results they would have had, because every draw is keyed by its day.
+    ``rewrite`` publishes the given days anew and leaves all others as they are.
     """
-    path = out_dir or f"{new_run_dir(spark, 'reroll_epochs')}/loot_by_epoch"
-    wanted = list(range(int(first_epoch), int(last_epoch) + 1))
-    missing = [e for e in wanted if e not in _existing_epochs(spark, path)]
-    if missing:
-        rows = RR.reroll_epochs(T.loot_tables(spark, data_dir), T.lineage(spark, data_dir), seed, missing)
-        rows.write.mode("append").partitionBy("epoch").parquet(path)
-    out = spark.read.parquet(path).filter(F.col("epoch").between(int(first_epoch), int(last_epoch)))
-    return out.select(F.col("epoch").cast("int").alias("epoch"), *RR.REROLL_COLUMNS)
+    table = VersionedTable(f"{out_dir or new_run_dir(spark, 'reroll_epochs')}/seed={seed}")
+    wanted = range(int(first_epoch), int(last_epoch) + 1)
+    stored = set() if rewrite else table.versions(spark)
+    snapshot_rows, lineage = T.loot_tables(spark, data_dir), T.lineage(spark, data_dir)
+    for epoch in wanted:
+        if f"epoch{epoch}" not in stored:
+            table.write(RR.reroll_epochs(snapshot_rows, lineage, seed, [epoch]), f"epoch{epoch}")
+    days = [table.read_version(spark, f"epoch{e}") for e in wanted]
+    return reduce(DataFrame.unionByName, days).select(F.col("epoch").cast("int").alias("epoch"), *RR.REROLL_COLUMNS)
 
 
 def single_remap_pass(spark: SparkSession, data_dir: str, seed=SEED, epoch=EPOCH) -> DataFrame:
@@ -130,6 +120,11 @@ def remap_until_settled(spark: SparkSession, data_dir: str, seed=SEED, epoch=EPO
     rows = materialize(rows, f"{run}/chunk-1")
     done = rows.filter(~F.col("eligible") | F.col("pass_no").isNotNull())
     pending = rows.filter(F.col("eligible") & F.col("pass_no").isNull())
+    usable = lineage.filter(F.col("value").between(preset.REROLL_VALUE_LO, preset.REROLL_VALUE_HI)).select(
+        F.col("entry").alias("original_item")).distinct()
+    stuck = pending.join(usable, "original_item", "left_anti").limit(1).collect()
+    if stuck:
+        raise ValueError(f"item {stuck[0]['original_item']} has no variant that a pass can draw, so it never settles")
     first = chunk + 1
     step = 2
     while pending.limit(1).count() > 0:

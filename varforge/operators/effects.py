@@ -6,8 +6,8 @@ maximum is a grouped aggregate with map-side partial aggregation; its result
 has one row per subclass and is joined back (Spark broadcasts it when its
 measured size is small, so a popular subclass never concentrates in one task).
 
-Effects are picked from a pool that is checked for unique ids and bounded in
-size before it is broadcast. The pick for a slot is a keyed draw mapped to a
+Effects are picked from a pool that is checked for unique ids. Its size decides
+whether it is broadcast or joined with salt. The pick for a slot is a keyed draw mapped to a
 pool index, so it is evaluated per row and slot, uniform and with replacement.
 """
 
@@ -20,6 +20,8 @@ from varforge import preset
 from varforge.functions.draws import keyed_uniform, uniform_between
 from varforge.functions.numeric import cap_value, chance_threshold, clamp_decimal, rate_metric
 from varforge.operators.checks import failing_rows
+from varforge.operators.joins import salted_join
+from varforge.operators.keys import global_rank
 from varforge.sources.pool_file import PoolError
 
 
@@ -84,38 +86,44 @@ def require_usable_pool(pool: DataFrame) -> None:
         raise PoolError(f"effect pool row {row['name']!r} ({row['spell_id']}) fails: {row['reason']}")
 
 
-def indexed_pool(pool: DataFrame, max_rows: int = preset.MAX_POOL_ROWS) -> tuple[DataFrame, int]:
+def indexed_pool(pool: DataFrame) -> tuple[DataFrame, int]:
     """Validate the pool and number it 0..K-1 by spell id.
 
     Returns the numbered pool and K. Any failing pool row stops the job (a
-    repeated id would make the rate lookup ambiguous), and the pool may hold
-    at most ``max_rows`` rows, which bounds what every task receives by
-    broadcast.
+    repeated id would make the rate lookup ambiguous). A pool of more than
+    ``preset.BROADCAST_POOL_ROWS`` rows is numbered range by range instead of in one task.
     """
     require_usable_pool(pool)
-    size = pool.limit(max_rows + 1).count()
-    if size > max_rows:
-        raise PoolError(f"effect pool has more than {max_rows} rows; it is broadcast to every task")
+    size = pool.count()
     if size == 0:
         raise PoolError("effect pool is empty")
+    if size > preset.BROADCAST_POOL_ROWS:
+        ranked = global_rank(pool.select("spell_id", "power"), "spell_id", "pick")
+        return ranked.select((F.col("pick") - 1).alias("pick"), "spell_id", "power"), size
     numbered = pool.select(
         (F.row_number().over(Window.orderBy("spell_id")) - 1).alias("pick"),
         "spell_id", "power")
     return numbered, size
 
 
+def join_pool(df: DataFrame, side: DataFrame, size: int, on: str) -> DataFrame:
+    """Look up ``on`` in a side of the pool: broadcast up to the size limit, a salted join beyond it."""
+    if size <= preset.BROADCAST_POOL_ROWS:
+        return df.join(F.broadcast(side), on, "left")
+    return salted_join(df, side, on, "left")
+
+
 def random_pick(df: DataFrame, numbered_pool: DataFrame, size: int, seed, keys, tag: str,
                 out: str) -> DataFrame:
     """Pick a pool spell per row, uniformly and with replacement, into column ``out``.
 
     The keyed draw is mapped to a pool index 0..size-1 and looked up in the
-    numbered pool by a broadcast join (the pool is bounded by
-    :func:`indexed_pool`).
+    numbered pool.
     """
     pick_col = f"_{out}_pick"
-    picked = F.broadcast(numbered_pool.select(F.col("pick").alias(pick_col), F.col("spell_id").alias(out)))
+    picked = numbered_pool.select(F.col("pick").alias(pick_col), F.col("spell_id").alias(out))
     drawn = df.withColumn(pick_col, F.floor(keyed_uniform(seed, tag, *keys) * F.lit(size)).cast("int"))
-    return drawn.join(picked, pick_col, "left").drop(pick_col)
+    return join_pool(drawn, picked, size, pick_col).drop(pick_col)
 
 
 def fill_empty_slots(df: DataFrame, slot: int, new_col: str, spell_col: str) -> DataFrame:
@@ -130,16 +138,16 @@ def fill_empty_slots(df: DataFrame, slot: int, new_col: str, spell_col: str) ->
     })
 
 
-def resolve_rates(df: DataFrame, numbered_pool: DataFrame, slot: int, seed, keys) -> DataFrame:
+def resolve_rates(df: DataFrame, numbered_pool: DataFrame, size: int, slot: int, seed, keys) -> DataFrame:
     """Replace a marker rate 99 by u / power of the slot's spell, u uniform on [1, 4).
 
     The power is a scalar lookup by spell id (unique in the pool, so at most
     one match); a spell missing from the pool gives NULL.
     """
     sid, _, rate, _ = preset.slot_columns(slot)
-    powers = F.broadcast(numbered_pool.select(F.col("spell_id").alias(sid), F.col("power").alias("_power")))
+    powers = numbered_pool.select(F.col("spell_id").alias(sid), F.col("power").alias("_power"))
     u = uniform_between(keyed_uniform(seed, f"rate:{slot}", *keys), preset.RATE_LO, preset.RATE_WIDTH)
-    looked = df.join(powers, sid, "left")
+    looked = join_pool(df, powers, size, sid)
     return looked.withColumn(
         rate, F.when(F.col(rate) == F.lit(preset.RATE_MARKER), F.try_divide(u, F.col("_power").cast("double")))
         .otherwise(F.col(rate))).drop("_power")
@@ -163,7 +171,7 @@ def assign_slot_effects(weapons: DataFrame, pool: DataFrame, seed, keys,
         out = out.withColumn(f"_new_{i}", F.coalesce((F.col(sid) == 0) & (F.col(f"flag_{i}") == 1), F.lit(False)))
         out = random_pick(out, numbered, size, seed, keys, f"pick:{i}", f"_pid_{i}")
         out = fill_empty_slots(out, i, f"_new_{i}", f"_pid_{i}")
-        out = resolve_rates(out, numbered, i, seed, keys)
+        out = resolve_rates(out, numbered, size, i, seed, keys)
         out = out.drop(f"_new_{i}", f"_pid_{i}")
     return out
 

@@ -31,22 +31,15 @@ def with_epoch(df: DataFrame) -> DataFrame:
     return df.withColumn("epoch", epoch_of(F.col("ts")))
 
 
-def approx_distinct_characters_per_item(drops: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct characters per item; exact where the estimate is small.
-
-    A HyperLogLog estimate is computed per item with partial aggregation. Items
-    whose estimate is below ``exact_below`` are then counted exactly, over their
-    own rows only, so small counts carry no estimation error. The selection of
-    those rows is a salted semi join, so a popular item is not shuffled to one
-    task only to be dropped there.
+def approx_distinct_characters_per_item(drops: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Estimated distinct characters per item, from one sketch each.
+
+    A sketch grows with the characters it has seen, so rare items cost little, and
+    small counts are exact. ``2**14`` registers give an error below 1% for large ones.
     """
-    rows = drops.filter(F.col("item").isNotNull() & F.col("character_guid").isNotNull()).select("item", "character_guid")
-    est = rows.groupBy("item").agg(F.approx_count_distinct("character_guid", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("item")
-    exact = (salted_join(rows, small, "item", "left_semi").distinct()
-             .groupBy("item").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "item", "left")
-            .select("item", F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("characters_est")))
+    rows = drops.filter(F.col("item").isNotNull() & F.col("character_guid").isNotNull())
+    sketch = F.hll_sketch_agg("character_guid", log_registers)
+    return rows.groupBy("item").agg(F.hll_sketch_estimate(sketch).cast("long").alias("characters_est"))
 
 
 def approx_daily_active_characters(drops: DataFrame, rsd: float = 0.007) -> DataFrame:

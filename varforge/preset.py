@@ -63,7 +63,7 @@ RATE_MARKER = 99.0
 RATE_LO = 1.0
 RATE_WIDTH = 3.0
 # Largest effect pool that is broadcast to every task.
-MAX_POOL_ROWS = 100_000
+BROADCAST_POOL_ROWS = 100_000
 
 # Daily schedule: the first re-roll runs at 03:45:00 UTC on 9 November 2023,
 # then every 24 hours.

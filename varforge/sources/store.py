@@ -118,6 +118,10 @@ class VersionedTable:
         pointers = self._pointers(spark)
         return pointers[-1][0] if pointers else None
 
+    def versions(self, spark: SparkSession) -> set[str]:
+        """Names of all versions published so far."""
+        return {version for version, _ in self._pointers(spark)}
+
     def write(self, df: DataFrame, version: str, partition_by=None) -> str:
         """Write ``df`` as ``version`` and make it the current state; returns its folder."""
         spark = df.sparkSession
@@ -199,6 +203,9 @@ def insert_lenient(df: DataFrame, schema) -> DataFrame:
         if isinstance(field.dataType, DecimalType):
             cols.append(clamp_decimal(c.cast("double"), field.dataType.precision, field.dataType.scale)
                         .alias(field.name))
+        elif isinstance(field.dataType, IntegralType) and isinstance(df.schema[field.name].dataType, IntegralType):
+            top = (1 << (8 * {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}[field.dataType.simpleString()] - 1)) - 1
+            cols.append(F.greatest(F.lit(-top - 1), F.least(F.lit(top), c)).cast(field.dataType).alias(field.name))
         elif isinstance(field.dataType, IntegralType):
             cols.append(store_as(c.cast("double"), field.dataType.simpleString()).alias(field.name))
         else:

@@ -12,6 +12,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 from varforge import preset
+from varforge.sources.store import exists
 
 LOOT_COLUMNS = ("entry", "item", "reference", "chance", "questrequired", "lootmode",
                 "groupid", "mincount", "maxcount", "comment")
@@ -63,7 +64,9 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lineage of stored variants ``variable_loot_ref`` (value, new_entry, entry)."""
+    """The lineage of stored variants ``variable_loot_ref`` (value, new_entry, entry); empty before the first run."""
+    if not exists(spark, table_path(data_dir, "variable_loot_ref")):
+        return spark.createDataFrame([], "value INT, new_entry BIGINT, entry BIGINT")
     return read_table(spark, data_dir, "variable_loot_ref").select("value", "new_entry", "entry")
 
 
