@@ -100,3 +100,23 @@ def test_remap_same_with_broadcast_or_salt(spark, sf0001):
     small = sorted(tuple(r) for r in remap_drops(*args).collect())
     salted = sorted(tuple(r) for r in remap_drops(*args, broadcast_limit=0).collect())
     assert small == salted
+
+
+def test_wrong_arrival_times_close_no_day(spark, sf0001):
+    """Made-up rows dated far in the future, in the first of three runs, change no count of another day."""
+    staging, files = _split_source(spark, sf0001, parts=3)
+    landing, clean = os.path.join(staging, "landing"), os.path.join(staging, "clean")
+    row = spark.read.parquet(files[0]).where("item IS NOT NULL").limit(1)
+    future = F.lit("2090-01-01").cast("timestamp")
+    bad = (row.withColumn("ingest_ts", future).withColumn("event_id", F.lit(-1).cast("long"))
+           .union(row.withColumn("ingest_ts", future).withColumn("ts", future).withColumn("event_id", F.lit(-2).cast("long")))
+           .union(row.withColumn("ts", future).withColumn("event_id", F.lit(-3).cast("long"))))
+    bad.select(*drops(spark, sf0001).columns).coalesce(1).write.parquet(os.path.join(staging, "bad"))
+    made = [os.path.join(staging, "bad", f) for f in os.listdir(os.path.join(staging, "bad")) if f.endswith(".parquet")]
+    for step in ([files[0], *made], [files[1]], [files[2]]):
+        _land(step, landing)
+        got = streams.stream_daily_drop_counts(spark, sf0001, run_dir=os.path.join(staging, "run"), source=landing)
+    _land(files, clean)
+    expected = streams.stream_daily_drop_counts(spark, sf0001, run_dir=os.path.join(staging, "one"), source=clean)
+    rows = sorted(tuple(r) for r in expected.collect())
+    assert len(rows) > 0 and sorted(tuple(r) for r in got.collect()) == rows

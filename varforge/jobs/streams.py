@@ -68,22 +68,14 @@ def stream_dedup_drops(spark: SparkSession, data_dir: str, run_dir: str | None =
     return spark.read.schema(T.DROPS_SCHEMA).parquet(S.first_arrivals_path(f"{run}/deduplicated"))
 
 
-def _first_arrival_stream(spark: SparkSession, data_dir: str, run: str, source, max_files_per_trigger) -> DataFrame:
-    """Run the exact first-arrival stage and return its published output as a stream."""
-    stream = S.read_drop_stream(spark, source or _source(data_dir), max_files_per_trigger)
-    S.run_dedup(stream, f"{run}/first_arrivals", f"{run}/_checkpoints/first_arrivals")
-    return S.read_first_arrivals(spark, f"{run}/first_arrivals")
-
-
 def stream_daily_drop_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                              source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per closed day and item: deduplicated drops, units and distinct characters.
 
-    Two stages: the exact first-arrival stream, then a day-closing aggregation
-    over its output whose state is bounded by the watermark.
+    Days still open at the last arrival appear in a later run.
     """
     run = _run(spark, "stream_daily_drop_counts", run_dir)
-    rows = S.daily_item_counts(_first_arrival_stream(spark, data_dir, run, source, max_files_per_trigger))
+    rows = S.daily_item_counts(S.read_drop_stream(spark, source or _source(data_dir), max_files_per_trigger))
     S.run_available(rows, f"{run}/daily_counts", f"{run}/_checkpoints/daily_counts")
     return spark.read.schema(rows.schema).parquet(f"{run}/daily_counts")
 
@@ -93,17 +85,22 @@ def remap_drop_stream(spark: SparkSession, data_dir: str, seed=SEED, run_dir: st
     """Each arriving drop with its item rewritten to the day's re-rolled variant."""
     run = _run(spark, "remap_drop_stream", run_dir)
     stream = S.read_drop_stream(spark, source or _source(data_dir), max_files_per_trigger)
-    rows = S.remap_drops(stream, T.loot_tables(spark, data_dir), T.lineage(spark, data_dir), seed)
+    rows = S.remap_drops(stream, T.loot_tables(spark, data_dir), T.lineage(spark, data_dir), seed,
+                         store=new_run_dir(spark, "static_inputs"))
     S.run_available(rows, f"{run}/remapped", f"{run}/_checkpoints/remapped")
     return spark.read.schema(rows.schema).parquet(f"{run}/remapped")
 
 
 def stream_variant_drop_counts(spark: SparkSession, data_dir: str, seed=SEED, run_dir: str | None = None,
                                source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per closed day, item and original item: remapped drops and units."""
+    """Per closed day, item and original item: remapped drops and units.
+
+    Days still open at the last arrival appear in a later run.
+    """
     run = _run(spark, "stream_variant_drop_counts", run_dir)
-    firsts = _first_arrival_stream(spark, data_dir, run, source, max_files_per_trigger)
-    remapped = S.remap_drops(firsts, T.loot_tables(spark, data_dir), T.lineage(spark, data_dir), seed)
+    stream = S.read_drop_stream(spark, source or _source(data_dir), max_files_per_trigger)
+    remapped = S.remap_drops(stream, T.loot_tables(spark, data_dir), T.lineage(spark, data_dir), seed,
+                             store=new_run_dir(spark, "static_inputs"))
     rows = S.daily_variant_counts(remapped)
     S.run_available(rows, f"{run}/variant_counts", f"{run}/_checkpoints/variant_counts")
     return spark.read.schema(rows.schema).parquet(f"{run}/variant_counts")

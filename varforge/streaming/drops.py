@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varforge import preset
@@ -25,10 +25,12 @@ from varforge.operators.joins import broadcast_or_salted_join
 from varforge.operators.remap import hit_probability, lineage_lookup, lookup_value
 from varforge.plans.drop_reports import CLOSE_US_SQL, DEDUP_DROPS_SQL, EPOCH_SQL, FIRST_WITH_EPOCH_SQL
 from varforge.plans.reroll import LOOKUP_SQL
-from varforge.sources.store import exists, is_file, rename
+from varforge.sources.store import exists, is_file, materialize, rename
 from varforge.sources.tables import DROP_COLUMNS, DROPS_SCHEMA
 
 WATERMARK_DELAY = f"{(preset.DAY_CLOSE_DELAY_SECONDS + preset.EPOCH_SECONDS) // 3600} hours"
+# The longest delay of an arrival that may move the day-closing clock.
+CLOCK_MAX_LAG = "7 days"
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -98,46 +100,44 @@ def late_quarantine(drops: DataFrame) -> DataFrame:
             .select(*DROP_COLUMNS, "epoch", "reason", "lag_seconds"))
 
 
-def counted_drops(first_arrivals: DataFrame) -> DataFrame:
-    """First arrivals that count for their day, plus clock rows; watermarked by arrival time.
-
-    The input holds each event once (see :func:`run_dedup`). A drop counts
-    when it has an epoch and an item and arrived before its day closed; its
-    event time is the start of its day. Every input row also yields a clock row
-    (``_clock`` true) whose event time is its ``ingest_ts`` truncated to the
-    hour, so the watermark follows arrival time. With a delay of one day plus
-    the close delay, a day's groups are final once arrivals pass the day's
-    close (at most an hour later), and a drop that arrives before the close is
-    never behind the watermark. Clock rows form one group per hour, which the
-    watermark evicts; aggregations count only non-clock rows and drop groups
-    without any, a filter on an aggregate that the optimizer keeps above the
-    watermark.
-    """
-    rows = first_arrivals.withColumn("epoch", epoch_of(F.col("ts")))
-    counted = rows.filter(F.col("epoch").isNotNull() & F.col("item").isNotNull()
-                          & arrived_before_close(F.col("ingest_ts"), F.col("epoch")))
-    day_start = F.timestamp_micros(epoch_end_micros(F.col("epoch")) - F.lit(preset.EPOCH_SECONDS * 1_000_000))
-    data = counted.withColumn("event_time", day_start).withColumn("_clock", F.lit(False))
-    clock = (first_arrivals.select(F.date_trunc("hour", F.col("ingest_ts")).alias("event_time"))
-             .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in data.schema.fields
-                       if f.name not in ("event_time", "_clock")], "event_time", F.lit(True).alias("_clock")))
-    return data.unionByName(clock).withWatermark("event_time", WATERMARK_DELAY)
-
-
-def _real(c: Column) -> Column:
-    return F.when(~F.col("_clock"), c)
+def counted_drops(drops: DataFrame, *columns: str) -> DataFrame:
+    """The first arrival of each event that counts for its day: ``(event_time, epoch, *columns)``.
 
+    A drop counts when it has an epoch and an item and arrived before its day
+    closed. Copies of an event carry the same ``ts``, so they are compared within
+    their day, and a day's events leave the state when the day closes.
 
-def daily_item_counts(first_arrivals: DataFrame) -> DataFrame:
+    Arrivals drive the watermark: a day closes once the clock passes its end plus
+    the close delay. An arrival moves the clock if it is at most
+    :data:`CLOCK_MAX_LAG` later than its drop and not in the future, so a wrong
+    time stamp cannot close days early; its drop counts all the same. Clock rows
+    go through the aggregation as groups without a drop. Drops have a watermark of
+    their own that runs ahead, because Spark follows the lowest one: a drop dated in
+    the future waits for its day and moves nothing.
+    """
+    rows = drops.withColumn("epoch", epoch_of(F.col("ts")))
+    on_time = rows.filter(F.col("epoch").isNotNull() & arrived_before_close(F.col("ingest_ts"), F.col("epoch")))
+    day_start = F.timestamp_micros(epoch_end_micros(F.col("epoch")) - F.lit(preset.EPOCH_SECONDS * 1_000_000))
+    data = on_time.select(day_start.alias("event_time"), "epoch", "event_id", "ingest_ts", F.struct(*columns).alias("drop"))
+    clock = (drops.filter((F.col("ingest_ts") <= F.current_timestamp())
+                          & (F.col("ingest_ts") <= F.col("ts") + F.expr(f"INTERVAL {CLOCK_MAX_LAG}")))
+             .select(F.date_trunc("hour", F.col("ingest_ts")).alias("event_time"),
+                     *[F.lit(None).cast(f.dataType).alias(f.name) for f in data.schema.fields[1:]]))
+    marked = (data.unionByName(clock).withWatermark("event_time", "0 seconds")
+              .unionByName(clock.withWatermark("event_time", WATERMARK_DELAY)))
+    return (marked.groupBy("event_time", "epoch", "event_id").agg(F.min_by("drop", "ingest_ts").alias("drop"))
+            .filter(F.col("drop.item").isNotNull()).select("event_time", "epoch", "drop.*"))
+
+
+def daily_item_counts(drops: DataFrame) -> DataFrame:
     """Per closed day and item: events, units and distinct characters; append mode on a stream.
 
     The distinct count is a second aggregation over (day, item, character), so
-    no group holds a set of characters.
+    no group holds a set of characters. Days still open at the last arrival are held back.
     """
-    rows = counted_drops(first_arrivals)
-    per_char = (rows.groupBy("event_time", "epoch", "item", "character_guid")
-                .agg(F.count(_real(F.lit(1))).alias("_drops"), F.sum(_real(F.col("item_count"))).alias("_units"))
-                .filter(F.col("_drops") > 0))
+    per_char = (counted_drops(drops, "item", "item_count", "character_guid")
+                .groupBy("event_time", "epoch", "item", "character_guid")
+                .agg(F.count(F.lit(1)).alias("_drops"), F.sum("item_count").alias("_units")))
     per_item = per_char.groupBy("event_time", "epoch", "item").agg(
         F.sum("_drops").cast("long").alias("drops"), F.sum("_units").cast("long").alias("units"),
         F.count("character_guid").alias("characters"))
@@ -145,11 +145,13 @@ def daily_item_counts(first_arrivals: DataFrame) -> DataFrame:
 
 
 def daily_variant_counts(remapped: DataFrame) -> DataFrame:
-    """Per closed day, item and original item: events and units of remapped first arrivals."""
-    rows = counted_drops(remapped)
-    out = (rows.groupBy("event_time", "epoch", "item", "original_item")
-           .agg(F.count(_real(F.lit(1))).alias("drops"), F.sum(_real(F.col("item_count"))).cast("long").alias("units"))
-           .filter(F.col("drops") > 0))
+    """Per closed day, item and original item: events and units of remapped drops.
+
+    Days still open at the last arrival are held back.
+    """
+    out = (counted_drops(remapped, "item", "original_item", "item_count")
+           .groupBy("event_time", "epoch", "item", "original_item")
+           .agg(F.count(F.lit(1)).alias("drops"), F.sum("item_count").cast("long").alias("units")))
     return out.select("epoch", "item", "original_item", "drops", "units")
 
 
@@ -242,13 +244,9 @@ def first_arrivals_path(sink: str) -> str:
     return f"{sink}/batch_id=*/*.parquet"
 
 
-def read_first_arrivals(spark: SparkSession, sink: str) -> DataFrame:
-    """The first arrivals published by :func:`run_dedup`, as a stream."""
-    return spark.readStream.schema(DROPS_SCHEMA).parquet(first_arrivals_path(sink))
-
-
 def remap_drops(drops: DataFrame, loot: DataFrame, lineage: DataFrame, seed,
-                passes: int = preset.REROLL_PASSES, broadcast_limit: int = 2_000_000) -> DataFrame:
+                passes: int = preset.REROLL_PASSES, broadcast_limit: int = 2_000_000,
+                store: str | None = None) -> DataFrame:
     """Rewrite each drop's item to the variant the day's re-rolled loot table gives its source.
 
     Works on a stream or a batch with the same result. The draw of a drop is
@@ -257,12 +255,17 @@ def remap_drops(drops: DataFrame, loot: DataFrame, lineage: DataFrame, seed,
     loot keys are broadcast when a bounded count shows they are small, and
     joined with salt otherwise; drops that need no lookup get a spread
     non-matching key. A popular source or item therefore never loads one task.
+    A stream passes a new folder as ``store``: both static sides are computed
+    into it once, not in every micro-batch.
     """
     label = normalise_label(F.col("source_type"))
     table = F.when(label.isin(*preset.LOOT_TABLES), label)
     rows = drops.withColumn("epoch", epoch_of(F.col("ts"))).withColumn("_table", table)
     keys = (loot.select(F.col("loot_table").alias("_table"), F.col("entry").alias("source_entry"), "item")
             .distinct().withColumn("_has_row", F.lit(True)))
+    variants = lineage_lookup(lineage)
+    if store:
+        keys, variants = materialize(keys, f"{store}/loot_keys"), materialize(variants, f"{store}/lineage")
     rows = broadcast_or_salted_join(rows, keys, ["_table", "source_entry", "item"], "left",
                                     limit=broadcast_limit, salt_from=["event_id", "ingest_ts"])
     key = [F.col("_table"), F.col("source_entry"), F.col("item"), F.col("epoch")]
@@ -270,14 +273,12 @@ def remap_drops(drops: DataFrame, loot: DataFrame, lineage: DataFrame, seed,
     value = uniform_int(keyed_uniform(seed, "reroll:value", *key), preset.REROLL_VALUE_LO, preset.REROLL_VALUE_HI)
     usable = F.col("_has_row") & F.col("epoch").isNotNull()
     rows = rows.withColumn("_value", lookup_value(F.when(usable & hit, value), ["event_id", "ingest_ts"]))
-    rows = rows.join(lineage_lookup(lineage), ["item", "_value"], "left")
+    rows = rows.join(variants, ["item", "_value"], "left")
     return rows.select(*[c for c in DROP_COLUMNS if c != "item"],
                        F.coalesce(F.col("_new"), F.col("item")).alias("item"), "epoch",
                        F.col("item").alias("original_item")).select(*DROP_COLUMNS, "epoch", "original_item")
 
 
-
-
 # Oracle SQL (DuckDB, tables registered as views under their names): the batch
 # result each stream must end with, for the default seed.
 _COLS = ", ".join(DROP_COLUMNS)
