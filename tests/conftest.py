@@ -48,9 +48,19 @@ TABLES = ("item_template", "variable_loot_ref", "proc_spell", "creature_loot_tem
           "reference_loot_template", "loot_drops")
 
 
-def duck(folder: str):
+def duck_with_draws():
+    """A DuckDB connection that can repeat the library's keyed draws."""
     import duckdb
+    import pyarrow as pa
+    import xxhash
     con = duckdb.connect()
+    con.create_function("xxh64", lambda texts: pa.array([xxhash.xxh64_intdigest(t, 42) for t in texts.to_pylist()], pa.uint64()),
+                        ["VARCHAR"], "UBIGINT", type="arrow")
+    return con
+
+
+def duck(folder: str):
+    con = duck_with_draws()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import duck_with_draws
 from varforge.functions.draws import keyed_uniform, keyed_uniform_sql, uniform_int
 from varforge.functions.epochs import epoch_of, parse_start
 from varforge.functions.numeric import cap_value, chance_threshold, clamp_decimal, store_as
@@ -15,15 +16,14 @@ from varforge.functions.numeric import cap_value, chance_threshold, clamp_decima
 def test_draw_vectors(spark):
     df = spark.createDataFrame([(0, 7), (1, 7), (2, 7)], "a INT, b BIGINT")
     got = [r.u for r in df.orderBy("a").select(keyed_uniform(42, "tag", "a", "b").alias("u")).collect()]
-    assert got == [0.15498636830382284, 0.1349073966091321, 0.8058861282180585]
+    assert got == [0.6562326801970254, 0.9152078546686511, 0.1086708555334035]
 
 
 def test_draw_matches_duckdb(spark):
-    import duckdb
     rows = [(i, 1000 + i) for i in range(200)]
     df = spark.createDataFrame(rows, "a INT, b BIGINT")
     got = {(r.a, r.u) for r in df.select("a", keyed_uniform(7, "x", "a", "b").alias("u")).collect()}
-    con = duckdb.connect()
+    con = duck_with_draws()
     con.execute("CREATE TABLE t (a INTEGER, b BIGINT)")
     con.executemany("INSERT INTO t VALUES (?, ?)", rows)
     exp = set(con.execute(f"SELECT a, {keyed_uniform_sql(7, 'x', 'a', 'b')} FROM t").fetchall())

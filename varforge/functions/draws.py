@@ -4,10 +4,9 @@
 lost task is recomputed on a different split, and cannot appear in a join
 condition. Every random value in this library is instead a pure function of
 the row: the seed, a tag naming the purpose of the draw, and the row's key
-columns are joined with ``|``, hashed with MD5, and the first 13 hex digits
-(52 bits) are read as an integer and divided by 2**52. The result is uniform on
-[0, 1), identical on every engine that has MD5, and stable under retries,
-repartitioning and growth of unrelated rows.
+columns are joined with ``|`` and hashed with XXH64, and the upper 53 bits are
+divided by 2**53. The result is uniform on [0, 1), evaluated inside generated
+code, and stable under retries, repartitioning and growth of unrelated rows.
 
 Key columns must be non-null and should not be floating point, because
 ``concat_ws`` skips NULLs and floating-point text differs between engines.
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCALE = float(2 ** 52)
+_SCALE = float(2 ** 53)
 
 
 def _as_col(k) -> Column:
@@ -34,8 +33,7 @@ def keyed_uniform(seed, tag: str, *keys) -> Column:
     tag for every column, slot and purpose so that draws are independent.
     """
     parts = [F.lit(str(seed)), F.lit(tag)] + [_as_col(k).cast("string") for k in keys]
-    digest = F.md5(F.concat_ws("|", *parts))
-    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("long") / F.lit(_SCALE)
+    return F.shiftrightunsigned(F.xxhash64(F.concat_ws("|", *parts)), 11) / F.lit(_SCALE)
 
 
 def uniform_between(u: Column, lo: float, width: float) -> Column:
@@ -49,7 +47,6 @@ def uniform_int(u: Column, lo: int, hi: int) -> Column:
 
 
 def keyed_uniform_sql(seed, tag: str, *key_sql: str) -> str:
-    """The same draw written as DuckDB SQL, for oracle queries over the same keys."""
+    """The same draw in SQL, for an engine with a function ``xxh64(text)``: XXH64 with seed 42, unsigned."""
     parts = [f"'{seed}'", f"'{tag}'"] + [f"CAST({k} AS VARCHAR)" for k in key_sql]
-    digest = "md5(concat_ws('|', " + ", ".join(parts) + "))"
-    return f"(CAST(CAST(('0x' || substr({digest}, 1, 13)) AS BIGINT) AS DOUBLE) / CAST(4503599627370496 AS DOUBLE))"
+    return f"(CAST(xxh64(concat_ws('|', {', '.join(parts)})) >> 11 AS DOUBLE) / CAST({2 ** 53} AS DOUBLE))"
