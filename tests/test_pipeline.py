@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,3 +240,25 @@ def test_top_items_with_few_shards_equals_sql(spark, sf001):
     got = top_items_per_day(T.drops(spark, sf001), top=10, shards=2)
     expected = duck(sf001).execute(f"SELECT {', '.join(got.columns)} FROM ({TOP_ITEMS_PER_DAY_SQL})").fetchall()
     assert_same_rows(got.collect(), expected, "top items with 2 shards")
+
+
+def test_runs_follow_each_other_and_reset_restores_the_catalog(spark, sf0001):
+    from varforge.jobs import variants
+    from varforge.sources import tables as T
+    folder = tempfile.mkdtemp(prefix="runs-")
+    original = T.catalog(spark, sf0001).join(
+        T.lineage(spark, sf0001).select(F.col("new_entry").alias("entry")), "entry", "left_anti").select(
+        *T.catalog(spark, sf0001).columns)
+    original.write.parquet(f"{folder}/item_template.parquet")
+    for name in ("proc_spell", "creature_loot_template", "reference_loot_template"):
+        T.read_table(spark, sf0001, name).write.parquet(f"{folder}/{name}.parquet")
+    assert T.lineage(spark, folder).count() == 0
+    sizes = []
+    for seed in (1, 2):
+        variants.full_refresh_run(spark, folder, seed=seed, run_dir=folder)
+        sizes.append((T.catalog(spark, folder).count(), T.lineage(spark, folder).count()))
+    assert sizes[0] == sizes[1] and sizes[0][0] == original.count() + sizes[0][1]
+    variants.reset_variants(spark, folder, run_dir=folder)
+    assert T.lineage(spark, folder).count() == 0
+    restored = T.catalog(spark, folder)
+    assert restored.count() == original.count() and restored.exceptAll(original).count() == 0

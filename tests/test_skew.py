@@ -64,3 +64,12 @@ def test_salted_join_spreads_hot_key(spark):
         plain = _largest_share(loot.join(facts, "item", "left"))
         salted = _largest_share(salted_join(loot, facts, "item", "left", salt_from=["entry"]))
     assert plain > 0.3 and salted < 0.15
+
+
+def test_group_maximum_does_not_shuffle_wide_rows(spark):
+    from varforge.operators.effects import ratio_to_group_max
+    rows = spark.range(1000).select("id", (F.col("id") % 3).alias("kind"), F.col("id").cast("double").alias("power"))
+    with shuffled_joins(spark):
+        out = ratio_to_group_max(rows, "kind", "power")
+        assert "Exchange hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+        assert {r.group_max for r in out.collect()} == {997.0, 998.0, 999.0}

@@ -117,20 +117,21 @@ def publish(spark: SparkSession, data_dir: str, seed, run: str) -> tuple[DataFra
     """Generate, enrich and publish; returns (new catalog, new lineage), both stored under ``run``.
 
     The given catalog and lineage are never modified, so a failed run can be
-    repeated: it resets from the same inputs and overwrites its own versions.
-    The lineage is stored before the catalog, so a catalog version always has
-    its lineage.
+    repeated: it resets from the same inputs and publishes new versions.
+    The lineage is stored before the catalog, under the same version, so a catalog
+    version always has its lineage.
     """
     catalog = T.catalog(spark, data_dir)
     old_lineage = T.lineage(spark, data_dir)
     pool = T.effect_pool(spark, data_dir)
     checked = indexed_pool(pool)
+    version = f"{_run_version(seed)}-{uuid.uuid4().hex[:8]}"
     variants = materialize(V.generate_variants(catalog, old_lineage, seed), _work(run, "variants"))
     lineage_table = VersionedTable(f"{run}/variable_loot_ref")
-    lineage_table.write(V.variant_lineage(variants), _run_version(seed))
+    lineage_table.write(V.variant_lineage(variants), version)
     enriched = V.assign_effects(variants, pool, seed, indexed=checked)
     catalog_table = VersionedTable(f"{run}/item_template")
-    catalog_table.write(V.publish_variants(catalog, old_lineage, variants, enriched), _run_version(seed))
+    catalog_table.write(V.publish_variants(catalog, old_lineage, variants, enriched), version)
     return catalog_table.read(spark), lineage_table.read(spark)
 
 
@@ -140,11 +141,17 @@ def publish_variants(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame
     return new_catalog
 
 
-def reset_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog without the variants its lineage lists, stored as a new version."""
-    run = new_run_dir(spark, "reset_variants")
+def reset_variants(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The catalog without the variants its lineage lists, stored as a new version with an empty lineage.
+
+    With ``data_dir`` as ``run_dir``, later jobs start from the reset catalog.
+    """
+    run = run_dir or new_run_dir(spark, "reset_variants")
+    version = f"reset-{uuid.uuid4().hex[:8]}"
+    catalog, lineage = T.catalog(spark, data_dir), T.lineage(spark, data_dir)
+    VersionedTable(f"{run}/variable_loot_ref").write(lineage.limit(0), version)
     table = VersionedTable(f"{run}/item_template")
-    table.write(V.reset_variants(T.catalog(spark, data_dir), T.lineage(spark, data_dir)), "reset")
+    table.write(V.reset_variants(catalog, lineage), version)
     return table.read(spark)
 
 
@@ -173,7 +180,9 @@ def full_refresh_run(spark: SparkSession, data_dir: str, seed=SEED, epoch=EPOCH,
     snapshot (the given loot tables), and stored as the epoch's version. The
     inputs are never modified, so after a failure the job can be run again,
     also into the same ``run_dir``: it resets from the same inputs and
-    publishes new versions with identical content.
+    publishes new versions with identical content. With ``data_dir`` as
+    ``run_dir``, each run takes the catalog and lineage of the one before it;
+    the loot tables are always re-rolled from their snapshot.
     """
     run = run_dir or new_run_dir(spark, "full_refresh_run")
     new_catalog, new_lineage = publish(spark, data_dir, seed, run)

@@ -3,8 +3,8 @@
 A weapon's chance of gaining an effect in each empty slot grows with its damage
 per second relative to the strongest weapon of its subclass. The per-subclass
 maximum is a grouped aggregate with map-side partial aggregation; its result
-has one row per subclass and is joined back (Spark broadcasts it when its
-measured size is small, so a popular subclass never concentrates in one task).
+has one row per subclass and is broadcast, so a popular subclass never
+concentrates in one task.
 
 Effects are picked from a pool that is checked for unique ids. Its size decides
 whether it is broadcast or joined with salt. The pick for a slot is a keyed draw mapped to a
@@ -20,8 +20,9 @@ from varforge import preset
 from varforge.functions.draws import keyed_uniform, uniform_between
 from varforge.functions.numeric import cap_value, chance_threshold, clamp_decimal, rate_metric
 from varforge.operators.checks import failing_rows
-from varforge.operators.joins import salted_join
+from varforge.operators.joins import broadcast_or_salted_join, salted_join
 from varforge.operators.keys import global_rank
+from varforge.session import ensure_checkpoint_dir
 from varforge.sources.pool_file import PoolError
 
 
@@ -36,8 +37,13 @@ def group_max(df: DataFrame, group: str, metric: str, out: str) -> DataFrame:
 
 
 def ratio_to_group_max(df: DataFrame, group: str, metric: str, out: str = "group_max") -> DataFrame:
-    """Attach each row's group maximum of ``metric``; the maximum covers all rows given."""
-    return df.join(group_max(df, group, metric, out), group, "left")
+    """Attach each row's group maximum of ``metric``; the maximum covers all rows given.
+
+    The maxima are stored first, so their number is known and they are broadcast: wide rows are
+    not shuffled by group. Only with very many groups does a salted join take over.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return broadcast_or_salted_join(df, group_max(df, group, metric, out).checkpoint(), group, "left")
 
 
 def with_threshold(df: DataFrame, metric: str = "dps", gmax: str = "group_max",

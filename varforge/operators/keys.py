@@ -55,11 +55,6 @@ def global_rank(df: DataFrame, key: str, rank_col: str = "rank", buckets: int |
             .drop("_range", "_offset", "_local", "_id"))
 
 
-def iteration_series(spark, n: int = preset.VARIANTS) -> DataFrame:
-    """The variant numbers 0..n-1 in column ``value``."""
-    return spark.range(n).select(F.col("id").cast("int").alias("value"))
-
-
 def fan_out(df: DataFrame, n: int = preset.VARIANTS, value_col: str = "value") -> DataFrame:
     """Repeat every row ``n`` times with ``value`` 0..n-1; a narrow explode, no shuffle."""
     return df.withColumn(value_col, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))

@@ -65,11 +65,6 @@ def lineage_entries(lineage: DataFrame) -> DataFrame:
     return lineage.select(F.col("entry").alias("item")).distinct().withColumn("_eligible", F.lit(True))
 
 
-def having_variants(loot: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Loot rows whose item is an original listed in the lineage (a semi join)."""
-    return loot.join(lineage.select(F.col("entry").alias("item")).distinct(), "item", "left_semi")
-
-
 def _row_key(epoch: Column) -> list[Column]:
     return [F.col(c) for c in ROW_KEY] + [epoch]
 

@@ -88,19 +88,6 @@ def scope_filter(df: DataFrame, rule: ScopeRule = PRESET_RULE) -> DataFrame:
     return df.filter(rule.eligible())
 
 
-def exclude_patterns(df: DataFrame, col: str, substrings, prefix: str | None = None) -> DataFrame:
-    """Drop rows whose ``col`` holds any substring or starts with ``prefix``, ignoring case.
-
-    A NULL value is dropped too.
-    """
-    keep = F.col(col).isNotNull()
-    for s in substrings:
-        keep = keep & ~_true(contains_ci(F.col(col), s))
-    if prefix:
-        keep = keep & ~_true(starts_with_ci(F.col(col), prefix))
-    return df.filter(keep)
-
-
 def with_reasons(df: DataFrame, rule: ScopeRule = PRESET_RULE) -> DataFrame:
     """Add the four part flags and their conjunction ``eligible``."""
     return df.withColumns({

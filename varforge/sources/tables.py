@@ -12,7 +12,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 from varforge import preset
-from varforge.sources.store import exists
+from varforge.sources.store import VersionedTable, exists
 
 LOOT_COLUMNS = ("entry", "item", "reference", "chance", "questrequired", "lootmode",
                 "groupid", "mincount", "maxcount", "comment")
@@ -59,12 +59,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item catalog ``item_template``."""
+    """The item catalog ``item_template``: the version that runs into ``data_dir`` published last, or else its Parquet table."""
+    published = VersionedTable(f"{data_dir.rstrip('/')}/item_template")
+    if published.current_version(spark):
+        return published.read(spark)
     return read_table(spark, data_dir, "item_template")
 
 
 def lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lineage of stored variants ``variable_loot_ref`` (value, new_entry, entry); empty before the first run."""
+    """The lineage ``variable_loot_ref`` (value, new_entry, entry) of the variants in :func:`catalog`; empty before the first run.
+
+    A run publishes its lineage before its catalog, under the same version. The lineage of a
+    run that stopped in between is passed over.
+    """
+    folder = data_dir.rstrip("/")
+    version = VersionedTable(f"{folder}/item_template").current_version(spark)
+    if version:
+        return VersionedTable(f"{folder}/variable_loot_ref").read_version(spark, version).select("value", "new_entry", "entry")
     if not exists(spark, table_path(data_dir, "variable_loot_ref")):
         return spark.createDataFrame([], "value INT, new_entry BIGINT, entry BIGINT")
     return read_table(spark, data_dir, "variable_loot_ref").select("value", "new_entry", "entry")
