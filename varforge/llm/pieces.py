@@ -3,12 +3,13 @@
 Every piece has a log score. A text's encoding is the sequence of pieces with the highest
 sum, found by Viterbi over all pieces that match at each position; a double-array trie
 gives these matches. A character that no piece covers is written as its UTF-8 bytes. Spaces
-are part of the pieces, as a visible mark. No piece spans the start of a word, so words
-are encoded one by one and remembered by the worker process.
+are part of the pieces, as a visible mark. Where the vocabulary has no piece that spans the
+start of a word, words are encoded one by one and remembered by the worker process.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 from zlib import crc32
@@ -25,6 +26,10 @@ UNKNOWN_PENALTY = 10.0
 CACHE_WORDS = 400_000
 BYTES = 256
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+LATIN = "A-Za-z\u00c0-\u024f"
+# Words cut further where Latin letters meet other characters, and such a meeting.
+LETTERS = re.compile(f"{SPACE}*(?:[{LATIN}]+|[^{LATIN}{SPACE}]+)|{SPACE}+")
+MEETING = re.compile(f"[{LATIN}][^{LATIN}{SPACE}]|[^{LATIN}{SPACE}][{LATIN}]")
 
 _encoders: dict[str, Encoder] = {}
 
@@ -86,18 +91,6 @@ class Trie:
                 self.check[base + byte + 1] = state
                 todo.append((child, base + byte + 1))
 
-    def matches(self, text: bytes, start: int) -> list[tuple[int, int]]:
-        """``(end, value)`` of every word that begins at ``start``, shortest first."""
-        base, check, value, state, found = self.base, self.check, self.value, 0, []
-        for i in range(start, len(text)):
-            target = base[state] + text[i] + 1
-            if check[target] != state:
-                break
-            state = target
-            if value[state] >= 0:
-                found.append((i + 1, value[state]))
-        return found
-
 
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
@@ -105,7 +98,10 @@ class Encoder:
         usable = {i: p for i, p in enumerate(vocabulary.pieces) if i not in vocabulary.special}
         self.trie = Trie({p.encode(): i for i, p in usable.items()})
         self.unknown = min(vocabulary.scores[i] for i in usable) - UNKNOWN_PENALTY
-        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in usable.values())
+        # A text may be cut wherever no piece spans the cut: shorter words repeat more often.
+        self.split = None
+        if not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in usable.values()):
+            self.split = WORD if any(map(MEETING.search, usable.values())) else LETTERS
         self.words: dict[str, list[int]] = {}
         special = {i: b"" for i in vocabulary.special} | {i: bytes([b]) for b, i in enumerate(vocabulary.bytes)}
         self.raw = [special.get(i, p.encode()) for i, p in enumerate(vocabulary.pieces)]
@@ -114,25 +110,31 @@ class Encoder:
         """Ids of the sequence of pieces with the highest score. Of equal scores, the one found first stays: with
         the longer last piece."""
         text, scores = word.encode(), self.vocabulary.scores
-        best: list[tuple[float, int, int] | None] = [(0.0, 0, 0)] + [None] * len(text)
+        base, check, value = self.trie.base, self.trie.check, self.trie.value
+        size = len(text)
+        best, begin, last = [0.0] + [-math.inf] * size, [0] * (size + 1), [-1] * (size + 1)
         start = 0
-        while start < len(text):
-            here = best[start][0]
-            width = 1 if text[start] < 0x80 else 2 if text[start] < 0xE0 else 3 if text[start] < 0xF0 else 4
-            covered = False
-            for end, piece in self.trie.matches(text, start):
-                covered |= end == start + width
-                score = here + scores[piece]
-                if best[end] is None or score > best[end][0]:
-                    best[end] = (score, start, piece)
-            if not covered:
-                end, score = start + width, here + self.unknown
-                if best[end] is None or score > best[end][0]:
-                    best[end] = (score, start, -1)
-            start += width
-        ids, end = [], len(text)
+        while start < size:
+            here, first = best[start], text[start]
+            after = start + (1 if first < 0x80 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4)
+            covered, state = False, 0
+            for end in range(start + 1, size + 1):  # every piece that begins here, shortest first
+                target = base[state] + text[end - 1] + 1
+                if check[target] != state:
+                    break
+                state = target
+                piece = value[state]
+                if piece >= 0:
+                    covered |= end == after
+                    score = here + scores[piece]
+                    if score > best[end]:
+                        best[end], begin[end], last[end] = score, start, piece
+            if not covered and here + self.unknown > best[after]:
+                best[after], begin[after], last[after] = here + self.unknown, start, -1
+            start = after
+        ids, end = [], size
         while end:
-            _, start, piece = best[end]
+            start, piece = begin[end], last[end]
             ids += [piece] if piece >= 0 else [self.vocabulary.bytes[b] for b in reversed(text[start:end])]
             end = start
         return ids[::-1]
@@ -144,7 +146,7 @@ class Encoder:
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
         marked, ids = SPACE + text.replace(" ", SPACE), []
-        for word in WORD.findall(marked) if self.by_word else [marked]:
+        for word in self.split.findall(marked) if self.split else [marked]:
             known = self.words.get(word)
             if known is None:
                 known = self.words[word] = self.best_path(word)
