@@ -141,6 +141,15 @@ def test_secrets_of_one_owner_look_live(spark):
     assert masked[1].text == '[secret]" [secret]' and masked[2].text is None and masked[10].text == f"see {copied} [secret]"
 
 
+def test_secrets_stay_live_in_many_documents_of_one_owner(spark):
+    own = "ghp_" + "c3D4" * 10  # made up for the test
+    docs = spark.createDataFrame([(i, f"see {own}", "s1", i) for i in range(25)], "doc_id long, text string, source string, repo long")
+    found = secrets.find_secrets(docs).collect()
+    assert len(found) == 25 and all((r.spans, r.n_live, r.n_shared) == ("githost:4:48", 1, 0) for r in found)
+    assert {r.text for r in secrets.mask_secrets(docs).collect()} == {"see [secret]"}
+    assert {r.spans for r in secrets.find_secrets(docs, repository="repo").collect()} == {""}
+
+
 def test_every_document_has_a_row_of_secrets(docs):
     found = secrets.find_secrets(docs).collect()
     assert Counter(str(r.doc_id) for r in found) == Counter(i for i, _ in texts_of(docs))

@@ -58,8 +58,8 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets per document. A document's source is its owner; each document is a repository of it."""
-    return secrets.find_secrets(_read(spark, folder, "documents"), owner="source", repository="doc_id")
+    """Secrets per document. A document's source is its owner."""
+    return secrets.find_secrets(_read(spark, folder, "documents"), owner="source")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ repository holds does not gather its rows in one task.
 from __future__ import annotations
 
 import re
+from functools import reduce
 from hashlib import sha256
+from operator import and_
 
 import pandas as pd
 import xxhash
@@ -71,27 +73,27 @@ def _scan(texts: list[str]) -> dict:
     return made
 
 
-def _judge(docs: DataFrame, owner: Column, repository: Column, max_owners: int, max_repositories: int,
+def _judge(docs: DataFrame, owner: Column | str, repository: Column | str | None, max_owners: int, max_repositories: int,
            id_col: str, text_col: str, carry: tuple[Column, ...]) -> tuple[DataFrame, DataFrame]:
     """The scanned documents, and for those with candidates ``(row, spans, n_live, n_shared)``."""
     spark = docs.sparkSession
     path = f"{new_run_dir(spark, 'secrets')}/scanned"
-    scanned = map_texts(docs, SCHEMA, lambda: _scan, id_col, text_col,
-                        (owner.alias("_owner"), repository.alias("_repository"), *carry))
+    limits = {"_owner": (owner, max_owners)} | ({} if repository is None else {"_repository": (repository, max_repositories)})
+    holder = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, (c, _) in limits.items()]
+    scanned = map_texts(docs, SCHEMA, lambda: _scan, id_col, text_col, (*holder, *carry))
     scanned.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     scanned = spark.read.parquet(path)
-    found = scanned.where(F.size("found") > 0).select("_row", "_owner", "_repository", F.inline("found"))
-    holders = found.groupBy("value").agg(F.count_distinct("_owner").alias("owners"),
-                                         F.count_distinct("_repository").alias("repositories"))
-    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
-    spans = (found.join(holders.select("value", live.alias("live")), "value")
+    found = scanned.where(F.size("found") > 0).select("_row", *limits, F.inline("found"))
+    few = [F.count_distinct(name) <= most for name, (_, most) in limits.items()]
+    holders = found.groupBy("value").agg(reduce(and_, few).alias("live"))
+    spans = (found.join(holders, "value")
              .groupBy("_row").agg(
                  F.array_sort(F.collect_list(F.when(F.col("live") | (F.col("kind") < 3), F.struct("start", "kind", "end")))).alias("spans"),
                  F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_shared")))
     return scanned, spans
 
 
-def find_secrets(docs: DataFrame, owner: Column | str = "source", repository: Column | str = "doc_id",
+def find_secrets(docs: DataFrame, owner: Column | str = "source", repository: Column | str | None = None,
                  max_owners: int = 2, max_repositories: int = 20,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live, n_shared)``, one row per document.
@@ -99,11 +101,11 @@ def find_secrets(docs: DataFrame, owner: Column | str = "source", repository: Co
     ``spans`` lists ``kind:start:end`` of the secrets in order, joined by commas: every
     assigned password or key, access key and long hexadecimal string, and those of
     :data:`FORMATS` whose value looks live. A value looks live if at most ``max_owners``
-    owners and ``max_repositories`` repositories hold it; ``n_live`` and ``n_shared`` count
-    both sorts. ``base_sha256`` is the hash of the list without :data:`FORMATS`. Null and
-    empty texts hold none. A null owner or repository counts for no one.
+    owners hold it, in however many documents. Where the table names repositories, at most
+    ``max_repositories`` of them may hold it, too. ``n_live`` and ``n_shared`` count both
+    sorts. ``base_sha256`` is the hash of the list without :data:`FORMATS`. Null and empty
+    texts hold none. A null owner or repository counts for no one.
     """
-    owner, repository = (F.col(c) if isinstance(c, str) else c for c in (owner, repository))
     scanned, spans = _judge(docs, owner, repository, max_owners, max_repositories, id_col, text_col, ())
     kinds = F.array(*map(F.lit, KINDS))
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
@@ -122,11 +124,10 @@ def mask(text: str, spans: list, mark: str) -> str:
     return "".join([*out, text[end:]])
 
 
-def mask_secrets(docs: DataFrame, owner: Column | str = "source", repository: Column | str = "doc_id",
+def mask_secrets(docs: DataFrame, owner: Column | str = "source", repository: Column | str | None = None,
                  max_owners: int = 2, max_repositories: int = 20, mark: str = "[secret]",
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with the secrets that :func:`find_secrets` lists replaced by ``mark``."""
-    owner, repository = (F.col(c) if isinstance(c, str) else c for c in (owner, repository))
     scanned, spans = _judge(docs, owner, repository, max_owners, max_repositories, id_col, text_col,
                             (F.struct("*").alias("_document"),))
 
