@@ -113,6 +113,24 @@ def test_near_duplicates_match_all_pairs(docs):
     assert want == sorted((1 << 40 if r.doc_id is None else r.doc_id, r.fingerprint, r.component_id) for r in found)
 
 
+def test_dropping_near_duplicates_keeps_one_row_of_each_group(docs):
+    docs = docs.where("doc_id is null or doc_id != 11")
+    rows = sorted(docs.collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0))
+    label = groups_of([slow_fingerprint(r.text or "") for r in rows], 3)
+    left = simhash.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    left = left.collect()
+    assert {tuple(r) for r in left} <= {tuple(r) for r in rows}
+    assert sorted(str(r.doc_id) for r in left) == sorted(str(rows[i].doc_id) for i in set(label))
+
+
+def test_near_copies_go_by_row_not_by_id(spark):
+    copy, own, other = "one two three four", "five six seven eight", "nine ten eleven twelve"
+    rows = [(3, copy), (3, copy), (5, copy.upper()), (5, own), (None, copy.title()), (None, other), (None, other)]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert len(left) == 3 and set(map(tuple, left)) == {(3, copy), (5, own), (None, other)}
+
+
 def test_link_forest_joins_what_all_pairs_join():
     rng = np.random.default_rng(3)
     prints = set()

@@ -24,13 +24,13 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from varforge.llm.components import component_roots
 from varforge.llm.texts import map_texts
-from varforge.session import ensure_checkpoint_dir
+from varforge.session import ensure_checkpoint_dir, new_run_dir
 
 SEED = 42
 # Fingerprints in a tile: 256 KB, compared with another tile in about a second.
@@ -60,13 +60,14 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > n).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, fp)``: the fingerprint of every whole text."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text",
+                 carry: tuple[Column, ...] = ()) -> DataFrame:
+    """``(doc_id, *carry, fp)``: the fingerprint of every whole text."""
 
     def start():
         return lambda texts: {"fp": [fingerprint(t, shingle_words) for t in texts]}
 
-    return map_texts(docs, StructType([StructField("fp", LongType())]), start, id_col, text_col)
+    return map_texts(docs, StructType([StructField("fp", LongType())]), start, id_col, text_col, carry)
 
 
 def link_forest(left: np.ndarray, right: np.ndarray | None, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,9 +158,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def _groups(marked: DataFrame, radius: int) -> DataFrame:
-    """``(fp, component_id)`` for each fingerprint of ``marked (doc_id, fp)``."""
-    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
+def _groups(marked: DataFrame, radius: int, key: str = "doc_id") -> DataFrame:
+    """``(fp, component_id)`` for each fingerprint of ``marked``: the smallest ``key`` in its component."""
+    prints = marked.groupBy("fp").agg(F.min(key).alias("first"))
     roots = component_roots(_links(prints.select("fp"), radius))
     rooted = (prints.join(roots, prints.fp == roots.node, "left")
               .select("fp", "first", F.coalesce("root", "fp").alias("root")))
@@ -169,11 +170,17 @@ def _groups(marked: DataFrame, radius: int) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The whole rows of ``docs`` whose id is the ``component_id`` that :func:`near_duplicates` gives them.
+    """One whole row of ``docs`` for each component of :func:`near_duplicates`: a row with the ``component_id`` as its id.
 
-    Rows that repeat both an id and a near copy of a text all stay; ids are meant to be unique.
+    Rows are told apart by a stored number, not by their ids. A row thus stays or goes by
+    its own text, also where its id is null or repeated.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    marked = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
-    copies = marked.join(_groups(marked, radius), "fp").where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, docs[id_col] == copies["doc_id"], "left_anti")
+    spark = docs.sparkSession
+    path = f"{new_run_dir(spark, 'simhash')}/marked"
+    marked = fingerprints(docs, shingle_words, id_col, text_col, (F.struct("*").alias("_document"),))
+    marked.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    marked = spark.read.parquet(path)
+    # Null ids come last.
+    keyed = marked.select("fp", "row", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row").alias("key"))
+    copies = keyed.join(_groups(keyed, radius, "key"), "fp").where("row != component_id.row").select("row")
+    return marked.join(copies, "row", "left_anti").select("_document.*")
