@@ -77,6 +77,25 @@ def test_fillings_use_every_length_and_few_sequences(capacity):
     assert packing.fill_sequences(np.zeros(capacity + 1, int), capacity) == []
 
 
+def test_sequences_are_filled_by_exact_triples_and_longer_fillings():
+    counts = np.zeros(4097, int)
+    counts[[2096, 1640, 1600, 976, 856, 700]], counts[[1560, 650]] = 1000, 2000
+    assert sum(times for _, times in packing.fill_sequences(counts, 4096)) == 3000  # all of them full
+
+
+def test_fillings_are_all_that_no_longer_piece_improves():
+    counts = np.array([0, 0, 2, 2, 0, 1, 0, 1, 0, 0, 0, 0])
+    found = [f for f in packing.fillings(counts, 11, lambda: 11) if f]
+    ways = [tuple(length for length, n in zip((7, 5, 3, 2), uses) for _ in range(n)) for uses in product(range(2), range(2), range(3), range(3))]
+    ways = [w for w in ways if w and sum(w) <= 11]
+
+    def holds(large: tuple, small: tuple) -> bool:  # the pieces of small fit into those of large
+        return not small or any(small[0] <= x and holds((*large[:i], x - small[0], *large[i + 1:]), small[1:]) for i, x in enumerate(large))
+
+    assert len(found) == len(set(found)) and set(found) <= set(ways)
+    assert all(any(holds(f, w) for f in found) for w in ways)
+
+
 def test_pieces_have_the_best_score_and_decode():
     words = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -4.0, "▁a": -2.2, "ba": -3.9, "▁ab": -6.5, "é": -4.0}
     names = [f"<0x{b:02X}>" for b in range(256)] + list(words)

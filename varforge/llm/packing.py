@@ -9,7 +9,8 @@ piece then takes the place that its rank among the pieces of its length gives it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from itertools import islice
 from zlib import crc32
 
@@ -27,7 +28,7 @@ from varforge.session import new_run_dir
 
 # The split pattern of tokenizers that mark word ends and drop white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
-# Fillings tried for each longest piece, and fillings tried in all, while the packing may still improve.
+# Fillings that the first search tries for each longest piece, and steps of each search while the packing may still improve.
 BRANCHES = 3
 MAX_NODES = 20_000
 
@@ -48,8 +49,8 @@ def encode_texts(texts: list[str], cache: WordCache) -> Iterator[bytes]:
         yield b"".join(map(known.__getitem__, words))
 
 
-def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` from the lengths with ``counts`` left, the fullest first.
+def long_fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
+    """A few good ways to fill ``room`` from the lengths with ``counts`` left, found without a search.
 
     One piece that fits exactly dominates all others. Exact pairs come next, those with
     the longest piece first. Failing both, the longest piece that fits is placed and the
@@ -67,65 +68,162 @@ def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
             return
         for length in lengths[:BRANCHES].tolist():
             counts[length] -= 1
-            rest = next(fillings(counts, room - length))
+            rest = next(long_fillings(counts, room - length))
             counts[length] += 1
             yield (length, *rest)
 
 
+def lengths_needed(lengths: list[int], limits: list[int], room: int) -> np.ndarray:
+    """For each sum up to ``room``, how many of the ascending ``lengths`` it takes, from the first on, to reach it.
+
+    At most ``limits`` pieces of each length are used. Sums out of reach get ``len(lengths) + 1``.
+    """
+    within, reached, size = (1 << room + 1) - 1, [1], room // 8 + 1
+    for length, most in zip(lengths, limits):
+        sums, most, step = reached[-1], min(most, room // length), 1
+        while most:
+            step = min(step, most)
+            sums |= sums << step * length & within
+            most, step = most - step, 2 * step
+        reached.append(sums)
+    needed = np.zeros(room + 1, np.int16)
+    for i in range(0, len(reached), 256):
+        bits = np.frombuffer(b"".join(r.to_bytes(size, "little") for r in reached[i:i + 256]), np.uint8).reshape(-1, size)
+        needed += (1 - np.unpackbits(bits, axis=1, count=room + 1, bitorder="little")).sum(axis=0, dtype=np.int16)
+    return needed
+
+
+def sums_to(total: int, lengths: list[int], limits: list[int], needed: np.ndarray, below: int) -> Iterator[tuple[int, ...]]:
+    """The choices of pieces from the first ``below`` lengths that add up to ``total``, long pieces first.
+
+    Where one piece fills the rest, it dominates all choices of several.
+    """
+    end = bisect_right(lengths, total, hi=below)
+    if not total or end and lengths[end - 1] == total:
+        yield (total,) if total else ()
+        return
+    for i in range(end - 1, int(needed[total]) - 2, -1):
+        for times in range(min(limits[i], total // lengths[i]), 0, -1):
+            rest = total - times * lengths[i]
+            if needed[rest] <= i:
+                for others in sums_to(rest, lengths, limits, needed, i):
+                    yield (lengths[i],) * times + others
+
+
+def dominated(filling: tuple[int, ...], counts: np.ndarray, room: int) -> bool:
+    """Whether a longer piece that is left over could take the place of some pieces of the filling."""
+    one = many = 0  # sums of one piece, and of several
+    for length in filling:
+        many |= (one | many) << length
+        one |= 1 << length
+    spare = room - sum(filling)
+    longer = many
+    for more in range(1, spare + 1):
+        longer |= (one | many) << more
+    bits = np.unpackbits(np.frombuffer(longer.to_bytes(room // 8 + 1, "little"), np.uint8), count=room + 1, bitorder="little")
+    return bool(bits[counts[:room + 1] > np.bincount(filling, minlength=room + 1)].any())
+
+
+def fillings(counts: np.ndarray, room: int, spare: Callable[[], int]) -> Iterator[tuple[int, ...] | None]:
+    """All undominated ways to fill ``room`` from the lengths with ``counts`` left, the fullest first.
+
+    None stands for a dominated one. The fillings end where more than ``spare()`` tokens
+    would be wasted. ``counts`` may change between two results if it is restored before
+    the next is asked for.
+    """
+    present = np.flatnonzero(counts[:max(room, 0) + 1])
+    if not len(present) or counts[room]:
+        yield (room,) if len(present) else ()
+        return
+    lengths, limits = present.tolist(), counts[present].tolist()
+    needed = lengths_needed(lengths, limits, room)
+    for total in range(room, 0, -1):
+        if room - total > spare():
+            return
+        if needed[total] <= len(lengths):
+            for filling in sums_to(total, lengths, limits, needed, len(lengths)):
+                yield None if dominated(filling, counts, room) else filling
+
+
 def fill_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Fillings with their numbers of sequences, which place ``counts[i]`` pieces of each length ``i``.
 
-    Depth-first branch and bound over the fillings around the longest piece left. The
-    first packing found takes the best fit everywhere. A branch ends when its waste
-    leaves no way to save a sequence against the best packing so far. The search stops
-    when the number of sequences equals the total length over the capacity, or after
-    :data:`MAX_NODES` steps; the best packing is complete in any case.
+    Depth-first branch and bound over the fillings around the longest piece left, in two
+    searches. The first follows a few good fillings of each piece and soon has a packing
+    near the best. The second takes all undominated fillings that waste little enough to
+    improve on it, each as often as its pieces allow and later once, so that any mix can be
+    reached. A branch ends when its waste leaves no way to save a sequence against the best
+    packing so far. The searches stop when the number of sequences equals the total length
+    over the capacity, or after :data:`MAX_NODES` steps each; the best packing is complete
+    in any case.
     """
     total = int((counts * np.arange(len(counts))).sum())
+    if not total:
+        return []
     fewest = -(-total // capacity)
-    best, best_size, nodes = [], None, 0
-    path: list[tuple[tuple[int, ...], int]] = []
+    best, best_size, waste = [], None, 0
     left = counts.astype(np.int64).copy()
 
-    def options() -> Iterator[tuple[int, ...]]:
-        present = np.flatnonzero(left)
-        longest = int(present[-1])
+    def most_uses(filling: tuple[int, ...]) -> int:
+        lengths, uses = np.unique(filling, return_counts=True)
+        return int((left[lengths] // uses).min())
+
+    def good_options() -> Iterator[tuple[tuple[int, ...], int]]:
+        longest = int(np.flatnonzero(left)[-1])
         left[longest] -= 1
-        found = sorted({(longest, *f) for f in islice(fillings(left, capacity - longest), BRANCHES)},
+        found = sorted({(longest, *f) for f in islice(long_fillings(left, capacity - longest), BRANCHES)},
                        key=lambda f: (-sum(f), tuple(-x for x in f)))
         left[longest] += 1
-        return iter(found)
+        for filling in found:
+            yield filling, most_uses(filling)
+
+    def all_options() -> Iterator[tuple[tuple[int, ...], int] | None]:
+        longest = int(np.flatnonzero(left)[-1])
+        for once in (False, True):
+            found = 0
+            left[longest] -= 1
+            for filling in fillings(left, capacity - longest, lambda: (best_size - 1) * capacity - total - waste):
+                left[longest] += 1
+                times = 0 if filling is None else most_uses((longest, *filling))
+                found += times > 0
+                yield ((longest, *filling), 1 if once else times) if times > once else None
+                left[longest] -= 1
+            left[longest] += 1
+            if found < 2:  # nothing to mix
+                return
 
     def place(filling: tuple[int, ...], times: int) -> None:
         for length in filling:
             left[length] -= times
 
-    if not total:
-        return []
-    stack, used, waste = [options()], 0, 0
-    while stack and (best_size is None or best_size > fewest and nodes < MAX_NODES):
-        filling = next(stack[-1], None)
-        if filling is None:
-            stack.pop()
-            if path:
-                filling, times = path.pop()
-                place(filling, -times)
-                used, waste = used - times, waste - times * (capacity - sum(filling))
-            continue
-        nodes += 1
-        lengths, uses = np.unique(filling, return_counts=True)
-        times = int((left[lengths] // uses).min())
-        lost = waste + times * (capacity - sum(filling))
-        if best_size is not None and total + lost > (best_size - 1) * capacity:
-            continue
-        place(filling, times)
-        path.append((filling, times))
-        used, waste = used + times, lost
-        if left.any():
-            stack.append(options())
-        else:
-            best, best_size = list(path), used
-            stack.append(iter(()))
+    for options in (good_options, all_options):
+        path: list[tuple[tuple[int, ...], int]] = []
+        stack, used, nodes = [options()], 0, 0
+        while stack and (best_size is None or best_size > fewest and nodes < MAX_NODES):
+            option = next(stack[-1], ())
+            if option == ():
+                stack.pop()
+                if path:
+                    filling, times = path.pop()
+                    place(filling, -times)
+                    used, waste = used - times, waste - times * (capacity - sum(filling))
+                continue
+            nodes += 1
+            if option is None:
+                continue
+            filling, times = option
+            lost = waste + times * (capacity - sum(filling))
+            if best_size is not None and total + lost > (best_size - 1) * capacity:
+                continue
+            place(filling, times)
+            path.append((filling, times))
+            used, waste = used + times, lost
+            if left.any():
+                stack.append(options())
+            else:
+                best, best_size = list(path), used
+                stack.append(iter(()))
+        left[:], waste = counts, 0
     return best
 
 
