@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varforge.llm import (exact_dedup, line_dedup, line_rules, packing, pieces, quality, secrets, simhash, token_counts,
-                          toxicity)
+from varforge.llm import (exact_dedup, line_dedup, line_rules, packing, periodic_runs, pieces, quality, secrets, simhash,
+                          token_counts, toxicity, warc, whitening)
 from varforge.llm.labels import id_remainder
+from varforge.session import new_run_dir
 
 # Scores from here on predict label 1.
 PREDICT = 0.3
@@ -86,3 +87,29 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The document that stays for each document's text."""
     return exact_dedup.exact_duplicates(_read(spark, folder, "documents"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest, and hashes of all runs and of the text without repetitions."""
+    found = periodic_runs.periodic_runs(docs, min_words=6, min_repeats=4)
+    longest = periodic_runs.longest_run(F.col("runs"))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    return (found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened coordinates of every embedding."""
+    return whitening.whiten(_read(spark, folder, "embeddings"), components=32)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the web pages, read the archives back, and give size, digest and kind of each page's record."""
+    pages, path = _read(spark, folder, "pages"), f"{new_run_dir(spark, 'archives')}/warc"
+    warc.write_archives(pages, path, min_revisit_bytes=0)
+    kind = pages.schema["page_id"].dataType
+    return warc.read_pages(spark, path).select(F.col("key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                               F.col("refers_to").cast(kind).alias("refers_to"))
