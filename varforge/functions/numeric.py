@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType, NumericType
 
 from varforge import preset
 
@@ -60,3 +61,22 @@ def store_as(c: Column, dtype: str) -> Column:
         r = F.when(r > F.lit(float(hi)), F.lit(float(hi))).when(r < F.lit(float(lo)), F.lit(float(lo))).otherwise(r)
         return r.cast(key)
     return c.cast(dtype)
+
+
+def store_lenient(c: Column, source: DataType, target: DataType) -> Column:
+    """Store a number of type ``source`` in a column of type ``target``; one out of range takes the nearest bound.
+
+    Whole-number targets round half to even, decimal ones half up. Whole numbers and decimals keep all
+    their digits on the way. NaN has no nearest bound and becomes NULL. Types that are not numbers are cast as they are.
+    """
+    if isinstance(target, DecimalType):
+        digits = "9" * target.precision
+        high = digits[:target.precision - target.scale] + "." + digits[target.precision - target.scale:]
+    elif isinstance(target, IntegralType):
+        high = str(_INT_RANGES[target.simpleString()][1])
+        c = F.bround(c, 0) if not isinstance(source, IntegralType) else c
+    if not isinstance(target, (DecimalType, IntegralType)) or not isinstance(source, NumericType):
+        return c.cast(target)
+    low = f"-{high}" if isinstance(target, DecimalType) else str(_INT_RANGES[target.simpleString()][0])
+    number = F.when(~F.isnan(c), c) if isinstance(source, (FloatType, DoubleType)) else c
+    return F.coalesce(number.try_cast(target), F.when(number > 0, F.lit(high).cast(target)).when(number < 0, F.lit(low).cast(target)))

@@ -13,7 +13,7 @@ pool index, so it is evaluated per row and slot, uniform and with replacement.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varforge import preset
@@ -36,14 +36,14 @@ def group_max(df: DataFrame, group: str, metric: str, out: str) -> DataFrame:
     return df.groupBy(group).agg(F.max(metric).alias(out))
 
 
-def ratio_to_group_max(df: DataFrame, group: str, metric: str, out: str = "group_max") -> DataFrame:
-    """Attach each row's group maximum of ``metric``; the maximum covers all rows given.
+def ratio_to_group_max(df: DataFrame, group: str, metric: str, out: str = "group_max", among: DataFrame | None = None) -> DataFrame:
+    """Attach each row's group maximum of ``metric``; the maximum covers all rows of ``among``, by default ``df``.
 
     The maxima are stored first, so their number is known and they are broadcast: wide rows are
     not shuffled by group. Only with very many groups does a salted join take over.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return broadcast_or_salted_join(df, group_max(df, group, metric, out).checkpoint(), group, "left")
+    return broadcast_or_salted_join(df, group_max(df if among is None else among, group, metric, out).checkpoint(), group, "left")
 
 
 def with_threshold(df: DataFrame, metric: str = "dps", gmax: str = "group_max",
@@ -119,17 +119,15 @@ def join_pool(df: DataFrame, side: DataFrame, size: int, on: str) -> DataFrame:
     return salted_join(df, side, on, "left")
 
 
-def random_pick(df: DataFrame, numbered_pool: DataFrame, size: int, seed, keys, tag: str,
-                out: str) -> DataFrame:
-    """Pick a pool spell per row, uniformly and with replacement, into column ``out``.
+def random_pick(size: int, seed, keys, tag: str) -> Column:
+    """Index 0..size-1 of a pool effect per row, uniform and with replacement."""
+    return F.floor(keyed_uniform(seed, tag, *keys) * F.lit(size)).cast("long")
 
-    The keyed draw is mapped to a pool index 0..size-1 and looked up in the
-    numbered pool.
-    """
-    pick_col = f"_{out}_pick"
-    picked = numbered_pool.select(F.col("pick").alias(pick_col), F.col("spell_id").alias(out))
-    drawn = df.withColumn(pick_col, F.floor(keyed_uniform(seed, tag, *keys) * F.lit(size)).cast("int"))
-    return join_pool(drawn, picked, size, pick_col).drop(pick_col)
+
+def pool_lookup(numbered_pool: DataFrame) -> DataFrame:
+    """The pool listed twice, ``(_look, _spell, _power)``: under odd keys by pool index, under even ones by spell id."""
+    by_index = numbered_pool.select((F.col("pick") * 2 + 1).cast("long").alias("_look"), F.col("spell_id").alias("_spell"), F.col("power").alias("_power"))
+    return by_index.unionByName(by_index.withColumn("_look", F.col("_spell").cast("long") * 2))
 
 
 def fill_empty_slots(df: DataFrame, slot: int, new_col: str, spell_col: str) -> DataFrame:
@@ -144,19 +142,12 @@ def fill_empty_slots(df: DataFrame, slot: int, new_col: str, spell_col: str) ->
     })
 
 
-def resolve_rates(df: DataFrame, numbered_pool: DataFrame, size: int, slot: int, seed, keys) -> DataFrame:
-    """Replace a marker rate 99 by u / power of the slot's spell, u uniform on [1, 4).
-
-    The power is a scalar lookup by spell id (unique in the pool, so at most
-    one match); a spell missing from the pool gives NULL.
-    """
-    sid, _, rate, _ = preset.slot_columns(slot)
-    powers = numbered_pool.select(F.col("spell_id").alias(sid), F.col("power").alias("_power"))
+def resolve_rates(df: DataFrame, slot: int, power_col: str, seed, keys) -> DataFrame:
+    """Replace a marker rate 99 by u / power of the slot's spell, u uniform on [1, 4); NULL without a power."""
+    rate = preset.slot_columns(slot)[2]
     u = uniform_between(keyed_uniform(seed, f"rate:{slot}", *keys), preset.RATE_LO, preset.RATE_WIDTH)
-    looked = join_pool(df, powers, size, sid)
-    return looked.withColumn(
-        rate, F.when(F.col(rate) == F.lit(preset.RATE_MARKER), F.try_divide(u, F.col("_power").cast("double")))
-        .otherwise(F.col(rate))).drop("_power")
+    return df.withColumn(rate, F.when(F.col(rate) == F.lit(preset.RATE_MARKER), F.try_divide(u, F.col(power_col).cast("double")))
+                         .otherwise(F.col(rate)))
 
 
 def assign_slot_effects(weapons: DataFrame, pool: DataFrame, seed, keys,
@@ -167,18 +158,22 @@ def assign_slot_effects(weapons: DataFrame, pool: DataFrame, seed, keys,
     trigger 2, cooldown 100 and rate u / power with u uniform on [1, 4). Any
     other slot keeps its four fields, except that a rate equal to the marker 99
     becomes u / power of its spell, NULL when the spell is not in the pool.
+    One join per slot serves both: a new effect is looked up by its drawn pool
+    index, a marked slot by its spell id, and all other slots match nothing.
     ``indexed`` passes the result of :func:`indexed_pool` when the pool was
     already checked.
     """
     numbered, size = indexed or indexed_pool(pool)
+    lookup = pool_lookup(numbered)
     out = weapons
     for i in range(1, n + 1):
-        sid = f"spellid_{i}"
-        out = out.withColumn(f"_new_{i}", F.coalesce((F.col(sid) == 0) & (F.col(f"flag_{i}") == 1), F.lit(False)))
-        out = random_pick(out, numbered, size, seed, keys, f"pick:{i}", f"_pid_{i}")
-        out = fill_empty_slots(out, i, f"_new_{i}", f"_pid_{i}")
-        out = resolve_rates(out, numbered, size, i, seed, keys)
-        out = out.drop(f"_new_{i}", f"_pid_{i}")
+        sid, _, rate, _ = preset.slot_columns(i)
+        out = out.withColumn("_new", F.coalesce((F.col(sid) == 0) & (F.col(f"flag_{i}") == 1), F.lit(False)))
+        out = out.withColumn("_look", F.when(F.col("_new"), random_pick(size, seed, keys, f"pick:{i}") * 2 + 1)
+                             .when(F.col(rate) == F.lit(preset.RATE_MARKER), F.col(sid).cast("long") * 2))
+        out = join_pool(out, lookup, size, "_look")
+        out = resolve_rates(fill_empty_slots(out, i, "_new", "_spell"), i, "_power", seed, keys)
+        out = out.drop("_new", "_look", "_spell", "_power")
     return out
 
 

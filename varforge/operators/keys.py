@@ -15,7 +15,7 @@ partitioning of the expanded variants: ``buckets`` partitions, each holding
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varforge import preset
@@ -82,6 +82,11 @@ def variant_partitions(base_rows: int, n: int, default: int, rows_per_partition:
     return max(1, needed, min(default, base_rows))
 
 
+def variant_key() -> Column:
+    """New key of variant number ``value``, from the columns ``max_key``, ``base_count`` and ``_rank``."""
+    return (F.col("max_key") + F.lit(1) + F.col("value").cast("long") * F.col("base_count") + F.col("_rank")).cast("long")
+
+
 def assign_variant_keys(eligible: DataFrame, candidate_rows: DataFrame, n: int = preset.VARIANTS,
                         key: str = "entry", new_key: str = "new_entry",
                         buckets: int | None = None, rows_per_partition: int = 1_000_000) -> DataFrame:
@@ -99,8 +104,7 @@ def assign_variant_keys(eligible: DataFrame, candidate_rows: DataFrame, n: int =
     ranked = global_rank(eligible, key, "_rank", buckets)
     expanded = fan_out(ranked.crossJoin(F.broadcast(stats)), n)
     return (expanded
-            .withColumn(new_key, (F.col("max_key") + F.lit(1) + F.col("value").cast("long") * F.col("base_count")
-                                  + F.col("_rank")).cast("long"))
+            .withColumn(new_key, variant_key())
             .drop("_rank", "max_key", "base_count"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from varforge import preset
 from varforge.functions.draws import keyed_uniform, uniform_between
@@ -40,11 +41,29 @@ def fill_with_probability(df: DataFrame, fills: dict, seed, keys, p: float = pre
     return df.withColumns(assignments)
 
 
-def update_where(df: DataFrame, assignments: dict, cond=None) -> DataFrame:
-    """Rewrite columns on all rows, or only where ``cond`` holds; all right sides read the old row."""
-    if cond is None:
-        return df.withColumns(assignments)
-    return df.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in assignments.items()})
+def scale_columns(df: DataFrame, factors: dict) -> DataFrame:
+    """Set each column to ``column * by / over``, with ``factors`` as ``{column: (by, over)}``; NULL over 0.
+
+    Floating columns are multiplied before they are divided. Whole numbers become BIGINT, rounded half to
+    even in whole-number arithmetic, since a product of two has more digits than a double. The steps are
+    projections of their own: written as one expression, they would repeat each other many times over.
+    """
+    whole = [c for c in factors if isinstance(df.schema[c].dataType, IntegralType)]
+    columns = df.columns
+    out = df.withColumns({c: F.try_divide(F.col(c) * by, over) for c, (by, over) in factors.items() if c not in whole})
+    if not whole:
+        return out
+    out = out.withColumns({f"_product_{c}": F.col(c).cast("bigint") * factors[c][0] for c in whole}
+                          | {f"_over_{c}": F.when(factors[c][1] != 0, factors[c][1]).cast("bigint") for c in whole})
+    out = out.withColumns({f"_quotient_{c}": F.call_function("div", F.col(f"_product_{c}"), F.col(f"_over_{c}")) for c in whole}
+                          | {f"_twice_{c}": F.abs(F.col(f"_product_{c}") % F.col(f"_over_{c}")) * 2 for c in whole})
+
+    def rounded(c: str):
+        twice, over, quotient = F.col(f"_twice_{c}"), F.abs(F.col(f"_over_{c}")), F.col(f"_quotient_{c}")
+        away = (twice > over) | ((twice == over) & (quotient % 2 != 0))
+        return quotient + F.when(away, F.signum(F.col(f"_product_{c}")) * F.signum(F.col(f"_over_{c}"))).otherwise(0).cast("bigint")
+
+    return out.withColumns({c: rounded(c) for c in whole}).select(*columns)
 
 
 def split_by(df: DataFrame, cond) -> tuple[DataFrame, DataFrame]:

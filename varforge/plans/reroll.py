@@ -68,9 +68,11 @@ LOOT_SQL = ("SELECT 'creature' AS loot_table, * FROM creature_loot_template "
 LOOKUP_SQL = "SELECT entry AS item, value, min(new_entry) AS new_entry FROM variable_loot_ref GROUP BY entry, value"
 
 
-def reroll_sql(seed, epoch_sql: str, passes: int = preset.REROLL_PASSES, source: str = LOOT_SQL) -> str:
+def reroll_sql(seed, epoch_sql: str, passes: int = preset.REROLL_PASSES, source: str = LOOT_SQL, lookup: str = LOOKUP_SQL) -> str:
     """SQL of the daily re-roll of ``source`` rows for the epoch expression ``epoch_sql``.
 
+    ``lookup`` gives the variants as (item, value, new_entry).
+
     Adds ``original_item``, ``value`` (the chosen variant number, NULL when not
     remapped) and ``eligible`` to the loot columns.
     """
@@ -85,7 +87,7 @@ SELECT d.* EXCLUDE (item, v), COALESCE(k.new_entry, d.item) AS item, d.item AS o
 FROM (SELECT s.*, CASE WHEN {hit} < CAST({p} AS DOUBLE)
                        THEN CAST(floor({val} * 49) AS INTEGER) + 1 END AS v
       FROM ({source}) s) d
-LEFT JOIN ({LOOKUP_SQL}) k ON k.item = d.item AND k.value = d.v
+LEFT JOIN ({lookup}) k ON k.item = d.item AND k.value = d.v
 """
 
 

@@ -49,7 +49,11 @@ def generate_variants(catalog: DataFrame, lineage: DataFrame, seed, rule: ScopeR
     Jittered columns get independent factors on [0.9, 1.2); empty sockets fill
     with chance 0.2. Draws are keyed by (entry, value).
     """
-    keyed = plan_variant_keys(catalog, lineage, rule, n)
+    return perturb(plan_variant_keys(catalog, lineage, rule, n), seed)
+
+
+def perturb(keyed: DataFrame, seed) -> DataFrame:
+    """Variants with their jittered columns and filled sockets, from copies of their originals with ``value``."""
     jittered = jitter_columns(keyed, preset.JITTER_COLUMNS, seed, VARIANT_KEY)
     return fill_with_probability(jittered, preset.SOCKET_FILLS, seed, VARIANT_KEY)
 
@@ -64,7 +68,7 @@ def variants_as_catalog(variants: DataFrame, catalog_columns) -> DataFrame:
     return rekey(variants).select(*catalog_columns)
 
 
-def assign_effects(variants: DataFrame, pool: DataFrame, seed, indexed=None) -> DataFrame:
+def assign_effects(variants: DataFrame, pool: DataFrame, seed, indexed=None, published: DataFrame | None = None) -> DataFrame:
     """Weapon variants with thresholds, flags and effect slots; catalog columns kept.
 
     ``variants`` is the output of :func:`generate_variants`. The subclass
@@ -72,8 +76,11 @@ def assign_effects(variants: DataFrame, pool: DataFrame, seed, indexed=None) ->
     The slot fields are set on each weapon's own row, keyed by its entry, so no
     self-join is needed to merge them. ``indexed`` is an already checked and
     numbered pool (see :func:`varforge.operators.effects.indexed_pool`).
+    ``published`` holds variants of earlier runs that count for the maximum too.
     """
-    scored = ratio_to_group_max(with_dps(variants), "subclass", "dps", "group_max")
+    scored = with_dps(variants)
+    among = None if published is None else scored.select("subclass", "dps").unionByName(with_dps(published).select("subclass", "dps"))
+    scored = ratio_to_group_max(scored, "subclass", "dps", "group_max", among)
     weapons = scored.filter(F.col("class") == preset.CLASS_WEAPON)
     flagged = bernoulli_flags(with_threshold(weapons), seed, VARIANT_KEY)
     return assign_slot_effects(flagged, pool, seed, VARIANT_KEY, indexed=indexed).drop("dps", "group_max")

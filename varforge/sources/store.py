@@ -14,6 +14,9 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from varforge.functions.numeric import store_lenient
 
 
 def _fs(spark: SparkSession, path: str):
@@ -175,39 +178,9 @@ def restore(snapshot_df: DataFrame, table: VersionedTable, version: str) -> Data
     return table.read(snapshot_df.sparkSession)
 
 
-def append_rows(df: DataFrame, target_columns, path: str) -> None:
-    """Append a result to a stored table, aligning columns by name."""
-    df.select(*target_columns).write.mode("append").parquet(path)
-
-
-def create_typed_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Create an empty table with a declared schema at a new ``path``."""
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
 def insert_lenient(df: DataFrame, schema) -> DataFrame:
-    """Fit rows to ``schema`` as a lenient insert does: out-of-range numbers take the nearest bound.
+    """Fit rows to ``schema`` as a lenient insert does: a number out of range takes the nearest bound.
 
-    Integral and decimal targets are clamped to their range before the cast, so
-    nothing fails and NULL stays NULL; other columns are cast as they are.
-    Columns are aligned by name.
+    Columns are aligned by name and stored by :func:`varforge.functions.numeric.store_lenient`. NULL stays NULL.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import DecimalType, IntegralType
-
-    from varforge.functions.numeric import clamp_decimal, store_as
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, DecimalType):
-            cols.append(clamp_decimal(c.cast("double"), field.dataType.precision, field.dataType.scale)
-                        .alias(field.name))
-        elif isinstance(field.dataType, IntegralType) and isinstance(df.schema[field.name].dataType, IntegralType):
-            top = (1 << (8 * {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}[field.dataType.simpleString()] - 1)) - 1
-            cols.append(F.greatest(F.lit(-top - 1), F.least(F.lit(top), c)).cast(field.dataType).alias(field.name))
-        elif isinstance(field.dataType, IntegralType):
-            cols.append(store_as(c.cast("double"), field.dataType.simpleString()).alias(field.name))
-        else:
-            cols.append(c.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*[store_lenient(F.col(f.name), df.schema[f.name].dataType, f.dataType).alias(f.name) for f in schema])
