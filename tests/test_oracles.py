@@ -6,11 +6,14 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck
-from varforge.jobs import catalog, drops, loot, streams, variants
+from varforge.jobs import catalog, drops, live, loot, streams, upkeep, variants
 from varforge.plans import catalog_reports as CR
+from varforge.plans import drop_directory as DD
+from varforge.plans import drop_rates
 from varforge.plans import drop_reports as DR
 from varforge.plans import loot_reports as LR
 from varforge.plans import reroll as RR
+from varforge.plans import upkeep as U
 from varforge.plans import variant_checks as VC
 from varforge.plans import variants as V
 from varforge.streaming import drops as SD
@@ -46,6 +49,15 @@ CASES = {
     "inverted_damage_variants": (variants.inverted_damage_variants, VC.INVERTED_DAMAGE_VARIANTS_SQL),
     "variant_factor_summary": (variants.variant_factor_summary, VC.VARIANT_FACTOR_SUMMARY_SQL),
     "socket_fill_rates": (variants.socket_fill_rates, VC.SOCKET_FILL_RATES_SQL),
+    "refresh_live_tables": (live.refresh_live_tables, live.REFRESH_LIVE_TABLES_SQL),
+    "successive_runs": (live.successive_runs, live.SUCCESSIVE_RUNS_SQL),
+    "add_missing_variants": (upkeep.add_missing_variants, U.ADD_MISSING_VARIANTS_SQL),
+    "carry_over_owned_variants": (upkeep.carry_over_owned_variants, U.CARRY_OVER_OWNED_VARIANTS_SQL),
+    "variant_roll_ranking": (upkeep.variant_roll_ranking, U.VARIANT_ROLL_RANKING_SQL),
+    "apply_catalog_patch": (upkeep.apply_catalog_patch, U.APPLY_CATALOG_PATCH_SQL),
+    "season_rollover": (upkeep.season_rollover, upkeep.SEASON_ROLLOVER_SQL),
+    "daily_drop_directory": (loot.daily_drop_directory, DD.DAILY_DROP_DIRECTORY_SQL),
+    "loot_drop_rate_by_variant": (drops.loot_drop_rate_by_variant, drop_rates.LOOT_DROP_RATE_BY_VARIANT_SQL),
     "snapshot_loot_tables": (loot.snapshot_loot_tables, LR.SNAPSHOT_LOOT_TABLES_SQL),
     "restore_loot_tables": (loot.restore_loot_tables, LR.RESTORE_LOOT_TABLES_SQL),
     "daily_reroll": (loot.daily_reroll, RR.DAILY_REROLL_SQL),

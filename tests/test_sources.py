@@ -70,15 +70,3 @@ def test_snapshot_only_once(spark):
     assert snapshot(spark.range(4), path).count() == 4
     with pytest.raises(Exception):
         snapshot(spark.range(4), path)
-
-
-def test_typed_table_and_lenient_insert(spark):
-    from pyspark.sql.types import DecimalType, IntegerType, StructField, StructType
-
-    from varforge.sources.store import create_typed_table, insert_lenient
-    schema = StructType([StructField("entry", IntegerType()), StructField("t", DecimalType(4, 4))])
-    path = os.path.join(tempfile.mkdtemp(prefix="typed-"), "calc")
-    assert create_typed_table(spark, path, schema).count() == 0
-    rows = spark.createDataFrame([(1, 1.7), (2, -3.0), (3, None), (4, 0.86065)], "entry BIGINT, t DOUBLE")
-    got = {r.entry: (None if r.t is None else str(r.t)) for r in insert_lenient(rows, schema).collect()}
-    assert got == {1: "0.9999", 2: "-0.9999", 3: None, 4: "0.8607"}

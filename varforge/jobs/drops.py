@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varforge import preset
 from varforge.plans import drop_reports as D
+from varforge.plans import drop_rates
 from varforge.sources import tables as T
 
 
@@ -76,3 +78,8 @@ def drops_per_base_item(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_items_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most dropped items of each day."""
     return D.top_items_per_day(T.drops(spark, data_dir))
+
+
+def loot_drop_rate_by_variant(spark: SparkSession, data_dir: str, seed=preset.DEFAULT_SEED) -> DataFrame:
+    """Each variant's drops per day against the loot rows that pointed at it."""
+    return drop_rates.loot_drop_rate_by_variant(T.drops(spark, data_dir), T.loot_tables(spark, data_dir), T.lineage(spark, data_dir), seed)

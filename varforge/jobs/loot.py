@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,11 @@ from varforge.operators.effects import update_from
 from varforge.operators.remap import literal_passes
 from varforge.plans import loot_reports as LR
 from varforge.plans import reroll as RR
+from varforge.plans.drop_directory import drop_directory
 from varforge.session import ensure_checkpoint_dir, new_run_dir
 from varforge.sources import tables as T
-from varforge.sources.store import VersionedTable, materialize, restore, snapshot
+from varforge.sources.database import content_sum
+from varforge.sources.store import VersionedTable, list_names, materialize, rename, restore, snapshot
 
 SEED = preset.DEFAULT_SEED
 EPOCH = preset.DEFAULT_EPOCH
@@ -74,22 +76,31 @@ def daily_reroll(spark: SparkSession, data_dir: str, seed=SEED, epoch=EPOCH) ->
 
 def reroll_epochs(spark: SparkSession, data_dir: str, first_epoch=EPOCH, last_epoch=EPOCH + 6, seed=SEED,
                   out_dir: str | None = None, rewrite: bool = False) -> DataFrame:
-    """Re-rolled loot tables for a range of days, each from the snapshot, stored by seed and day.
-
-    A day counts as stored once its version is published, which happens after all
-    its rows are written. A rerun after a stop therefore completes the missing days,
-    with the results they would have had, because every draw is keyed by its day.
-    ``rewrite`` publishes the given days anew and leaves all others as they are.
+    """Re-rolled loot tables for a range of days, each from the snapshot, stored in one folder ``epoch=<day>`` per day.
+
+    All missing days come from one job and share one lineage join. They are written beside the table
+    and then moved into it, one rename per day, so a day is there as a whole or not at all. A rerun after a stop
+    completes the missing days, with the results they would have had, because every draw is keyed by
+    its day. ``rewrite`` computes the given days anew and leaves all others as they are; what it replaces is
+    moved aside. Days are kept apart by seed and by the content of the lineage, so a new
+    run of variants never meets days of the one before.
     """
-    table = VersionedTable(f"{out_dir or new_run_dir(spark, 'reroll_epochs')}/seed={seed}")
-    wanted = range(int(first_epoch), int(last_epoch) + 1)
-    stored = set() if rewrite else table.versions(spark)
     snapshot_rows, lineage = T.loot_tables(spark, data_dir), T.lineage(spark, data_dir)
-    for epoch in wanted:
-        if f"epoch{epoch}" not in stored:
-            table.write(RR.reroll_epochs(snapshot_rows, lineage, seed, [epoch]), f"epoch{epoch}")
-    days = [table.read_version(spark, f"epoch{e}") for e in wanted]
-    return reduce(DataFrame.unionByName, days).select(F.col("epoch").cast("int").alias("epoch"), *RR.REROLL_COLUMNS)
+    version = "-".join(str(n) for n in content_sum(lineage))
+    base = f"{out_dir or new_run_dir(spark, 'reroll_epochs')}/seed={seed}/lineage={version}"
+    wanted = range(int(first_epoch), int(last_epoch) + 1)
+    stored = set(list_names(spark, base))
+    missing = [e for e in wanted if rewrite or f"epoch={e}" not in stored]
+    if missing:
+        aside = f"{base}/_work/{uuid.uuid4().hex[:12]}"  # readers skip names with an underscore
+        RR.reroll_epochs(snapshot_rows, lineage, seed, missing).hint("rebalance", "epoch").write.partitionBy("epoch").parquet(f"{aside}/new")
+        for name in list_names(spark, f"{aside}/new"):
+            if name.startswith("epoch="):
+                if name in stored:
+                    rename(spark, f"{base}/{name}", f"{aside}/old/{name}")
+                rename(spark, f"{aside}/new/{name}", f"{base}/{name}")
+    schema = RR.reroll_epochs(snapshot_rows, lineage, seed, [0]).schema
+    return spark.read.schema(schema).parquet(base).filter(F.col("epoch").isin(list(wanted))).select("epoch", *RR.REROLL_COLUMNS)
 
 
 def single_remap_pass(spark: SparkSession, data_dir: str, seed=SEED, epoch=EPOCH) -> DataFrame:
@@ -216,3 +227,11 @@ def reroll_catalog_consistency(spark: SparkSession, data_dir: str, seed=SEED, ep
     """Loot rows a day's re-roll points at items missing from the catalog; empty when consistent."""
     rerolled = RR.daily_reroll(T.loot_tables(spark, data_dir), T.lineage(spark, data_dir), seed, epoch)
     return LR.reroll_catalog_consistency(rerolled, T.catalog(spark, data_dir))
+
+
+def daily_drop_directory(spark: SparkSession, data_dir: str, seed=SEED, epoch=EPOCH) -> DataFrame:
+    """Every item that each creature can drop on one day, directly or through shared loot lists, with the references to follow."""
+    run = new_run_dir(spark, "daily_drop_directory")
+    rerolled = RR.daily_reroll(T.loot_tables(spark, data_dir), T.lineage(spark, data_dir), seed, epoch)
+    loot = materialize(rerolled.select("loot_table", "entry", "reference", "original_item", "item"), f"{run}/loot")
+    return drop_directory(loot, lambda df: materialize(df, f"{run}/search/{uuid.uuid4().hex[:12]}"))

@@ -73,6 +73,14 @@ def _epoch_col(epoch) -> Column:
     return epoch if isinstance(epoch, Column) else F.lit(int(epoch))
 
 
+def draw_value(seed, epoch, passes: int = preset.REROLL_PASSES, lo: int = preset.REROLL_VALUE_LO,
+               hi: int = preset.REROLL_VALUE_HI) -> Column:
+    """Variant number that a loot row draws for an epoch; NULL for a row that all passes would miss."""
+    key = _row_key(_epoch_col(epoch))
+    hit = keyed_uniform(seed, "reroll:hit", *key) < F.lit(hit_probability(passes, lo, hi))
+    return F.when(hit, uniform_int(keyed_uniform(seed, "reroll:value", *key), lo, hi))
+
+
 def reroll(loot: DataFrame, lineage: DataFrame, seed, epoch, passes: int = preset.REROLL_PASSES,
            lo: int = preset.REROLL_VALUE_LO, hi: int = preset.REROLL_VALUE_HI,
            with_detail: bool = False) -> DataFrame:
@@ -83,12 +91,7 @@ def reroll(loot: DataFrame, lineage: DataFrame, seed, epoch, passes: int = prese
     becomes the chosen variant's key for remapped rows. With ``with_detail``
     the chosen ``value`` (NULL when not remapped) and ``eligible`` are kept.
     """
-    e = _epoch_col(epoch)
-    key = _row_key(e)
-    p = hit_probability(passes, lo, hi)
-    hit = keyed_uniform(seed, "reroll:hit", *key) < F.lit(p)
-    value = uniform_int(keyed_uniform(seed, "reroll:value", *key), lo, hi)
-    drawn = loot.withColumn("_value", lookup_value(F.when(hit, value), ["loot_table", "entry"]))
+    drawn = loot.withColumn("_value", lookup_value(draw_value(seed, epoch, passes, lo, hi), ["loot_table", "entry"]))
     out = drawn.join(lineage_lookup(lineage), ["item", "_value"], "left")
     out = out.withColumn("original_item", F.col("item")).withColumn("item", F.coalesce(F.col("_new"), F.col("item")))
     if with_detail:
