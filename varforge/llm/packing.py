@@ -23,54 +23,144 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from varforge.llm.texts import narrow, slices
-from varforge.llm.word_cache import WordCache, load_tokenizer
+from varforge.llm.word_cache import LATIN, byte_letters, load_tokenizer
 from varforge.session import new_run_dir
 
-# The split pattern of tokenizers that mark word ends and drop white space.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
-# Fillings that the first search tries for each longest piece, and steps of each search while the packing may still improve.
+# Steps of each search for a better packing, unless the caller sets another limit or none.
+MAX_STEPS = 20_000
+# Fillings that the first search tries for each longest piece.
 BRANCHES = 3
-MAX_NODES = 20_000
+# Words that a worker remembers, about 200 bytes each.
+CACHE_WORDS = 800_000
+# ASCII characters that are neither letters, digits nor white space. Several in a row are one token group.
+SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
-_caches: dict[str, WordCache] = {}
+_caches: dict[str, WordIds] = {}
 
 
-def word_cache(tokenizer) -> WordCache:
-    """Words' ids as little-endian 32-bit numbers."""
-    return WordCache(tokenizer, PATTERN, lambda ids: np.array(ids, "<u4").tobytes(), b"".join, str.lower)
+class WordIds:
+    """Ids of single words as little-endian 32-bit numbers, for a tokenizer that ignores case and drops white space.
 
+    The ids of a text are those of its words in turn, so a worker keeps those of the words it has met. A
+    word of Latin letters goes straight to the tokenizer's merge model, with signs at its end apart from it, since
+    they are split off anyway. All other words take the way through the whole tokenizer.
+    """
 
-def encode_texts(texts: list[str], cache: WordCache) -> Iterator[bytes]:
-    """The ids of each text, for a tokenizer that ignores case and drops white space."""
+    def __init__(self, tokenizer):
+        self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, byte_letters()
+        self.packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+        self.known: dict[bytes, bytes] = {}
+
+    def _letters(self, word: bytes) -> bytes | None:
+        """Ids of a word of letters; None for any other."""
+        if word.isalpha():
+            text = word.decode()
+        elif word.isascii():
+            return None
+        else:
+            text = word.decode()
+            lower = text.lower()
+            if not (lower.isalpha() and LATIN.fullmatch(text)):
+                return None
+            text = lower.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.packed[t.id] for t in self.model.tokenize(text)])
+
+    def _whole(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        made = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return zip(words, (b"".join([self.packed[i] for i in m.ids]) for m in made))
+
+    def learn(self, met: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of all words in ``met``, among others. A full cache keeps the words just met, and so the frequent ones."""
+        new = met.difference(self.known)
+        if len(self.known) + len(new) > CACHE_WORDS:
+            self.known = {word: self.known[word] for word in met.intersection(self.known)}
+        known, rest = self.known, []
+        ends = {word: word.rstrip(SIGNS) for word in new}
+        known.update(self._whole(list({word[len(stem):] for word, stem in ends.items() if len(stem) < len(word)}.difference(known))))
+        for word, stem in ends.items():
+            ids = known.get(stem) if stem.isalpha() else None  # lower-case letters have no other reading
+            if ids is None:
+                ids = self._letters(stem)
+                if ids is None:
+                    rest.append(word)
+                    continue
+            known[word] = ids if len(stem) == len(word) else ids + known[word[len(stem):]]
+            known.setdefault(stem, ids)
+        known.update(self._whole(rest))
+        return known
+
+
+def encode_texts(texts: list[str], cache: WordIds) -> Iterator[bytes]:
+    """The ids of each text."""
     # Lower case saves entries, but would turn "<|ENDOFTEXT|>" into a special token.
     split = [(b if b"<|" in b else b.lower()).split() for b in map(str.encode, texts)]
-    known = cache.learn((w for words in split for w in words), bytes.decode)
+    known = cache.learn(set().union(*split))
     for words in split:
         yield b"".join(map(known.__getitem__, words))
 
 
-def long_fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
+def good_fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
     """A few good ways to fill ``room`` from the lengths with ``counts`` left, found without a search.
 
-    One piece that fits exactly dominates all others. Exact pairs come next, those with
-    the longest piece first. Failing both, the longest piece that fits is placed and the
-    rest is filled in the same way.
+    One piece that fits exactly dominates all others. Exact pairs come next, those with the longest
+    piece first. Failing both, each of the longest pieces that fit is placed, and the rest is filled
+    from the longest piece down as long as no piece or pair fits exactly.
     """
-    if room <= 0 or not counts[1:room + 1].any():
+    def exact(rest: int) -> list[tuple[int, ...]]:
+        if left[rest]:
+            return [(rest,)]
+        lengths = np.flatnonzero(left[:rest + 1])[::-1]
+        pairs = lengths[(2 * lengths >= rest) & (left[rest - lengths] > (2 * lengths == rest))]
+        return [(int(a), rest - int(a)) for a in pairs]
+
+    left = counts
+    if room <= 0 or not left[1:room + 1].any():
         yield ()
-    elif counts[room]:
-        yield (room,)
-    else:
-        lengths = np.flatnonzero(counts[:room + 1])[::-1]
-        pairs = lengths[(2 * lengths >= room) & (counts[room - lengths] > (2 * lengths == room))]
-        if len(pairs):
-            yield from ((int(a), room - int(a)) for a in pairs)
-            return
-        for length in lengths[:BRANCHES].tolist():
-            counts[length] -= 1
-            rest = next(long_fillings(counts, room - length))
-            counts[length] += 1
-            yield (length, *rest)
+        return
+    if found := exact(room):
+        yield from found
+        return
+    for first in np.flatnonzero(counts[:room + 1])[::-1][:BRANCHES].tolist():
+        left, filling, rest = counts.copy(), [first], room - first
+        left[first] -= 1
+        while rest and left[1:rest + 1].any():
+            if found := exact(rest):
+                filling += found[0]
+                break
+            longest = int(np.flatnonzero(left[:rest + 1])[-1])
+            times = min(int(left[longest]), rest // longest)
+            if times > 2:  # one exact piece or pair less could be found after each; many short pieces need no such care
+                times -= 2
+            else:
+                times = 1
+            filling += [longest] * times
+            left[longest] -= times
+            rest -= times * longest
+        yield tuple(filling)
+
+
+def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """A best-fit packing, longest pieces first: each goes where it leaves the least room.
+
+    Equal pieces are placed together, and so are equal sequences. ``open_`` maps the room left to the
+    fillings that leave it.
+    """
+    open_: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[length])
+        while left:
+            room = min((r for r in open_ if r >= length), default=None)
+            filling, times = open_[room].pop() if room is not None else ((), -(-left // (capacity // length)))
+            if room is not None and not open_[room]:
+                del open_[room]
+            room = capacity if room is None else room
+            fit = min(room // length, left)
+            used = min(times, left // fit)
+            if used < times:
+                open_.setdefault(room, []).append((filling, times - used)) if filling else None
+            left -= used * fit
+            open_.setdefault(room - fit * length, []).append((filling + (length,) * fit, used))
+    return [packed for group in open_.values() for packed in group]
 
 
 def lengths_needed(lengths: list[int], limits: list[int], room: int) -> np.ndarray:
@@ -145,23 +235,24 @@ def fillings(counts: np.ndarray, room: int, spare: Callable[[], int]) -> Iterato
                 yield None if dominated(filling, counts, room) else filling
 
 
-def fill_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+def fill_sequences(counts: np.ndarray, capacity: int, max_steps: int | None = MAX_STEPS) -> list[tuple[tuple[int, ...], int]]:
     """Fillings with their numbers of sequences, which place ``counts[i]`` pieces of each length ``i``.
 
-    Depth-first branch and bound over the fillings around the longest piece left, in two
-    searches. The first follows a few good fillings of each piece and soon has a packing
-    near the best. The second takes all undominated fillings that waste little enough to
-    improve on it, each as often as its pieces allow and later once, so that any mix can be
-    reached. A branch ends when its waste leaves no way to save a sequence against the best
-    packing so far. The searches stop when the number of sequences equals the total length
-    over the capacity, or after :data:`MAX_NODES` steps each; the best packing is complete
-    in any case.
+    A best-fit packing comes first. It is the answer if it needs no more sequences than the total length
+    over the capacity, or than there are pieces of more than half of it. Otherwise depth-first branch and bound over the fillings around the longest piece
+    left improves on it, in two searches. The first follows a few good fillings of each piece and soon has
+    a packing near the best. The second takes all undominated fillings that waste little enough to
+    improve on it, each as often as its pieces allow and later once, so that any mix can be reached. A
+    branch ends when its waste leaves no way to save a sequence against the best packing so far. Each search stops
+    after ``max_steps`` steps; with None it ends when nothing is left to try, which can take very long.
     """
     total = int((counts * np.arange(len(counts))).sum())
     if not total:
         return []
-    fewest = -(-total // capacity)
-    best, best_size, waste = [], None, 0
+    long = int(counts[capacity // 2 + 1:].sum())  # no two of these share a sequence
+    fewest = max(-(-total // capacity), long)
+    best, waste = best_fit(counts, capacity), 0
+    best_size = sum(times for _, times in best)
     left = counts.astype(np.int64).copy()
 
     def most_uses(filling: tuple[int, ...]) -> int:
@@ -171,7 +262,7 @@ def fill_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
     def good_options() -> Iterator[tuple[tuple[int, ...], int]]:
         longest = int(np.flatnonzero(left)[-1])
         left[longest] -= 1
-        found = sorted({(longest, *f) for f in islice(long_fillings(left, capacity - longest), BRANCHES)},
+        found = sorted({(longest, *f) for f in islice(good_fillings(left, capacity - longest), BRANCHES)},
                        key=lambda f: (-sum(f), tuple(-x for x in f)))
         left[longest] += 1
         for filling in found:
@@ -199,7 +290,7 @@ def fill_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
     for options in (good_options, all_options):
         path: list[tuple[tuple[int, ...], int]] = []
         stack, used, nodes = [options()], 0, 0
-        while stack and (best_size is None or best_size > fewest and nodes < MAX_NODES):
+        while stack and best_size > fewest and (max_steps is None or nodes < max_steps):
             option = next(stack[-1], ())
             if option == ():
                 stack.pop()
@@ -213,7 +304,7 @@ def fill_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
                 continue
             filling, times = option
             lost = waste + times * (capacity - sum(filling))
-            if best_size is not None and total + lost > (best_size - 1) * capacity:
+            if total + lost > (best_size - 1) * capacity:
                 continue
             place(filling, times)
             path.append((filling, times))
@@ -253,7 +344,7 @@ def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _caches:
-            _caches[tokenizer_path] = word_cache(load_tokenizer(shared.value))
+            _caches[tokenizer_path] = WordIds(load_tokenizer(shared.value))
         cache = _caches[tokenizer_path]
         task, ranks, end = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64), np.array([end_id], "<u4").tobytes()
         for batch in batches:
@@ -279,20 +370,21 @@ def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) ->
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", max_steps: int | None = MAX_STEPS) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``, one row per piece of a document.
 
     A document is its ids, then ``end_id``. Only documents longer than ``capacity`` are
     cut, into full pieces and a last one that may be shorter. ``offset`` is the piece's
     place in its sequence; the places are gapless from 0. Null and empty texts are the
-    end id alone. Rows that repeat an id are packed as documents of their own.
+    end id alone. Rows that repeat an id are packed as documents of their own. ``max_steps`` limits the
+    search for a better packing (see :func:`fill_sequences`).
     """
     pieces = _pieces(narrow(docs, id_col, text_col), tokenizer_path, end_id, capacity)
     held = pieces.groupBy("length", "task").agg(F.count("*").alias("n")).cache()
     counts = np.zeros(capacity + 1, np.int64)
     for row in held.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most one row per length
         counts[row["length"]] = row["n"]
-    table = places(fill_sequences(counts, capacity))
+    table = places(fill_sequences(counts, capacity, max_steps))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     base = held.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     ranked = pieces.join(base, ["length", "task"]).select(

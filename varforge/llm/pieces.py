@@ -45,15 +45,31 @@ class Vocabulary:
     special: frozenset[int]
 
 
+def log_scores(scores: list[float], usable: list[int]) -> list[float]:
+    """Log scores of the pieces ``usable``; all others keep what they have.
+
+    A model that merges pairs has no probabilities: its scores are the places of its merges, 0, -1, -2 and
+    so on. Merges are made in order of frequency, so by Zipf's law a piece's probability is taken
+    as one over its place, and all of them add up to 1.
+    """
+    places = [-scores[i] for i in usable]
+    if len(set(places)) < 2 or any(p < 0 or p != int(p) for p in places):
+        return scores
+    total = math.log(sum(1 / (p + 1) for p in places))
+    out = list(scores)
+    for i, place in zip(usable, places):
+        out[i] = -math.log(place + 1) - total
+    return out
+
+
 def load_vocabulary(path: str) -> Vocabulary:
-    """Read the pieces of a model file. Only its vocabulary is used, whatever kind of model it is."""
+    """Read the pieces of a model file. Only its vocabulary and scores are used, whatever kind of model it is."""
     from sentencepiece import SentencePieceProcessor
     model = SentencePieceProcessor(model_file=path)
     ids = range(model.vocab_size())
-    pieces = [model.id_to_piece(i) for i in ids]
-    return Vocabulary(pieces, [model.get_score(i) for i in ids],
-                      [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)],
-                      frozenset(i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)))
+    special = frozenset(i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
+    scores = log_scores([model.get_score(i) for i in ids], [i for i in ids if i not in special])
+    return Vocabulary([model.id_to_piece(i) for i in ids], scores, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], special)
 
 
 class Trie:

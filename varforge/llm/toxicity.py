@@ -100,11 +100,13 @@ def grow(x: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[np.ndarra
 
 
 def isotonic(margins: np.ndarray, labels: np.ndarray, weight: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-    """Rising steps ``(margin, probability)``: neighbours that fall are pooled until none does. A row with label 0
-    counts ``weight`` times."""
+    """Rising steps ``(margin, probability)``: neighbours that fall are pooled until none does. Rows with
+    equal margins are one step from the start. A row with label 0 counts ``weight`` times."""
     pools: list[list[float]] = []
-    for margin, label in sorted(zip(margins.tolist(), labels.tolist())):
-        pools.append([label, 1 if label else weight, margin, margin])
+    values, place = np.unique(margins, return_inverse=True)
+    rows = zip(np.bincount(place, labels).tolist(), np.bincount(place, np.where(labels > 0, 1, weight)).tolist(), values.tolist())
+    for ones, count, margin in rows:
+        pools.append([ones, count, margin, margin])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             total, count, _, last = pools.pop()
             pools[-1][0] += total
