@@ -183,16 +183,6 @@ def test_pool_with_bad_power_stops_effects(spark):
         V.assign_effects(_weapons(spark, [_weapon_row(1, 0, 100.0, 2000)]), pool, 1)
 
 
-def test_scalar_lookup_null_and_error(spark):
-    from varforge.operators.joins import scalar_lookup
-    df = spark.createDataFrame([(1,), (2,), (None,)], "k INT")
-    table = spark.createDataFrame([(1, 10), (3, 30)], "k INT, p INT")
-    got = sorted((r.k, r.p) for r in scalar_lookup(df, table, "k", "p").collect() if r.k is not None)
-    assert got == [(1, 10), (2, None)]
-    with pytest.raises(ValueError):
-        scalar_lookup(df, spark.createDataFrame([(1, 10), (1, 11)], "k INT, p INT"), "k", "p")
-
-
 def test_global_rank_when_range_bounds_are_sampled(spark):
     keys = spark.range(0, 400_000).select(((F.col("id") * 7919) % 1_000_003).alias("entry")).repartition(7)
     ranked = global_rank(keys, "entry", buckets=16)

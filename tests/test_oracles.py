@@ -55,6 +55,7 @@ CASES = {
     "carry_over_owned_variants": (upkeep.carry_over_owned_variants, U.CARRY_OVER_OWNED_VARIANTS_SQL),
     "variant_roll_ranking": (upkeep.variant_roll_ranking, U.VARIANT_ROLL_RANKING_SQL),
     "apply_catalog_patch": (upkeep.apply_catalog_patch, U.APPLY_CATALOG_PATCH_SQL),
+    "recover_lost_lineage": (upkeep.recover_lost_lineage, U.RECOVER_LOST_LINEAGE_SQL),
     "season_rollover": (upkeep.season_rollover, upkeep.SEASON_ROLLOVER_SQL),
     "daily_drop_directory": (loot.daily_drop_directory, DD.DAILY_DROP_DIRECTORY_SQL),
     "loot_drop_rate_by_variant": (drops.loot_drop_rate_by_variant, drop_rates.LOOT_DROP_RATE_BY_VARIANT_SQL),

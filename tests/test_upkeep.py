@@ -133,3 +133,12 @@ def test_days_belong_to_their_lineage(spark, sf0001, tmp_path):
     rows = T.loot_tables(spark, sf0001).count()
     assert {r.epoch: r["count"] for r in stored.groupBy("epoch").count().collect()} == {3: rows, 4: rows, 5: rows}
     assert days.count() == 2 * rows
+
+
+def test_lineage_comes_back_from_the_catalog(spark, sf0001):
+    originals = eligible(spark, sf0001, 1, 2, 3).withColumn("name", F.when(F.col("entry") == 3, None).otherwise(F.concat_ws(" ", F.lit("Helm"), "entry")))
+    lineage = spark.createDataFrame([(v, 100 + 3 * v + e, e) for v in range(50) for e in (1, 2, 3)], "value INT, new_entry BIGINT, entry BIGINT")
+    copies = originals.join(lineage, "entry").drop("entry", "value").withColumnRenamed("new_entry", "entry").withColumn("armor", F.col("entry").cast("int"))
+    catalog = originals.unionByName(copies).filter("entry <> 105")  # one variant of the second original is missing
+    got = {(r.new_entry, r.entry): r.value for r in U.recover_lineage(catalog).collect()}
+    assert got == {(r.new_entry, r.entry): None if r.entry == 2 else r.value for r in lineage.collect() if r.new_entry != 105}

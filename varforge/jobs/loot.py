@@ -81,8 +81,8 @@ def reroll_epochs(spark: SparkSession, data_dir: str, first_epoch=EPOCH, last_ep
     All missing days come from one job and share one lineage join. They are written beside the table
     and then moved into it, one rename per day, so a day is there as a whole or not at all. A rerun after a stop
     completes the missing days, with the results they would have had, because every draw is keyed by
-    its day. ``rewrite`` computes the given days anew and leaves all others as they are; what it replaces is
-    moved aside. Days are kept apart by seed and by the content of the lineage, so a new
+    its day. ``rewrite`` computes the given days anew and leaves all others as they are. A day that has
+    changed is moved aside, so queries that are still reading it must start again; one that has not stays in place. Days are kept apart by seed and by the content of the lineage, so a new
     run of variants never meets days of the one before.
     """
     snapshot_rows, lineage = T.loot_tables(spark, data_dir), T.lineage(spark, data_dir)
@@ -97,6 +97,9 @@ def reroll_epochs(spark: SparkSession, data_dir: str, first_epoch=EPOCH, last_ep
         for name in list_names(spark, f"{aside}/new"):
             if name.startswith("epoch="):
                 if name in stored:
+                    old, new = (content_sum(spark.read.parquet(f"{folder}/{name}")) for folder in (base, f"{aside}/new"))
+                    if old == new:
+                        continue
                     rename(spark, f"{base}/{name}", f"{aside}/old/{name}")
                 rename(spark, f"{aside}/new/{name}", f"{base}/{name}")
     schema = RR.reroll_epochs(snapshot_rows, lineage, seed, [0]).schema

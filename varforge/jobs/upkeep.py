@@ -89,6 +89,17 @@ def variant_roll_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.rank_rolls(U.variant_rolls(T.catalog(spark, data_dir), T.lineage(spark, data_dir)))
 
 
+def recover_lost_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the lineage from the catalog alone, after it was lost.
+
+    Variants with a number are stored as the new lineage, all others in a table for a person to decide on.
+    """
+    folder = out_dir or new_run_dir(spark, "recover_lost_lineage")
+    found = materialize(U.recover_lineage(T.catalog(spark, data_dir)), f"{folder}/found")
+    sure = materialize(found.filter("value IS NOT NULL"), T.table_path(folder, LINEAGE))
+    return sure.unionByName(materialize(found.filter("value IS NULL"), f"{folder}/review"))
+
+
 def apply_catalog_patch(spark: SparkSession, data_dir: str, item_class: int = preset.CLASS_ARMOR, percent: int = 110,
                         database: str | None = None) -> DataFrame:
     """Scale the originals of one item class; their variants follow and keep their rolls.

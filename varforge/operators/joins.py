@@ -44,17 +44,3 @@ def broadcast_or_salted_join(big: DataFrame, small: DataFrame, on, how: str = "l
 def delete_matching(df: DataFrame, keys: DataFrame, on) -> DataFrame:
     """Rows of ``df`` whose key is not among ``keys`` (a left anti join); NULL keys never match."""
     return df.join(keys, on, "left_anti")
-
-
-def scalar_lookup(df: DataFrame, table: DataFrame, on: str, value: str, out: str | None = None,
-                  limit: int = 2_000_000) -> DataFrame:
-    """Attach ``table.value`` for ``df.on``: NULL when absent, an error when a key occurs twice.
-
-    ``table`` is broadcast after a bounded count proves it small; otherwise the
-    lookup is a salted join.
-    """
-    repeated = table.groupBy(on).count().filter(F.col("count") > 1).limit(1).collect()
-    if repeated:
-        raise ValueError(f"lookup key {on}={repeated[0][on]} occurs more than once")
-    side = table.select(on, F.col(value).alias(out or value))
-    return broadcast_or_salted_join(df, side, on, "left", limit=limit)

@@ -137,6 +137,24 @@ def season_fates(catalog: DataFrame, lineage: DataFrame, drops: DataFrame, loot:
     return marked.select("new_entry", "entry", "value", F.coalesce("_used", F.lit(False)).alias("kept"))
 
 
+def recover_lineage(catalog: DataFrame, n: int = preset.VARIANTS) -> DataFrame:
+    """``(value, new_entry, entry)`` of the catalog rows that look like variants of another row.
+
+    A run changes only certain columns. Rows equal in all others form a family: its smallest key is the
+    original, and with exactly ``n`` variants their order gives the variant numbers. Other families
+    get no numbers. They are never sorted, however large, since only a family's size and smallest key are needed.
+    """
+    changed = {"entry", *preset.JITTER_COLUMNS, *preset.SOCKET_FILLS, *preset.ALL_SLOT_COLUMNS}
+    shared = F.to_json(F.struct(*[F.col(c) for c in catalog.columns if c not in changed]), {"ignoreNullFields": "false"})
+    rows = catalog.select(F.sha2(shared, 256).alias("family"), F.col("entry").alias("new_entry"))
+    families = rows.groupBy("family").agg(F.min("new_entry").alias("entry"), (F.count(F.lit(1)) - 1).alias("variants")).filter("variants > 0")
+    members = rows.join(families, "family").filter("new_entry > entry")
+    whole, other = members.filter(F.col("variants") == n), members.filter(F.col("variants") != n)
+    number = F.row_number().over(Window.partitionBy("entry").orderBy("new_entry")) - 1  # n rows
+    return whole.select(number.alias("value"), "new_entry", "entry").unionByName(
+        other.select(F.lit(None).cast("int").alias("value"), "new_entry", "entry"))
+
+
 ADD_MISSING_VARIANTS_SQL = f"""
 WITH elig AS (SELECT DISTINCT entry FROM ({PLAN_VARIANT_KEYS_SQL})),
      gaps AS (SELECT it.value, e.entry, row_number() OVER (ORDER BY it.value, e.entry) AS r
@@ -203,3 +221,14 @@ WITH planned AS (SELECT *, row_number() OVER (ORDER BY value, entry) AS r FROM (
      rolled AS (SELECT item, count(*) AS n FROM ({reroll}) GROUP BY item)
 SELECT f.*, COALESCE(n, 0) AS loot_rows FROM fates f LEFT JOIN rolled ON rolled.item = f.new_entry
 """
+
+# Catalog columns that a run never changes.
+_SHARED_SQL = ", ".join(["class", "subclass", "name", "displayid", "quality", "flags", "buyprice", "sellprice", "inventorytype", "itemlevel",
+                         "requiredlevel", "requiredreputationfaction", "bonding", "maxdurability", "description",
+                         *[f"stat_type{i}" for i in range(1, 11)]])
+RECOVER_LOST_LINEAGE_SQL = f"""
+WITH f AS (SELECT entry, min(entry) OVER w AS original, count(*) OVER w AS n, row_number() OVER (PARTITION BY {_SHARED_SQL} ORDER BY entry) AS i
+           FROM item_template WINDOW w AS (PARTITION BY {_SHARED_SQL}))
+SELECT CAST(CASE WHEN n = {preset.VARIANTS + 1} THEN i - 2 END AS INTEGER) AS value, entry AS new_entry, original AS entry
+FROM f WHERE entry <> original
+"""

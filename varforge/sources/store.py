@@ -109,21 +109,17 @@ class VersionedTable:
     def __init__(self, base: str):
         self.base = base.rstrip("/")
 
-    def _pointers(self, spark: SparkSession) -> list[tuple[str, str]]:
-        out = []
-        for name in list_names(spark, f"{self.base}/{self.POINTERS}"):
-            text = read_text(spark, f"{self.base}/{self.POINTERS}/{name}") or ""
-            version, _, folder = text.strip().partition("\t")
-            out.append((version, folder))
-        return out
+    def _pointer(self, spark: SparkSession, name: str) -> tuple[str, str]:
+        version, _, folder = (read_text(spark, f"{self.base}/{self.POINTERS}/{name}") or "").strip().partition("\t")
+        return version, folder
 
-    def current_version(self, spark: SparkSession) -> str | None:
-        pointers = self._pointers(spark)
-        return pointers[-1][0] if pointers else None
+    def _newest(self, spark: SparkSession):
+        """Version and folder of each pointer, the newest first, read one by one as they are asked for."""
+        for name in reversed(list_names(spark, f"{self.base}/{self.POINTERS}")):
+            yield self._pointer(spark, name)
 
-    def versions(self, spark: SparkSession) -> set[str]:
-        """Names of all versions published so far."""
-        return {version for version, _ in self._pointers(spark)}
+    def current_version(self, spark: SparkSession) -> str | None:
+        return next(self._newest(spark), (None, None))[0]
 
     def write(self, df: DataFrame, version: str, partition_by=None) -> str:
         """Write ``df`` as ``version`` and make it the current state; returns its folder."""
@@ -140,15 +136,14 @@ class VersionedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current state; an error when no version was published yet."""
-        pointers = self._pointers(spark)
-        if not pointers:
-            raise FileNotFoundError(f"no published version under {self.base}")
-        return spark.read.parquet(f"{self.base}/{pointers[-1][1]}")
+        for _, folder in self._newest(spark):
+            return spark.read.parquet(f"{self.base}/{folder}")
+        raise FileNotFoundError(f"no published version under {self.base}")
 
     def read_version(self, spark: SparkSession, version: str) -> DataFrame:
         """The newest published state named ``version``."""
-        for v, folder in reversed(self._pointers(spark)):
-            if v == version:
+        for name, folder in self._newest(spark):
+            if name == version:
                 return spark.read.parquet(f"{self.base}/{folder}")
         raise FileNotFoundError(f"version {version} was never published under {self.base}")
 
