@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from varforge import preset
 from varforge.jobs import live, loot, upkeep
+from varforge.operators.arrivals import first_arrivals
 from varforge.operators.perturb import scale_columns
 from varforge.plans import upkeep as U
 from varforge.plans.drop_directory import drop_directory
+from varforge.plans.drop_rates import loot_drop_rate_by_variant
 from varforge.sources import tables as T
 from varforge.sources.database import content_sum
 from varforge.sources.game import CATALOG, LINEAGE, GameDatabase
 from varforge.sources.store import list_names
+from varforge.streaming.drops import remap_drops
 
 
 def eligible(spark, sf, *entries):
@@ -142,3 +145,10 @@ def test_lineage_comes_back_from_the_catalog(spark, sf0001):
     catalog = originals.unionByName(copies).filter("entry <> 105")  # one variant of the second original is missing
     got = {(r.new_entry, r.entry): r.value for r in U.recover_lineage(catalog).collect()}
     assert got == {(r.new_entry, r.entry): None if r.entry == 2 else r.value for r in lineage.collect() if r.new_entry != 105}
+
+
+def test_every_remapped_drop_is_counted_once(spark, sf0001):
+    drops, loot_rows, lineage = T.drops(spark, sf0001), T.loot_tables(spark, sf0001), T.lineage(spark, sf0001)
+    moved = remap_drops(first_arrivals(drops), loot_rows, lineage, 42).filter("item <> original_item").count()
+    rates = loot_drop_rate_by_variant(drops, loot_rows, lineage, 42).agg(F.sum("drops"), F.min("value"), F.max("value"), F.min("loot_rows")).first()
+    assert rates[0] == moved > 0 and 1 <= rates[1] <= rates[2] <= 49 and rates[3] > 0

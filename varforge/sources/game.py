@@ -53,8 +53,9 @@ class GameDatabase:
         A run writes its lineage first, under the catalog's version, and names it last. If it stops in
         between, the lineage that belongs to the catalog is found by that version.
         """
-        table, version = self.table(LINEAGE), self.table(CATALOG).location(spark).rstrip("/").rpartition("/v-")[2]
-        if exists(spark, table.version_folder(version)):
+        table = self.table(LINEAGE)
+        _, written, version = self.table(CATALOG).location(spark).rstrip("/").rpartition("/v-")
+        if written and exists(spark, table.version_folder(version)):
             return spark.read.schema(LINEAGE_SCHEMA).parquet(table.version_folder(version))
         if table.exists(spark):
             return table.read(spark).select(*LINEAGE_SCHEMA.names)
