@@ -17,6 +17,7 @@ from varforge.plans import upkeep as U
 from varforge.plans import variant_checks as VC
 from varforge.plans import variants as V
 from varforge.streaming import drops as SD
+from varforge.streaming import upgrades
 
 CASES = {
     "validate_catalog": (catalog.validate_catalog, CR.VALIDATE_CATALOG_SQL),
@@ -90,6 +91,7 @@ CASES = {
     "stream_drop_validation": (streams.stream_drop_validation, SD.STREAM_DROP_VALIDATION_SQL),
     "stream_late_drop_quarantine": (streams.stream_late_drop_quarantine, SD.STREAM_LATE_DROP_QUARANTINE_SQL),
     "stream_daily_drop_counts": (streams.stream_daily_drop_counts, SD.STREAM_DAILY_DROP_COUNTS_SQL),
+    "stream_upgrade_alerts": (streams.stream_upgrade_alerts, upgrades.STREAM_UPGRADE_ALERTS_SQL),
     "remap_drop_stream": (streams.remap_drop_stream, SD.REMAP_DROP_STREAM_SQL),
     "stream_variant_drop_counts": (streams.stream_variant_drop_counts, SD.STREAM_VARIANT_DROP_COUNTS_SQL),
 }

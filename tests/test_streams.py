@@ -120,3 +120,16 @@ def test_wrong_arrival_times_close_no_day(spark, sf0001):
     expected = streams.stream_daily_drop_counts(spark, sf0001, run_dir=os.path.join(staging, "one"), source=clean)
     rows = sorted(tuple(r) for r in expected.collect())
     assert len(rows) > 0 and sorted(tuple(r) for r in got.collect()) == rows
+
+
+def test_upgrade_alerts_resume_with_each_characters_best(spark, sf0001):
+    staging, files = _split_source(spark, sf0001)
+    landing, run = os.path.join(staging, "landing"), os.path.join(staging, "run")
+    _land(files[:2], landing)
+    first = streams.stream_upgrade_alerts(spark, sf0001, run_dir=run, source=landing, max_files_per_trigger=1).collect()
+    _land(files[2:], landing)
+    out = streams.stream_upgrade_alerts(spark, sf0001, run_dir=run, source=landing, max_files_per_trigger=1).collect()
+    again = streams.stream_upgrade_alerts(spark, sf0001, run_dir=run, source=landing).collect()
+    whole = streams.stream_upgrade_alerts(spark, sf0001).collect()
+    assert 0 < len(first) < len(out) and set(first) <= set(out)
+    assert sorted(out, key=repr) == sorted(whole, key=repr) == sorted(again, key=repr)

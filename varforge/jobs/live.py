@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from varforge.operators.effects import indexed_pool
 from varforge.operators.scope import CANDIDATES_SQL, ELIGIBLE_SQL
 from varforge.plans import reroll as RR
 from varforge.plans import variants as V
+from varforge.session import new_run_dir
+from varforge.sources import tables as T
 from varforge.sources.database import content_sum, different_rows
+from varforge.sources.dump import read_records, write_dump
 from varforge.sources.game import CATALOG, LINEAGE, POOL, TABLES, GameDatabase
 from varforge.sources.store import materialize
 from varforge.sources.tables import LOOT_COLUMNS
@@ -19,6 +24,19 @@ from varforge.plans.variants import FULL_REFRESH_RUN_SQL
 SEED = preset.DEFAULT_SEED
 
 
+def export_database_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write catalog, lineage and loot tables as text files for the game database; gives the records as they stand there.
+
+    ``out_dir`` must not exist yet. It appears once all tables are written.
+    """
+    folder = out_dir or f"{new_run_dir(spark, 'export_database_dump')}/dump"
+    tables = {CATALOG: T.catalog(spark, data_dir), LINEAGE: T.lineage(spark, data_dir),
+              **{name: T.read_table(spark, data_dir, name) for name in preset.LOOT_TABLES.values()}}
+    write_dump(tables, folder)
+    parts = [read_records(spark, folder, name).select(F.lit(name).alias("table_name"), "record") for name in tables]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def reroll_loot(spark: SparkSession, game: GameDatabase, seed, epoch: int) -> dict[str, DataFrame]:
     """Replace both loot tables by the day's re-roll of their backups; gives what they must hold now."""
     lineage, results = game.lineage(spark), {}

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from varforge import preset
 from varforge.session import new_run_dir
 from varforge.sources import tables as T
+from varforge.sources.store import materialize
 from varforge.streaming import drops as S
+from varforge.streaming import upgrades
 
 SEED = preset.DEFAULT_SEED
 
@@ -104,3 +106,14 @@ def stream_variant_drop_counts(spark: SparkSession, data_dir: str, seed=SEED, ru
     rows = S.daily_variant_counts(remapped)
     S.run_available(rows, f"{run}/variant_counts", f"{run}/_checkpoints/variant_counts")
     return spark.read.schema(rows.schema).parquet(f"{run}/variant_counts")
+
+
+def stream_upgrade_alerts(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Whether each looted item is the best-rolled copy of its original that the character has had so far."""
+    run = _run(spark, "stream_upgrade_alerts", run_dir)
+    stream = S.read_drop_stream(spark, source or _source(data_dir), max_files_per_trigger)
+    rolls = materialize(upgrades.item_rolls(T.catalog(spark, data_dir), T.lineage(spark, data_dir)),
+                        f"{new_run_dir(spark, 'static_inputs')}/rolls")
+    upgrades.run_upgrade_alerts(stream, rolls, f"{run}/alerts", f"{run}/_checkpoints/alerts")
+    return upgrades.read_alerts(spark, f"{run}/alerts")
