@@ -133,12 +133,36 @@ def slow_base(text: str) -> tuple:
 
 
 def test_rules_count_as_defined(docs):
-    model = line_rules.train([])
+    model = line_rules.LineModel(*line_rules.train([]))
     found = line_rules.judge_documents(docs, model).collect()
     assert sorted((i, *slow_base(t)) for i, t in texts_of(docs)) == sorted((str(r.doc_id), *r[1:7]) for r in found)
     assert all(r.kept == (not r.base_failed) for r in found)  # an untrained model calls every line content
 
 
+def test_only_menus_and_notices_are_boilerplate(spark):
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abcdefghij"), 5)) for _ in range(300)]
+    prose = lambda: " ".join(rng.choice(words, 30)) + "."
+    menu, notice = "Home | News | Contact | Help", "All rights are kept by the owners of this page."
+    good = ["\n".join([menu, prose(), prose(), prose(), notice]) for _ in range(40)] + [prose() + "\n" + prose() for _ in range(40)]
+    copied = "\n".join(prose() for _ in range(4))
+    bad = [" | ".join(rng.choice(words, 40)) + "\n" + " ".join(w.upper() + "!!" for w in rng.choice(words, 40)) for _ in range(60)]
+    texts = [*good, *[copied] * 20, *bad]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in range(len(texts))], "doc_id long, quality int")
+    model = line_rules.fit_lines(docs, labels)
+    assert model.repeated == {line_rules.line_key(menu.encode()), line_rules.line_key(notice.encode())}
+    label = lambda text: line_rules.label_lines(line_rules.describe(text, model.repeated)[1], model).tolist()
+    assert label("\n".join([menu, prose(), "", prose(), prose(), notice]))[::5] == [0, 0]
+    assert label("\n".join([menu, prose(), prose(), prose(), notice])) == [0, 1, 1, 1, 0]
+    assert label("\n".join([prose(), " | ".join(words[:12]), prose()])) == [1, 0, 1]  # a list not seen before
+    assert label(copied) == [1] * 4 and label(bad[0]) == [0, 0]
+    new = [(1, "\n".join([menu, prose(), prose(), notice])), (2, bad[1]), (3, None), (3, "")]
+    found = line_rules.judge_documents(spark.createDataFrame(new, "doc_id long, text string"), model).collect()
+    assert {(r.doc_id, r.kept) for r in found} == {(1, True), (2, False), (3, False)}
+    assert 0.5 < next(r.content_share for r in found if r.doc_id == 1) < 1
+
+
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(0)
     for _ in range(50):

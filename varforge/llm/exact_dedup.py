@@ -157,7 +157,7 @@ def _resolve(docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int) ->
         StructType([StructField("slot", IntegerType()), StructField("bucket", IntegerType())])))
     slot = F.floor(prefix / (len(sizes) // len(directory))).cast("int")
     owned = (entries.withColumn("slot", slot).join(by_prefix, "slot")
-             .repartition(int(directory.max()) + 1, "bucket").sortWithinPartitions("hash"))
+             .repartitionById(int(directory.max()) + 1, "bucket").sortWithinPartitions("hash"))
     return index, _own(owned.select(*entries.columns))
 
 

@@ -2,16 +2,23 @@
 
 Lines are labelled content or boilerplate by a linear-chain conditional random field:
 each line's features vote for a label, and neighbouring lines prefer equal labels. The
-most probable labelling of a document is found by Viterbi decoding. The model is trained
-on a bounded sample of documents whose quality is known.
+most probable labelling of a document is found by Viterbi decoding.
+
+The model is trained on a bounded sample of documents whose quality is known. All lines of
+bad documents count as boilerplate. So do the lines of good documents that other documents
+of the sample repeat: notices, menus and the like. The model keeps the hashes of these lines,
+so that it knows them again.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import dataclass, field
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from varforge.llm.labels import labelled_sample
@@ -23,11 +30,27 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 TRAIN_DOCS = 500
 # Lines in a training chain, and steps of gradient ascent.
 CHAIN, STEPS = 32, 400
-FEATURES = 12
+FEATURES = 13
+# Different documents of the sample that a line stands in to count as repeated.
+REPEATED_IN = 3
+
+
+@dataclass(frozen=True)
+class LineModel:
+    """Weights of the features, scores ``switch[a, b]`` of label ``b`` after ``a``, and hashes of repeated lines."""
+
+    weights: np.ndarray
+    switch: np.ndarray
+    repeated: frozenset[int] = field(default_factory=frozenset)
+
+
+def line_key(line: bytes) -> int:
+    """Hash of a line without outer white space."""
+    return xxhash.xxh64_intdigest(line.strip())
 
 
-def line_features(line: bytes, words: list[bytes], seen: bool) -> tuple[int, ...]:
-    """Yes-or-no features of a line, the first always 1."""
+def line_features(line: bytes, words: list[bytes], seen: bool, repeated: bool) -> tuple[int, ...]:
+    """Yes-or-no features of a line, the first always 1 and the last ``repeated``."""
     n = len(words)
     if not n:
         return (1, 1, *[0] * (FEATURES - 2))
@@ -37,10 +60,10 @@ def line_features(line: bytes, words: list[bytes], seen: bool) -> tuple[int, ...
     distinct = len(set(words))
     return (1, 0, 4 * marks > n, marks > n, 3 * capitals > len(letters), 2 * capitals > len(letters),
             n > 5 and 10 * distinct < 7 * n, n > 5 and 10 * distinct < 3 * n, 5 * line.count(b"!") > n,
-            2 * len(letters) < len(line), n < 4, seen)
+            2 * len(letters) < len(line), n < 4, seen, repeated)
 
 
-def describe(text: str) -> tuple[dict, np.ndarray, np.ndarray]:
+def describe(text: str, repeated_lines: frozenset[int] = frozenset()) -> tuple[dict, np.ndarray, np.ndarray]:
     """The base counts of a text, its lines' features, and their lengths in characters."""
     words = text.encode().split()
     triples = list(zip(words, words[1:], words[2:]))
@@ -57,7 +80,7 @@ def describe(text: str) -> tuple[dict, np.ndarray, np.ndarray]:
         again = bool(own) and line in seen
         duplicates += again
         seen.add(line)
-        features.append(line_features(raw, own, again))
+        features.append(line_features(raw, own, again, bool(own) and line_key(raw) in repeated_lines))
     base = {"n_words": len(words), "word_chars": len(text) - sum(map(text.count, WHITE_SPACE)),
             "n_symbols": sum(text.count(chr(c)) for c in SYMBOLS), "n_dup_lines": duplicates,
             "n_repeat_words": repeated}
@@ -86,12 +109,25 @@ def viterbi(scores: np.ndarray, switch: np.ndarray) -> np.ndarray:
     return np.array(labels[::-1], np.int8)
 
 
-def train(documents: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray]:
+def repeated_lines(documents: list[tuple[np.ndarray, np.ndarray]], least: int = REPEATED_IN) -> frozenset[int]:
+    """Hashes of lines that at least ``least`` documents hold, from each one's line hashes and lengths.
+
+    Copies of a document repeat all of it, which makes none of its lines boilerplate. So only
+    documents with under half of their characters in shared lines count. Empty lines have hash 0.
+    """
+    held = Counter(key for keys, _ in documents for key in set(keys.tolist()))
+    own = [keys for keys, sizes in documents
+           if 2 * sum(n for key, n in zip(keys.tolist(), sizes.tolist()) if held[key] > 1) < sizes.sum()]
+    held = Counter(key for keys in own for key in set(keys.tolist()))
+    return frozenset(key for key, n in held.items() if key and n >= least)
+
+
+def train(documents: list[tuple[np.ndarray, np.ndarray | int]]) -> tuple[np.ndarray, np.ndarray]:
     """Weights ``(features, switch)`` that maximise the likelihood of the labelled lines.
 
-    ``documents`` are features of lines with a label for all of them. The documents are
-    joined end to end in a shuffled order, so that both labels follow each other, and cut
-    into chains. Without documents all weights are zero, which decodes to content.
+    ``documents`` are features of lines with a label for each line, or one for all of them.
+    The documents are joined end to end in a shuffled order and cut into chains. Without
+    documents all weights are zero, which decodes to content.
     """
     weights, switch = np.zeros(FEATURES), np.zeros((2, 2))
     if not documents:
@@ -128,16 +164,32 @@ def train(documents: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarr
     return weights, switch
 
 
-def fit_lines(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRAIN_DOCS) -> tuple[np.ndarray, np.ndarray]:
-    """Train on at most ``rows`` documents of either label; only their lines' features reach the driver."""
+def fit_lines(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRAIN_DOCS) -> LineModel:
+    """Train on at most ``rows`` documents of either label; only features, hashes and lengths of their lines reach the driver."""
     sample = labelled_sample(docs, labels, label, rows)
 
     def start():
-        return lambda texts: {"lines": [describe(t)[1].tobytes() for t in texts]}
+        def work(texts: list[str]) -> dict:
+            found = [describe(t) for t in texts]
+            return {"lines": [f[1].tobytes() for f in found], "sizes": [f[2].tobytes() for f in found],
+                    "keys": [np.array([line_key(r) if r.strip() else 0 for r in t.encode().split(b"\n")], np.uint64).tobytes() for t in texts]}
+        return work
+
+    schema = StructType([StructField(name, BinaryType()) for name in ("lines", "sizes", "keys")])
+    found = map_texts(sample, schema, start, carry=(F.col("label"),)).orderBy("doc_id").collect()
+    features = [np.frombuffer(r["lines"], np.uint8).reshape(-1, FEATURES).copy() for r in found]
+    keys = [np.frombuffer(r["keys"], np.uint64) for r in found]
+    repeated = repeated_lines([(k, np.frombuffer(r["sizes"], np.int64)) for k, r in zip(keys, found)])
+    labelled = []
+    for row, lines, own in zip(found, features, keys):
+        lines[:, -1] = [key in repeated for key in own.tolist()]
+        labelled.append((lines, row["label"] * (1 - lines[:, -1])))
+    return LineModel(*train(labelled), repeated)
+
 
-    found = map_texts(sample, StructType([StructField("lines", BinaryType())]), start)
-    rows = found.join(sample.select("doc_id", "label"), "doc_id").orderBy("doc_id").collect()
-    return train([(np.frombuffer(r["lines"], np.uint8).reshape(-1, FEATURES), r["label"]) for r in rows])
+def label_lines(features: np.ndarray, model: LineModel) -> np.ndarray:
+    """1 for content and 0 for boilerplate, for each line of a document."""
+    return viterbi(features @ model.weights, model.switch)
 
 
 SCHEMA = StructType([*(StructField(n, LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
@@ -145,13 +197,12 @@ SCHEMA = StructType([*(StructField(n, LongType()) for n in ("n_words", "word_cha
                      StructField("content_share", DoubleType())])
 
 
-def judge(texts: list[str], model: tuple[np.ndarray, np.ndarray], min_share: float) -> dict:
+def judge(texts: list[str], model: LineModel, min_share: float) -> dict:
     """The columns of :data:`SCHEMA` for each text."""
-    weights, switch = model
     made = {name: [] for name in SCHEMA.names}
     for text in texts:
-        base, features, sizes = describe(text)
-        content = viterbi(features @ weights, switch)
+        base, features, sizes = describe(text, model.repeated)
+        content = label_lines(features, model)
         total = int(sizes.sum())
         share = float(sizes @ content) / total if total else 0.0
         failed = base["n_words"] < 50 or 100 * base["n_repeat_words"] > 50 * base["n_words"]
@@ -161,7 +212,7 @@ def judge(texts: list[str], model: tuple[np.ndarray, np.ndarray], min_share: flo
     return made
 
 
-def judge_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], min_share: float = 0.5,
+def judge_documents(docs: DataFrame, model: LineModel, min_share: float = 0.5,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, content_share)``.
 
@@ -172,7 +223,7 @@ def judge_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], min_s
     return map_texts(docs, SCHEMA, lambda: lambda texts: judge(texts, model, min_share), id_col, text_col)
 
 
-def drop_boilerplate_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], min_share: float = 0.5,
+def drop_boilerplate_documents(docs: DataFrame, model: LineModel, min_share: float = 0.5,
                                text_col: str = "text") -> DataFrame:
     """The whole rows of ``docs`` that :func:`judge_documents` keeps."""
     return filter_texts(docs, lambda: lambda texts: judge(texts, model, min_share), "kept", text_col)
