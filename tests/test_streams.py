@@ -133,3 +133,25 @@ def test_upgrade_alerts_resume_with_each_characters_best(spark, sf0001):
     whole = streams.stream_upgrade_alerts(spark, sf0001).collect()
     assert 0 < len(first) < len(out) and set(first) <= set(out)
     assert sorted(out, key=repr) == sorted(whole, key=repr) == sorted(again, key=repr)
+
+
+def _few_variants(spark):
+    """Made-up drops, loot rows of 101 items and a lineage of which only item 1 has variants."""
+    rows = [(i, "creature" if i % 5 else "item", i % 4, 1 if i % 2 else i) for i in range(1, 101)]
+    dropped = (spark.createDataFrame(rows, "event_id long, source_type string, source_entry long, item long")
+               .selectExpr("event_id", "timestamp'2023-12-01 12:00:00' AS ts", "timestamp'2023-12-01 12:05:00' AS ingest_ts",
+                           "event_id AS character_guid", "1 AS map_id", "source_type", "source_entry", "item", "2 AS item_count"))
+    loot = spark.range(1, 102).selectExpr("'creature' AS loot_table", "1L AS entry", "id AS item")
+    lineage = spark.range(50).selectExpr("CAST(id AS INT) AS value", "1000 + id AS new_entry", "1L AS entry")
+    return dropped, loot, lineage
+
+
+def test_remap_moves_no_drops_for_items_without_variants(spark, tmp_path):
+    from varforge.streaming.drops import remap_drops
+    dropped, loot, lineage = _few_variants(spark)
+    out = remap_drops(dropped, loot, lineage, 42, broadcast_limit=60, store=str(tmp_path / "static"))
+    assert "hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+    rows = out.collect()
+    listed = {r.event_id for r in rows if r.source_type == "creature" and r.source_entry == 1 and r.original_item == 1}
+    assert len(rows) == 100 and len(listed) > 0
+    assert {r.event_id for r in rows if r.item != r.original_item} == listed

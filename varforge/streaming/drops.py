@@ -21,7 +21,7 @@ from varforge import preset
 from varforge.functions.draws import keyed_uniform, uniform_int
 from varforge.functions.epochs import arrived_before_close, epoch_end_micros, epoch_of, whole_lag_seconds
 from varforge.functions.text import normalise_label
-from varforge.operators.joins import broadcast_or_salted_join
+from varforge.operators.joins import bounded_rows, broadcast_or_salted_join, salted_join
 from varforge.operators.remap import hit_probability, lineage_lookup, lookup_value
 from varforge.plans.drop_reports import CLOSE_US_SQL, DEDUP_DROPS_SQL, EPOCH_SQL, FIRST_WITH_EPOCH_SQL
 from varforge.plans.reroll import LOOKUP_SQL
@@ -251,31 +251,44 @@ def remap_drops(drops: DataFrame, loot: DataFrame, lineage: DataFrame, seed,
 
     Works on a stream or a batch with the same result. The draw of a drop is
     the re-roll's draw of its loot row (table, source entry, item, epoch), so
-    no state is kept; the loot keys and the lineage are static join sides. The
-    loot keys are broadcast when a bounded count shows they are small, and
-    joined with salt otherwise; drops that need no lookup get a spread
-    non-matching key. A popular source or item therefore never loads one task.
+    no state is kept; the lineage and the loot keys are static join sides.
+
+    The variant is looked up first. Only a drop that found one can change, so only
+    loot keys of items with variants are kept to check its source. Each side is
+    broadcast when a bounded count shows it is small. Otherwise the lineage is joined
+    on the drawn value, which spreads popular items, and the loot keys with salt;
+    drops without a variant take no part in that join.
     A stream passes a new folder as ``store``: both static sides are computed
     into it once, not in every micro-batch.
     """
     label = normalise_label(F.col("source_type"))
     table = F.when(label.isin(*preset.LOOT_TABLES), label)
     rows = drops.withColumn("epoch", epoch_of(F.col("ts"))).withColumn("_table", table)
-    keys = (loot.select(F.col("loot_table").alias("_table"), F.col("entry").alias("source_entry"), "item")
-            .distinct().withColumn("_has_row", F.lit(True)))
     variants = lineage_lookup(lineage)
     if store:
-        keys, variants = materialize(keys, f"{store}/loot_keys"), materialize(variants, f"{store}/lineage")
-    rows = broadcast_or_salted_join(rows, keys, ["_table", "source_entry", "item"], "left",
-                                    limit=broadcast_limit, salt_from=["event_id", "ingest_ts"])
+        variants = materialize(variants, f"{store}/lineage")
+    keys = loot.select(F.col("loot_table").alias("_table"), F.col("entry").alias("source_entry"), "item")
+    keys = broadcast_or_salted_join(keys, variants.select("item").distinct(), "item", "left_semi",
+                                    limit=broadcast_limit, salt_from=["_table", "source_entry"])
+    keys = keys.distinct().withColumn("_has_row", F.lit(True))
+    if store:
+        keys = materialize(keys, f"{store}/loot_keys")
     key = [F.col("_table"), F.col("source_entry"), F.col("item"), F.col("epoch")]
     hit = keyed_uniform(seed, "reroll:hit", *key) < F.lit(hit_probability(passes))
     value = uniform_int(keyed_uniform(seed, "reroll:value", *key), preset.REROLL_VALUE_LO, preset.REROLL_VALUE_HI)
-    usable = F.col("_has_row") & F.col("epoch").isNotNull()
+    usable = F.col("_table").isNotNull() & F.col("epoch").isNotNull()
     rows = rows.withColumn("_value", lookup_value(F.when(usable & hit, value), ["event_id", "ingest_ts"]))
+    if bounded_rows(variants, broadcast_limit):
+        variants = F.broadcast(variants)
     rows = rows.join(variants, ["item", "_value"], "left")
+    source = ["_table", "source_entry", "item"]
+    if bounded_rows(keys, broadcast_limit):
+        rows = rows.join(F.broadcast(keys), source, "left")
+    else:
+        found = salted_join(rows.filter(F.col("_new").isNotNull()), keys, source, "left", salt_from=["event_id", "ingest_ts"])
+        rows = found.unionByName(rows.filter(F.col("_new").isNull()), allowMissingColumns=True)
     return rows.select(*[c for c in DROP_COLUMNS if c != "item"],
-                       F.coalesce(F.col("_new"), F.col("item")).alias("item"), "epoch",
+                       F.coalesce(F.when(F.col("_has_row"), F.col("_new")), F.col("item")).alias("item"), "epoch",
                        F.col("item").alias("original_item")).select(*DROP_COLUMNS, "epoch", "original_item")
 
 
