@@ -155,3 +155,14 @@ def test_remap_moves_no_drops_for_items_without_variants(spark, tmp_path):
     listed = {r.event_id for r in rows if r.source_type == "creature" and r.source_entry == 1 and r.original_item == 1}
     assert len(rows) == 100 and len(listed) > 0
     assert {r.event_id for r in rows if r.item != r.original_item} == listed
+
+
+def test_variant_counts_remap_drops_once(spark, tmp_path):
+    """The clock that closes days reads the arriving drops, not the remapped ones."""
+    from varforge.streaming.drops import daily_variant_counts, remap_drops
+    dropped, loot, lineage = _few_variants(spark)
+    remapped = remap_drops(dropped, loot, lineage, 42, store=str(tmp_path / "static"))
+    counts = daily_variant_counts(remapped, arrivals=dropped)
+    joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") for df in (remapped, counts)]
+    assert joins[0] == joins[1] == 2
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, daily_variant_counts(remapped).collect()))

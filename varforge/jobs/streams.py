@@ -103,7 +103,7 @@ def stream_variant_drop_counts(spark: SparkSession, data_dir: str, seed=SEED, ru
     stream = S.read_drop_stream(spark, source or _source(data_dir), max_files_per_trigger)
     remapped = S.remap_drops(stream, T.loot_tables(spark, data_dir), T.lineage(spark, data_dir), seed,
                              store=new_run_dir(spark, "static_inputs"))
-    rows = S.daily_variant_counts(remapped)
+    rows = S.daily_variant_counts(remapped, arrivals=stream)
     S.run_available(rows, f"{run}/variant_counts", f"{run}/_checkpoints/variant_counts")
     return spark.read.schema(rows.schema).parquet(f"{run}/variant_counts")
 

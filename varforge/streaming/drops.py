@@ -100,7 +100,7 @@ def late_quarantine(drops: DataFrame) -> DataFrame:
             .select(*DROP_COLUMNS, "epoch", "reason", "lag_seconds"))
 
 
-def counted_drops(drops: DataFrame, *columns: str) -> DataFrame:
+def counted_drops(drops: DataFrame, *columns: str, arrivals: DataFrame | None = None) -> DataFrame:
     """The first arrival of each event that counts for its day: ``(event_time, epoch, *columns)``.
 
     A drop counts when it has an epoch and an item and arrived before its day
@@ -114,12 +114,16 @@ def counted_drops(drops: DataFrame, *columns: str) -> DataFrame:
     go through the aggregation as groups without a drop. Drops have a watermark of
     their own that runs ahead, because Spark follows the lowest one: a drop dated in
     the future waits for its day and moves nothing.
+
+    When ``drops`` are derived from a stream at some cost, ``arrivals`` names that
+    stream: the clock needs only its time stamps, so the derivation runs once.
     """
+    arrivals = drops if arrivals is None else arrivals
     rows = drops.withColumn("epoch", epoch_of(F.col("ts")))
     on_time = rows.filter(F.col("epoch").isNotNull() & arrived_before_close(F.col("ingest_ts"), F.col("epoch")))
     day_start = F.timestamp_micros(epoch_end_micros(F.col("epoch")) - F.lit(preset.EPOCH_SECONDS * 1_000_000))
     data = on_time.select(day_start.alias("event_time"), "epoch", "event_id", "ingest_ts", F.struct(*columns).alias("drop"))
-    clock = (drops.filter((F.col("ingest_ts") <= F.current_timestamp())
+    clock = (arrivals.filter((F.col("ingest_ts") <= F.current_timestamp())
                           & (F.col("ingest_ts") <= F.col("ts") + F.expr(f"INTERVAL {CLOCK_MAX_LAG}")))
              .select(F.date_trunc("hour", F.col("ingest_ts")).alias("event_time"),
                      *[F.lit(None).cast(f.dataType).alias(f.name) for f in data.schema.fields[1:]]))
@@ -144,12 +148,13 @@ def daily_item_counts(drops: DataFrame) -> DataFrame:
     return per_item.select("epoch", "item", "drops", "units", "characters")
 
 
-def daily_variant_counts(remapped: DataFrame) -> DataFrame:
+def daily_variant_counts(remapped: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
     """Per closed day, item and original item: events and units of remapped drops.
 
+    ``arrivals`` are the drops before the remap, whose arrival closes the days.
     Days still open at the last arrival are held back.
     """
-    out = (counted_drops(remapped, "item", "original_item", "item_count")
+    out = (counted_drops(remapped, "item", "original_item", "item_count", arrivals=arrivals)
            .groupBy("event_time", "epoch", "item", "original_item")
            .agg(F.count(F.lit(1)).alias("drops"), F.sum("item_count").cast("long").alias("units")))
     return out.select("epoch", "item", "original_item", "drops", "units")
